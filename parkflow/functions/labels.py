@@ -47,7 +47,7 @@ def rupiah_indonesian(fee: Column) -> Column:
 
 def rupiah_plain(fee: Column) -> Column:
     """'Rp 15000.00': two decimals, no grouping."""
-    return F.concat(F.lit("Rp "), F.format_string("%.2f", fee.cast("decimal(20,2)")))
+    return F.concat(F.lit("Rp "), fee.cast("decimal(20,2)").cast("string"))
 
 
 def clock(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -72,6 +72,11 @@ def round_half_even_div(n: Column, d: int) -> Column:
     return q + F.when(up, F.lit(1)).otherwise(F.lit(0))
 
 
+def hour_floor(ts: Column | str) -> Column:
+    """The timestamp truncated to its clock hour, kept as timestamp_ntz."""
+    return F.date_trunc("hour", col(ts)).cast("timestamp_ntz")
+
+
 def whole_minutes(micros: Column) -> Column:
     """Whole minutes of a duration, floored."""
     return floor_div(micros, MICROS_PER_MINUTE)

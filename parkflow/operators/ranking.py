@@ -37,7 +37,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], o
     keys = list(keys)
     bucket_src = bucket_of or order_cols[0]
     b = "__bucket"
-    with_bucket = df.withColumn(b, F.date_trunc(bucket_unit, F.col(bucket_src)))
+    with_bucket = df.withColumn(b, F.date_trunc(bucket_unit, F.col(bucket_src)).cast("timestamp_ntz"))
     local = with_bucket.withColumn(
         "__local", F.row_number().over(Window.partitionBy(*keys, b).orderBy(*_order(order_cols, descending))))
     counts = with_bucket.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))

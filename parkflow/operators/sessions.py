@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import tariffs
-from ..functions.time import (MICROS_PER_HOUR, as_date, as_datetime, hours_of, hours_rounded_2, micros_between,
-                              ts_lit, whole_hours)
+from ..functions.time import (as_date, as_datetime, hour_floor, hours_of, hours_rounded_2, micros_between, ts_lit,
+                              whole_hours)
 from ..sources import snapshots
 from ..sources.tables import Tables
 from .ranking import top_k
@@ -197,7 +197,7 @@ def hourly_traffic(sessions: DataFrame, as_of=AS_OF) -> DataFrame:
     ev = s.select(F.inline(F.array(F.struct(F.lit(1).alias("i"), F.lit(0).alias("o"), F.col("entry_ts").alias("t")),
                                    F.struct(F.lit(0).alias("i"), F.lit(1).alias("o"), F.col("exit_ts").alias("t")))))
     ev = ev.filter(in_range("t"))
-    counts = ev.groupBy(F.date_trunc("hour", "t").alias("hour_start")).agg(
+    counts = ev.groupBy(hour_floor("t").alias("hour_start")).agg(
         F.sum("i").cast("long").alias("check_ins"), F.sum("o").cast("long").alias("check_outs"))
     return (spine.join(counts, "hour_start", "left")
             .select("hour_start", F.coalesce("check_ins", F.lit(0)).cast("long").alias("check_ins"),
