@@ -81,3 +81,40 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, out: str = "position")
     top = df.orderBy(*order).limit(k)
     # At most k rows reach this window.
     return top.withColumn(out, F.row_number().over(Window.orderBy(*order)))
+
+
+def clamped_counter(events: DataFrame, keys: Sequence[str], order_cols: Sequence[str], a: str, b: str, start: str,
+                    out: str, bucket_of: str | None = None, bucket_unit: str = "day") -> DataFrame:
+    """Counter value before each event, where each event maps the counter c to max(c - a, b).
+
+    Events of a key apply in `order_cols` order, from the starting value in column
+    `start` (constant per key). The maps x -> max(x - a, b) compose into maps of the
+    same form, (a1, b1) then (a2, b2) = (a1 + a2, max(b1 - a2, b2)), so the running
+    composition is an associative scan: running sums and maxima inside each (key,
+    time bucket), then the same over the per-bucket summaries of each key. No key is
+    ever ordered in one task as a whole.
+    """
+    keys = list(keys)
+    bk = "__bucket"
+    src = bucket_of or order_cols[0]
+    e = events.withColumn(bk, F.date_trunc(bucket_unit, F.col(src)).cast("timestamp_ntz"))
+    w = (Window.partitionBy(*keys, bk).orderBy(*[F.col(c) for c in order_cols])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    e = (e.withColumn("__p", F.sum(F.col(a)).over(w))
+          .withColumn("__m", F.max(F.col(b) + F.col("__p")).over(w)))
+    # Summary map of each bucket: (A, B) with B = max(b_i + P_i) - A.
+    summ = e.groupBy(*keys, bk).agg(F.sum(F.col(a)).alias("__sa"), F.max(F.col(b) + F.col("__p")).alias("__sbp"),
+                                    F.first(F.col(start)).alias("__c0"))
+    summ = summ.withColumn("__sb", F.col("__sbp") - F.col("__sa"))
+    wb = Window.partitionBy(*keys).orderBy(bk).rowsBetween(Window.unboundedPreceding, -1)
+    wi = Window.partitionBy(*keys).orderBy(bk).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summ = summ.withColumn("__spai", F.sum("__sa").over(wi)).withColumn("__spa", F.col("__spai") - F.col("__sa"))
+    summ = summ.withColumn("__smb", F.max(F.col("__sb") + F.col("__spai")).over(wb))
+    # Counter at the start of each bucket: c0 pushed through all earlier buckets.
+    summ = summ.withColumn("__cs", F.when(F.col("__smb").isNull(), F.col("__c0")).otherwise(
+        F.greatest(F.col("__c0") - F.col("__spa"), F.col("__smb") - F.col("__spa"))))
+    j = e.join(summ.select(*keys, bk, "__cs"), [*keys, bk])
+    after = F.greatest(F.col("__cs") - F.col("__p"), F.col("__m") - F.col("__p"))
+    before = F.lag(after, 1).over(Window.partitionBy(*keys, bk).orderBy(*[F.col(c) for c in order_cols]))
+    return (j.withColumn(out, F.coalesce(before, F.col("__cs")).cast("long"))
+            .drop(bk, "__p", "__m", "__cs"))
