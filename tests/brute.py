@@ -6,6 +6,7 @@ reference for the set-at-a-time Spark operators on small inputs.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 
@@ -148,3 +149,44 @@ def first_valid(reqs, key, valid):
             seen.add(k)
         out[r["request_id"]] = ok
     return out
+
+
+def tier_fee(us):
+    for hours, fee in ((1, 3000), (2, 6000), (4, 10000)):
+        if us <= hours * 3_600_000_000:
+            return fee
+    return 15000
+
+
+def lifecycle(start_open, entries, exits):
+    """start_open: id -> (plate, entry_ts); entries: dicts event_id, ts, plate; exits: dicts event_id, ts,
+    ticket_id, lookup_plate, verify_plate. Returns event_id -> (ticket_id, outcome, fee)."""
+    tickets = {i: [p, t, False] for i, (p, t) in start_open.items()}
+    events = [(e["ts"], e["event_id"], "entry", e) for e in entries] + [(x["ts"], x["event_id"], "exit", x) for x in exits]
+    out = {}
+    for ts, eid, kind, ev in sorted(events, key=lambda e: (e[0], e[1])):
+        if kind == "entry":
+            tickets.setdefault(eid, [ev["plate"], ts, False])
+            continue
+        target, outcome = None, "TICKET_NOT_FOUND"
+        if ev["ticket_id"] is not None:
+            t = tickets.get(ev["ticket_id"])
+            if t is not None:
+                target = ev["ticket_id"]
+                if t[2]:
+                    outcome = "TICKET_USED"
+                elif ev["verify_plate"] is not None and plate_key(ev["verify_plate"]) != plate_key(t[0]):
+                    outcome = "INVALID_PLATE"
+                else:
+                    outcome = "OK"
+        else:
+            k = plate_key(ev["lookup_plate"])
+            live = [(t[1], i) for i, t in tickets.items() if not t[2] and plate_key(t[0]) == k]
+            if live:
+                target, outcome = max(live)[1], "OK"
+        fee = None
+        if outcome == "OK":
+            tickets[target][2] = True
+            fee = tier_fee((ts - tickets[target][1]) // dt.timedelta(microseconds=1))
+        out[eid] = (target, outcome, fee)
+    return out
