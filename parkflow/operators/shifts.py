@@ -279,3 +279,35 @@ def run_export_shift_report(spark: SparkSession, root: str, out: str | None = No
 
 __all__ = [n for n in dir() if n.startswith(("run_", "shift", "filter_", "current_", "revenue_", "export_",
                                              "entries_", "DURATION", "SHIFT"))] + ["hours_of", "MONEY_SUM"]
+
+
+# ----------------------------------------------------------------------------- operator workload
+
+def operator_workload(shifts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per operator and day: shifts started, desk check-ins and check-outs, and the fees of the check-outs.
+
+    Sessions are read once: each yields its check-in (by created_by, on the entry date) and,
+    once closed, its check-out (by checked_out_by, on the exit date); both reduce with
+    partial aggregates before the shuffle. Days with activity of any kind appear.
+    """
+    ev = sessions.select(F.inline(F.array(
+        F.struct(F.col("created_by").alias("operator_id"), F.to_date("entry_ts").alias("day"), F.lit(1).alias("i"),
+                 F.lit(0).alias("o"), F.lit(None).cast("decimal(10,2)").alias("fee")),
+        F.struct(F.col("checked_out_by").alias("operator_id"), F.to_date("exit_ts").alias("day"), F.lit(0).alias("i"),
+                 F.lit(1).alias("o"), F.col("fee").alias("fee")))))
+    ev = ev.filter(F.col("operator_id").isNotNull() & F.col("day").isNotNull())
+    desk = ev.groupBy("operator_id", "day").agg(
+        F.sum("i").cast("long").alias("check_ins"), F.sum("o").cast("long").alias("check_outs"),
+        F.sum(F.when(F.col("o") == 1, F.coalesce(F.col("fee"), F.lit(0)))).alias("checkout_fees"))
+    worked = (shifts.select("operator_id", F.to_date("start_ts").alias("day")).groupBy("operator_id", "day")
+              .agg(F.count(F.lit(1)).alias("shifts")))
+    j = worked.join(desk, ["operator_id", "day"], "full")
+    return j.select("operator_id", "day", F.coalesce("shifts", F.lit(0)).cast("long").alias("shifts"),
+                    F.coalesce("check_ins", F.lit(0)).cast("long").alias("check_ins"),
+                    F.coalesce("check_outs", F.lit(0)).cast("long").alias("check_outs"),
+                    zero_money(F.col("checkout_fees")).alias("checkout_fees"))
+
+
+def run_operator_workload(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return operator_workload(t.shifts, t.parking_sessions)
