@@ -12,6 +12,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 TS = "timestamp_ntz"
 
@@ -63,10 +64,16 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per id. Rows sharing an id are whole copies left by re-synchronisation, so any one is it.
 
-    Filter and project before calling this: the de-duplication is a shuffle on the id, and it
-    should move only the rows and columns the caller keeps.
+    Because the copies are whole rows, a row-level `distinct` is the same as keeping one row per
+    id, and it runs as a hash aggregate (map-side de-duplication, then one shuffle) where a
+    keep-first-per-key runs as a sort aggregate. Map columns cannot be compared, so a projection
+    that keeps one falls back to keeping the first row per id, as do streams. Filter and project before calling
+    this: the shuffle should move only the rows and columns the caller keeps.
     """
-    return df.dropDuplicates([key])
+    if df.isStreaming or any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+        # Streams keep de-duplication state per key: the id alone is the smallest state key.
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 class Tables:

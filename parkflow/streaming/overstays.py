@@ -23,6 +23,7 @@ from ..functions.time import MICROS_PER_HOUR, micros_between
 from ..operators.ingest import parse_entry_events, parse_exit_requests
 from ..operators.ranking import next_at_or_after
 from ..sources import snapshots
+from ..sources.tables import once_per_id
 from .common import BATCH, read_stream, run_available, tagged_writer
 
 
@@ -46,8 +47,8 @@ def _exits(batch: DataFrame) -> DataFrame:
 
 def overstays(entries: DataFrame, exits: DataFrame, threshold_hours: float = 4) -> DataFrame:
     """Entries (once per event_id) with no matching exit within the threshold: (id, plate, entry_ts)."""
-    e = entries.dropDuplicates(["event_id"])
-    x = exits.dropDuplicates(["event_id"])
+    e = once_per_id(entries, "event_id")
+    x = once_per_id(exits, "event_id")
     limit = int(threshold_hours * MICROS_PER_HOUR)
     in_window = (F.col("x_ts") >= F.col("ts")) & (micros_between("ts", "x_ts") <= limit)
     by_id = (e.join(x.select(F.col("ticket_id").alias("event_id"), F.col("ts").alias("x_ts")), "event_id")
