@@ -127,14 +127,19 @@ def check_tickets(parsed: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def run_match_exits(spark: SparkSession, root: str) -> DataFrame:
+def parsed_requests(spark: SparkSession, t: Tables, out: str | None, name: str) -> DataFrame:
+    """The exit feed parsed once and written, so the several joins below read the parsed rows."""
+    return snapshots.write_and_reload(parse_exit_requests(t.exit_requests), snapshots.new_location(spark, name, out))
+
+
+def run_match_exits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return match_exits(parse_exit_requests(t.exit_requests), t.gate_tickets)
+    return match_exits(parsed_requests(spark, t, out, "exit_requests_parsed"), t.gate_tickets)
 
 
-def run_check_tickets(spark: SparkSession, root: str) -> DataFrame:
+def run_check_tickets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return check_tickets(parse_exit_requests(t.exit_requests), t.gate_tickets)
+    return check_tickets(parsed_requests(spark, t, out, "exit_requests_parsed"), t.gate_tickets)
 
 
 def run_vehicle_exit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

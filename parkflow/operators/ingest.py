@@ -179,7 +179,12 @@ def vehicle_entry(raw: DataFrame, tickets: DataFrame) -> DataFrame:
     plate (partial aggregates); requests are ranked per plate with the two-level
     ranking so a hot plate is split by hour.
     """
-    accepted = parse_entry_events(raw).filter(F.col("reject_reason").isNull())
+    return entry_tickets(parse_entry_events(raw), tickets)
+
+
+def entry_tickets(parsed: DataFrame, tickets: DataFrame) -> DataFrame:
+    """`vehicle_entry` over entry requests already parsed by `parse_entry_events`."""
+    accepted = parsed.filter(F.col("reject_reason").isNull())
     history = (once_per_id(tickets.select("id", "plate"))
                .groupBy(vocab.strip("plate").alias("plate")).agg(F.count(F.lit(1)).alias("__hist")))
     ranked = rank_within(accepted, ["plate"], ["ts", "event_id"], "__seq")
@@ -286,7 +291,8 @@ def run_vehicle_entry(spark: SparkSession, root: str, out: str | None = None) ->
     t = Tables(spark, root)
     raw, tickets = t.entry_requests, t.gate_tickets
     base = snapshots.new_location(spark, "vehicle_entry", out)
-    snapshots.write_parquet(parse_entry_events(raw).filter(F.col("reject_reason").isNotNull()), base + "/quarantine")
-    new = snapshots.write_and_reload(vehicle_entry(raw, tickets), base + "/new_tickets")
+    parsed = snapshots.write_and_reload(parse_entry_events(raw), base + "/parsed")
+    snapshots.write_parquet(parsed.filter(F.col("reject_reason").isNotNull()), base + "/quarantine")
+    new = snapshots.write_and_reload(entry_tickets(parsed, tickets), base + "/new_tickets")
     snapshots.write_parquet(tickets.unionByName(as_ticket_rows(new)), base + "/tickets")
     return new

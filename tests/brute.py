@@ -190,3 +190,56 @@ def lifecycle(start_open, entries, exits):
             fee = tier_fee((ts - tickets[target][1]) // dt.timedelta(microseconds=1))
         out[eid] = (target, outcome, fee)
     return out
+
+
+def _present(v):
+    t = text(v)
+    return None if t is None or t.strip() == "" else t
+
+
+def _vtype(v):
+    t = v.strip().upper()
+    return {"MOBIL": "CAR", "MOTOR": "MOTORCYCLE", "TRUK": "TRUCK"}.get(t, t)
+
+
+def parse_entry(payload_text):
+    """(plate, vehicle_type, entry_gate, entry_method, confidence_score, rejected) of one entry payload."""
+    p = payload(payload_text)
+    if p is None:
+        return (None, None, None, None, None, True)
+    raw = p.get("plate_number") if p.get("plate_number") is not None else p.get("plat")
+    if raw is None or text(raw).strip() == "":
+        return (None, None, None, None, None, True)
+    default = "CAR" if p.get("plate_number") is not None else "MOTORCYCLE"
+    vt = _present(p.get("vehicle_type")) or _present(p.get("jenis")) or default
+    cs = text(p.get("confidence_score"))
+    try:
+        cs = float(cs.strip()) if cs is not None else None
+    except ValueError:
+        cs = None
+    return (text(raw).strip(), _vtype(vt), _present(p.get("entry_gate")) or "MAIN",
+            _present(p.get("entry_method")) or "AUTOMATIC", cs, False)
+
+
+def parse_exit(payload_text):
+    """(session_id, ticket_id, lookup_plate, verify_plate, rejected) of one exit payload."""
+    p = payload(payload_text)
+    if p is None:
+        return (None, None, None, None, True)
+    id_key = "ticket_id" in p or "tiket" in p
+    session_id = whole(p.get("ticketNumber"))
+    ticket_id = whole(p.get("ticket_id"))
+    if ticket_id is None:
+        ticket_id = whole(p.get("tiket"))
+
+    def plate(v):
+        t = text(v)
+        return None if t is None or t.strip() == "" else t.strip()
+
+    lookup = plate(p.get("ticket_number"))
+    if lookup is None and not id_key:
+        lookup = plate(p.get("plat_no"))
+    verify = (plate(p.get("plat_no")) or plate(p.get("plat"))) if id_key else None
+    if session_id is None and ticket_id is None and lookup is None:
+        return (None, None, None, None, True)
+    return (session_id, ticket_id, lookup, verify, False)
