@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .time import MICROS_PER_HOUR, floor_div, round_half_even_div, whole_hours
+from .time import MICROS_PER_HOUR, round_half_even_div, whole_hours
 
 MONEY = "decimal(10,2)"
 
@@ -99,9 +99,3 @@ def booth(micros: Column, vtype: Column) -> Column:
 def live_estimate(stored_fee: Column, micros: Column) -> Column:
     """The open-ticket fee shown live: a stored fee that is neither NULL nor 0, else the tiered tariff."""
     return F.when(stored_fee.isNotNull() & (stored_fee != 0), stored_fee.cast(MONEY)).otherwise(tiered(micros))
-
-
-__all__ = [
-    "MONEY", "hourly_rate", "prorata", "prorata_whole", "prorata_cents", "tiered", "incremental",
-    "booth", "booth_rate", "live_estimate", "floor_div",
-]

@@ -53,6 +53,54 @@ def normalize_offline_tickets(offline: DataFrame) -> DataFrame:
     )
 
 
+# Column names of each ticket dialect for the canonical columns (None: the dialect has no such column).
+# snake: the lower-case server DDL; pascal: the server model; capture: the camera capture table.
+DIALECT_COLUMNS = {
+    "snake": {"id": "id", "ticket_no": None, "plate": "plat_no", "entry_ts": "date_masuk", "exit_ts": "date_keluar",
+              "entry_gate": None, "exit_gate": None, "vehicle_type": "vehicle_type", "fee": "biaya", "operator": None,
+              "status": "status", "created_at": "timestamp", "image_path": None},
+    "pascal": {"id": "id", "ticket_no": "NoTicket", "plate": "PlatNo", "entry_ts": "DateMasuk", "exit_ts": "DateKeluar",
+               "entry_gate": "GateMasuk", "exit_gate": "GateKeluar", "vehicle_type": "JenisKendaraan", "fee": "Biaya",
+               "operator": "Operator", "status": "Status", "created_at": None, "image_path": None},
+    "capture": {"id": "Id", "ticket_no": "TicketNumber", "plate": "plate_number", "entry_ts": "CaptureTime",
+                "exit_ts": None, "entry_gate": None, "exit_gate": None, "vehicle_type": "vehicle_type", "fee": None,
+                "operator": None, "status": "Status", "created_at": None, "image_path": "ImagePath"},
+}
+CANONICAL_TYPES = {"id": "bigint", "ticket_no": "string", "plate": "string", "entry_ts": "timestamp_ntz",
+                   "exit_ts": "timestamp_ntz", "entry_gate": "string", "exit_gate": "string", "vehicle_type": "string",
+                   "fee": "decimal(10,2)", "operator": "string", "status": "string", "created_at": "timestamp_ntz",
+                   "image_path": "string"}
+
+
+def normalize_tickets(df: DataFrame, dialect: str, source: str = "server", site_offset_minutes: int = 0) -> DataFrame:
+    """Any server ticket dialect in canonical columns: renamed, times parsed, vocabularies mapped, gaps as NULLs.
+
+    Column names match case-insensitively; a column the table lacks becomes a typed NULL.
+    Text times are read as ISO text (an offset converts to site time); timestamps are kept.
+    """
+    if dialect == "offline":
+        return normalize_offline_tickets(df).drop("reject_reason")
+    names = DIALECT_COLUMNS[dialect]
+    by_lower = {c.lower(): c for c in df.columns}
+    types = dict(df.dtypes)
+    cols = []
+    for canon, ctype in CANONICAL_TYPES.items():
+        raw = names.get(canon)
+        present_col = by_lower.get(raw.lower()) if raw else None
+        if present_col is None:
+            c = F.lit(None).cast(ctype)
+        elif ctype == "timestamp_ntz" and types[present_col] == "string":
+            c = parse_iso_time(F.col(present_col), site_offset_minutes)
+        else:
+            c = F.col(present_col).cast(ctype)
+        if canon == "vehicle_type":
+            c = vocab.vehicle_type(c)
+        elif canon == "status":
+            c = vocab.status(c)
+        cols.append(c.alias(canon))
+    return df.select(*cols, F.lit(source).alias("source"))
+
+
 def local_tickets(offline: DataFrame) -> DataFrame:
     """Readable local tickets in canonical form."""
     return normalize_offline_tickets(offline).filter(F.col("reject_reason").isNull())

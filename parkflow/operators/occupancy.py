@@ -7,8 +7,6 @@ many sessions a spot has had.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +114,3 @@ def run_spot_utilization(spark: SparkSession, root: str) -> DataFrame:
 def run_spot_availability(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return spot_availability(t.parking_spots, t.parking_sessions, t.vehicles)
-
-
-__all__ = ["floor_occupancy", "vehicle_type_distribution", "availability_summary", "spot_utilization",
-           "spot_availability", "dt"]

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels
-from ..functions.time import MICROS_PER_HOUR, as_date, as_datetime, hour_floor, hours_of, micros_between, ts_lit
+from ..functions.time import MICROS_PER_HOUR, as_date, as_datetime, hour_floor, micros_between, ts_lit
 from ..sources import snapshots
 from ..sources.tables import Tables, once_per_id
 from .ingest import local_tickets
-from .tickets import AS_OF, MONEY_SUM, count_if, zero_money
+from .tickets import AS_OF, count_if, zero_money
 
 
 def filter_shifts(shifts: DataFrame, status: str = "completed", date_from="2025-02-01", date_to="2025-02-28") -> DataFrame:
@@ -277,10 +277,6 @@ def run_export_shift_report(spark: SparkSession, root: str, out: str | None = No
                                snapshots.new_location(spark, "shift_report", out))
 
 
-__all__ = [n for n in dir() if n.startswith(("run_", "shift", "filter_", "current_", "revenue_", "export_",
-                                             "entries_", "DURATION", "SHIFT"))] + ["hours_of", "MONEY_SUM"]
-
-
 # ----------------------------------------------------------------------------- operator workload
 
 def operator_workload(shifts: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import labels, tariffs, vocab
-from ..functions.time import (MICROS_PER_HOUR, MICROS_PER_SECOND, as_date, as_datetime, date_lit, floor_div,
+from ..functions.time import (MICROS_PER_HOUR, MICROS_PER_SECOND, as_date, as_datetime, floor_div,
                               hours_of, hours_rounded_2, micros_between, ts_lit)
 from ..sources import snapshots
 from ..sources.tables import Tables, once_per_id
@@ -573,7 +573,3 @@ def run_snapshot_tickets(spark: SparkSession, root: str, out: str | None = None)
 
 def run_visit_counts(spark: SparkSession, root: str) -> DataFrame:
     return visit_counts(Tables(spark, root).gate_tickets)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "dt", "F", "Column", "DataFrame",
-                                                                     "SparkSession", "Window"}]

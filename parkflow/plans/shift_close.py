@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ingest, shifts
+from ..operators import shifts
 from ..operators.tickets import AS_OF
 from ..sources import snapshots
 from ..sources.tables import Tables, once_per_id
@@ -33,6 +33,3 @@ def shift_close_report(spark: SparkSession, t: Tables, base: str, as_of=AS_OF) -
 
 def run_shift_close_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return shift_close_report(spark, Tables(spark, root), snapshots.new_location(spark, "shift_close", out))
-
-
-__all__ = ["shift_close_report", "run_shift_close_report", "ingest"]

@@ -12,7 +12,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructType
 
 TS = "timestamp_ntz"
 
@@ -101,4 +101,35 @@ def tickets_of(df: DataFrame) -> DataFrame:
     return df.select("id", "plate", "entry_ts", "exit_ts", "vehicle_type", "fee", "status")
 
 
-__all__ = ["SCHEMAS", "Tables", "read_table", "read_path", "table_path", "once_per_id", "F"]
+
+
+def scan_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet", options: dict | None = None,
+               jdbc_bounds: tuple[int, int, int] | None = None) -> DataFrame:
+    """Read table `name` from files (parquet, json, csv, orc) or a relational database (jdbc).
+
+    Files are read with the table's fixed schema. A JDBC read takes `options` with at least
+    `url` and `dbtable`; with `jdbc_bounds` = (lower id, upper id, partitions) it is split into
+    that many parallel range queries on the id column. Database types are then cast to the
+    fixed schema, and columns the database lacks become typed NULLs.
+    """
+    options = dict(options or {})
+    if fmt != "jdbc":
+        reader = spark.read.schema(SCHEMAS[name]).format(fmt)
+        if fmt == "csv":
+            options.setdefault("header", "true")
+        return reader.options(**options).load(location)
+    reader = spark.read.format("jdbc").options(**options)
+    if jdbc_bounds is not None:
+        lower, upper, parts = jdbc_bounds
+        reader = (reader.option("partitionColumn", "id").option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(parts)))
+    return conform(reader.load(), name)
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Columns of `df` cast to table `name`'s fixed schema, matched case-insensitively; absent ones as typed NULLs."""
+    by_lower = {c.lower(): c for c in df.columns}
+    target = StructType.fromDDL(SCHEMAS[name])
+    return df.select(*[
+        (F.col(by_lower[f.name.lower()]).cast(f.dataType) if f.name.lower() in by_lower
+         else F.lit(None).cast(f.dataType)).alias(f.name) for f in target.fields])

@@ -11,7 +11,6 @@ could never decide.
 
 from __future__ import annotations
 
-import datetime as dt
 import posixpath
 import uuid
 
@@ -75,6 +74,3 @@ def run_stream_overstays(spark: SparkSession, root: str, out: str | None = None)
     base = snapshots.new_location(spark, "stream_overstays", out)
     return stream_overstays(spark, read_stream(spark, root, "entry_requests"), read_stream(spark, root, "exit_requests"),
                             base)
-
-
-__all__ = ["stream_overstays", "run_stream_overstays", "overstays", "dt"]

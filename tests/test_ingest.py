@@ -143,3 +143,34 @@ def test_ticket_numbers_are_daily_sequences(spark):
     got = {(r["source"], r["id"]): r["ticket_number"] for r in ingest.assign_ticket_numbers(server, off).collect()}
     assert got[("server", 0)] == "PKR202501010001" and got[("server", 2)] == "PKR202501010003"
     assert got[("server", 3)] == "PKR202501020001" and got[("local", 1)] == "OFF202501010001"
+
+
+def test_normalize_ticket_dialects(spark):
+    snake = spark.createDataFrame(
+        [(1, "B 1 X", "2025-01-14 08:15:32", None, "mobil", Decimal("3000"), "masuk")],
+        "id bigint, plat_no string, date_masuk string, date_keluar string, vehicle_type string, biaya decimal(10,2), "
+        "status string")
+    rows = ingest.normalize_tickets(snake, "snake").collect()
+    assert rows[0]["plate"] == "B 1 X" and rows[0]["vehicle_type"] == "CAR" and rows[0]["status"] == "ACTIVE"
+    assert rows[0]["entry_ts"] == dt.datetime(2025, 1, 14, 8, 15, 32) and rows[0]["operator"] is None
+    capture = spark.createDataFrame([(7, "TKT1", "D 2 Y", dt.datetime(2025, 2, 1, 9), "Motor", "KELUAR", "/img/7.jpg")],
+                                    "Id bigint, TicketNumber string, plate_number string, CaptureTime timestamp_ntz, "
+                                    "vehicle_type string, Status string, ImagePath string")
+    r = ingest.normalize_tickets(capture, "capture", source="local").first()
+    assert (r["id"], r["ticket_no"], r["vehicle_type"], r["status"], r["image_path"], r["source"], r["exit_ts"]) == (
+        7, "TKT1", "MOTORCYCLE", "COMPLETED", "/img/7.jpg", "local", None)
+
+
+def test_scan_table_formats(spark, sf0001, tmp_path):
+    from parkflow.sources.tables import conform, read_table, scan_table
+
+    vehicles = read_table(spark, sf0001, "vehicles")
+    for fmt in ("json", "csv", "orc"):
+        path = str(tmp_path / fmt)
+        (vehicles.write.format(fmt).option("header", "true")
+         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").save(path))
+        back = scan_table(spark, path, "vehicles", fmt)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, vehicles.collect()))
+    lower = vehicles.select(*[vehicles[c].alias(c.upper()) for c in vehicles.columns]).drop("CREATED_AT")
+    conformed = conform(lower, "vehicles")
+    assert conformed.columns == vehicles.columns and conformed.first()["created_at"] is None
