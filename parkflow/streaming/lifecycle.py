@@ -12,7 +12,10 @@ Each micro-batch of the two feeds (one tagged-union stream, one checkpoint):
 3. routes exits by ticket id to the plate of that ticket (from the carried tickets and
    the released entries); an id nobody has seen is TICKET_NOT_FOUND at once;
 4. applies each touched plate's released events to that plate's tickets in time
-   order (`applyInPandas` grouped by plate, a small state machine per plate);
+   order (`applyInPandas` grouped by plate, a small state machine per plate). Only the
+   tickets the step can close are fed in: a plate's n newest open tickets when it has
+   n exits in the step (a two-level ranking), plus tickets named by id. A group is
+   therefore bounded by the step's events, not by the plate's history;
 5. writes the outcomes (tagged with the batch id) and a new version of the carried
    state: tickets with their open/closed flag, the buffer, and the latest time seen.
 
@@ -36,6 +39,7 @@ from pyspark.sql.types import LongType, StructField
 
 from ..functions import tariffs, vocab
 from ..operators.ingest import parse_entry_events, parse_exit_requests
+from ..operators.ranking import rank_within
 from ..sources import snapshots
 from ..sources.tables import Tables, once_per_id
 from .common import BATCH, latest_per_key, read_stream, run_available
@@ -193,12 +197,16 @@ def advance(spark: SparkSession, tickets: DataFrame, events: DataFrame, meta: Da
         F.lit(None).cast("timestamp_ntz").alias("entry_ts"))
     routed = (ready.filter(F.col("kind") != "exit_id")
               .unionByName(by_id.filter(F.col("__k").isNotNull()).withColumn("plate_key", F.col("__k")).drop("__k")))
-    touched = routed.select("plate_key").distinct()
+    # A plate with n exits in this step closes at most n of its carried open tickets, and exits by plate take
+    # the newest: its n newest open tickets, plus any ticket an exit names by id, are all the step can touch.
+    exits_per_plate = (routed.filter(F.col("kind") != "entry").groupBy("plate_key")
+                       .agg(F.count(F.lit(1)).alias("__n")))
     targeted = routed.filter(F.col("kind") == "exit_id").select(F.col("ticket_id").alias("id")).distinct()
-    # Each touched plate's open tickets, plus closed tickets that an exit names by id (for TICKET_USED).
-    fed = tickets.join(touched, "plate_key", "left_semi")
-    fed = fed.join(targeted.withColumn("__t", F.lit(True)), "id", "left").filter(
-        ~F.col("closed") | F.col("__t").isNotNull()).drop("__t")
+    open_touched = tickets.filter(~F.col("closed")).join(exits_per_plate, "plate_key", "inner")
+    newest = rank_within(open_touched, ["plate_key"], ["entry_ts", "id"], "__rank", descending=True)
+    newest = newest.filter(F.col("__rank") <= F.col("__n")).select(*tickets.columns)
+    named = tickets.join(targeted, "id", "left_semi")
+    fed = newest.unionByName(named).dropDuplicates(["id"])
     group_in = (routed.select(F.lit("event").alias("rec"), "plate_key", "event_id", "ts", "kind", "plate", "ticket_id",
                               "verify_key", F.lit(None).cast("long").alias("id"),
                               F.lit(None).cast("timestamp_ntz").alias("entry_ts"), F.lit(None).cast("boolean").alias("closed"))
