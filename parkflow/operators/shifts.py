@@ -199,7 +199,7 @@ def shift_page(shifts: DataFrame, sort: str = "start", descending: bool = True,
 def shift_report_summary(shifts: DataFrame, operators: DataFrame) -> DataFrame:
     """One display row per shift: operator name, start, end or 'Ongoing', vehicles, 'Rp' revenue, status, notes."""
     ops = operators.select(F.col("id").alias("operator_id"),
-                           F.concat_ws(" ", "first_name", "last_name").alias("operator"))
+                           F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("operator"))
     j = shifts.join(ops, "operator_id", "left")
     return j.select(
         F.col("id").alias("shift_id"), "operator",

@@ -315,3 +315,18 @@ def test_current_site_shift(spark, sf001):
         best = max(open_shifts, key=lambda r: (r["start_ts"], r["id"]))
         assert [(r["operator_id"], r["shift_id"], r["start_ts"]) for r in got] == [
             (best["operator_id"], best["id"], best["start_ts"])]
+
+
+def test_shift_summary_of_unknown_operator(spark):
+    # Shift and operator rows made up for the test: shift 2 names an operator that does not exist.
+    sh = spark.createDataFrame(
+        [(1, 7, dt.datetime(2025, 1, 1, 8), None, None, True, 0, 0), (2, 99, dt.datetime(2025, 1, 1, 9),
+                                                                     dt.datetime(2025, 1, 1, 17), "ok", False, 3, 15000)],
+        "id bigint, operator_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, notes string, is_active boolean, "
+        "total_vehicles int, total_revenue decimal(10,2)")
+    ops = spark.createDataFrame([(7, "op7", "Ayu", "Lestari", "")], "id bigint, username string, first_name string, "
+                                                                     "last_name string, email string")
+    got = {r["shift_id"]: r for r in shifts.shift_report_summary(sh, ops).collect()}
+    assert (got[1]["operator"], got[1]["end"], got[1]["status"], got[1]["notes"]) == ("Ayu Lestari", "Ongoing", "Active", "")
+    assert (got[2]["operator"], got[2]["start"], got[2]["end"], got[2]["total_revenue"]) == (
+        None, "2025-01-01 09:00", "2025-01-01 17:00", "Rp 15000.00")
