@@ -7,6 +7,7 @@ import json
 import os
 import re
 import tempfile
+from decimal import Decimal
 
 import pytest
 
@@ -320,8 +321,8 @@ def test_current_site_shift(spark, sf001):
 def test_shift_summary_of_unknown_operator(spark):
     # Shift and operator rows made up for the test: shift 2 names an operator that does not exist.
     sh = spark.createDataFrame(
-        [(1, 7, dt.datetime(2025, 1, 1, 8), None, None, True, 0, 0), (2, 99, dt.datetime(2025, 1, 1, 9),
-                                                                     dt.datetime(2025, 1, 1, 17), "ok", False, 3, 15000)],
+        [(1, 7, dt.datetime(2025, 1, 1, 8), None, None, True, 0, Decimal("0")),
+         (2, 99, dt.datetime(2025, 1, 1, 9), dt.datetime(2025, 1, 1, 17), "ok", False, 3, Decimal("15000"))],
         "id bigint, operator_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, notes string, is_active boolean, "
         "total_vehicles int, total_revenue decimal(10,2)")
     ops = spark.createDataFrame([(7, "op7", "Ayu", "Lestari", "")], "id bigint, username string, first_name string, "
