@@ -86,6 +86,21 @@ def completed_tickets(tickets: DataFrame, day: dt.date | str = "2025-03-23", by:
     return once_per_id(kept).orderBy(F.col(order).desc(), F.col("id").desc())
 
 
+def ticket_list_page(tickets: DataFrame) -> DataFrame:
+    """Every ticket as the ticket list page shows it: gates fall back to MAIN, type to CAR, number to the id."""
+    t = once_per_id(tickets.select("id", "ticket_no", "plate", "entry_ts", "exit_ts", "entry_gate", "exit_gate",
+                                   "vehicle_type", "fee", "status"))
+    return t.select(
+        "id",
+        F.coalesce(vocab.blank_to_null("ticket_no"), F.col("id").cast("string")).alias("ticket_number"),
+        "plate", "entry_ts", "exit_ts",
+        vocab.with_fallback("entry_gate", "MAIN").alias("entry_gate"),
+        F.when(F.col("exit_ts").isNotNull(), vocab.with_fallback("exit_gate", "MAIN")).alias("exit_gate"),
+        vocab.with_fallback("vehicle_type", "CAR").alias("vehicle_type"),
+        "fee", "status",
+    ).orderBy(F.col("id").desc())
+
+
 def ticket_feed(tickets: DataFrame) -> DataFrame:
     """The open-ticket feed with display fallbacks for NULL or blank fields."""
     t = open_tickets(tickets, "ticket_no", "plate", "entry_ts", "entry_gate", "operator", "status", "vehicle_type")
@@ -573,3 +588,7 @@ def run_snapshot_tickets(spark: SparkSession, root: str, out: str | None = None)
 
 def run_visit_counts(spark: SparkSession, root: str) -> DataFrame:
     return visit_counts(Tables(spark, root).gate_tickets)
+
+
+def run_ticket_list_page(spark: SparkSession, root: str) -> DataFrame:
+    return ticket_list_page(Tables(spark, root).gate_tickets)

@@ -331,3 +331,19 @@ def test_shift_summary_of_unknown_operator(spark):
     assert (got[1]["operator"], got[1]["end"], got[1]["status"], got[1]["notes"]) == ("Ayu Lestari", "Ongoing", "Active", "")
     assert (got[2]["operator"], got[2]["start"], got[2]["end"], got[2]["total_revenue"]) == (
         None, "2025-01-01 09:00", "2025-01-01 17:00", "Rp 15000.00")
+
+
+def test_page_listings_and_list_page(spark, sf001):
+    from parkflow.operators import listings
+
+    t = Tables(spark, sf001)
+    spots = _rows(listings.page_listing(t, "parking_spots"))
+    assert [r["position"] for r in spots] == list(range(1, len(spots) + 1))
+    assert [(r["floor"], r["spot_number"], r["id"]) for r in spots] == sorted(
+        (r["floor"], r["spot_number"], r["id"]) for r in _rows(t.parking_spots))
+    veh = _rows(listings.page_listing(t, "vehicles"))
+    assert [r["id"] for r in veh] == [r["id"] for r in sorted(_rows(t.vehicles), key=lambda r: (r["created_at"], r["id"]),
+                                                               reverse=True)]
+    page = _rows(tickets.ticket_list_page(t.gate_tickets))
+    assert len(page) == len(_once(t))
+    assert all(r["entry_gate"] not in (None, "") and r["vehicle_type"] not in (None, "") for r in page)
