@@ -57,14 +57,49 @@ def active_shift_of_operator(shifts: DataFrame) -> DataFrame:
     return g.select("operator_id", F.col("m.id").alias("shift_id"))
 
 
+def shift_activity(shifts: DataFrame, started: DataFrame, ended: DataFrame) -> DataFrame:
+    """(operator_id, shift_id, start_ts, active_from, active_until) of every shift active at some point of a replay.
+
+    Snapshot shifts that are active have no `active_from` (active before the requests); shifts opened by accepted
+    SHIFT_START requests are active from their request time. An accepted SHIFT_END sets `active_until`.
+    """
+    snap = shifts.filter(F.col("is_active") & F.col("end_ts").isNull()).select(
+        "operator_id", F.col("id").alias("shift_id"), "start_ts", F.lit(None).cast("timestamp_ntz").alias("active_from"))
+    opened = started.filter("accepted").select("operator_id", "shift_id", "start_ts",
+                                               F.col("start_ts").alias("active_from"))
+    until = ended.filter("accepted").select("shift_id", F.col("end_ts").alias("active_until"))
+    return snap.unionByName(opened).join(until, "shift_id", "left")
+
+
+def active_shift_at(requests: DataFrame, activity: DataFrame) -> DataFrame:
+    """`requests` (request_id, operator_id, ts) with `shift_id`: the operator's newest shift active at ts, or NULL.
+
+    Only shifts active during the replay take part, a handful per operator, so the
+    join on the operator stays small.
+    """
+    j = requests.select("request_id", "operator_id", "ts").join(activity, "operator_id", "inner")
+    j = j.filter((F.col("active_from").isNull() | (F.col("active_from") <= F.col("ts")))
+                 & (F.col("active_until").isNull() | (F.col("ts") < F.col("active_until"))))
+    best = j.groupBy("request_id").agg(F.max(F.struct("start_ts", "shift_id")).alias("m"))
+    return best.select("request_id", F.col("m.shift_id").alias("shift_id"))
+
+
 # ----------------------------------------------------------------------------- sessions
 
-def session_check_in(desk: DataFrame, vehicles: DataFrame, spots: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Outcome of every CHECK_IN: a known vehicle on an AVAILABLE spot under the operator's active shift."""
+def session_check_in(desk: DataFrame, vehicles: DataFrame, spots: DataFrame, shifts: DataFrame,
+                     activity: DataFrame | None = None) -> DataFrame:
+    """Outcome of every CHECK_IN: a known vehicle on an AVAILABLE spot under the operator's active shift.
+
+    The active shift is taken from the shifts snapshot, or, with `activity` (see `shift_activity`), as of
+    each request's time.
+    """
     r = desk_actions(desk, "CHECK_IN").select("request_id", "ts", "operator_id",
                                               whole_number(F.col("p.vehicle_id")).alias("vehicle_id"),
                                               whole_number(F.col("p.spot_id")).alias("spot_id"))
-    r = r.join(active_shift_of_operator(shifts), "operator_id", "left")
+    if activity is None:
+        r = r.join(active_shift_of_operator(shifts), "operator_id", "left")
+    else:
+        r = r.join(active_shift_at(r, activity), "request_id", "left")
     r = r.join(vehicles.select(F.col("id").alias("vehicle_id"), F.lit(True).alias("__v")), "vehicle_id", "left")
     r = r.join(spots.select(F.col("id").alias("spot_id"), F.col("status").alias("__status")), "spot_id", "left")
     static = _reason(
@@ -103,8 +138,12 @@ def spots_with_status(spots: DataFrame, spot_ids: DataFrame, status: str) -> Dat
 
 
 def session_check_out(exit_requests: DataFrame, desk: DataFrame, sessions: DataFrame, vehicles: DataFrame,
-                      shifts: DataFrame) -> DataFrame:
-    """Outcome of every session check-out from the exit API (pro rata fee) and the desk form (incremental fee)."""
+                      shifts: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    """Outcome of every session check-out from the exit API (pro rata fee) and the desk form (incremental fee).
+
+    Desk check-outs need the operator's active shift: from the shifts snapshot, or, with `activity`, as of the
+    request's time.
+    """
     api = (parse_exit_requests(exit_requests).filter(F.col("session_id").isNotNull())
            .select(F.col("event_id").alias("request_id"), "ts", F.lit("api").alias("path"), "session_id",
                    F.lit(None).cast("long").alias("operator_id"), F.lit(None).cast("string").alias("plate")))
@@ -117,7 +156,11 @@ def session_check_out(exit_requests: DataFrame, desk: DataFrame, sessions: DataF
     r = r.join(s, "session_id", "left").join(
         vehicles.select(F.col("id").alias("vehicle_id"), F.col("plate").alias("__vplate"), "vehicle_type"),
         "vehicle_id", "left")
-    r = r.join(active_shift_of_operator(shifts).withColumnRenamed("shift_id", "__shift"), "operator_id", "left")
+    if activity is None:
+        r = r.join(active_shift_of_operator(shifts).withColumnRenamed("shift_id", "__shift"), "operator_id", "left")
+    else:
+        r = r.join(active_shift_at(r.filter(F.col("path") == "desk"), activity).withColumnRenamed("shift_id", "__shift"),
+                   "request_id", "left")
     desk_path = F.col("path") == "desk"
     static = _reason(
         (F.col("session_id").isNull() | F.col("__active").isNull(), "unknown session"),

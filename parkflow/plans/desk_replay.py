@@ -5,6 +5,8 @@ previous families produced: registrations (vehicles, spots, operators), shift st
 and ends, check-ins, check-outs (desk form and exit API), spot edits, spot
 deletions, then vehicle and operator deletions with their cascades. Within a family
 requests take effect in (ts, request_id) order, as in the single-family operators.
+Check-ins and desk check-outs see the operator's shifts as of their own time: a shift
+started earlier in the replay counts, one ended earlier does not.
 """
 
 from __future__ import annotations
@@ -42,10 +44,11 @@ def desk_request_replay(spark: SparkSession, t: Tables, base: str) -> DataFrame:
     ended = save("shift_ends", desk.end_shifts(d, t.shifts, t.gate_tickets))
     shifts = save("shifts_1", desk.shifts_after(t.shifts, started, ended))
 
-    cin = save("check_ins", desk.session_check_in(d, vehicles, spots, t.shifts))
+    activity = save("shift_activity", desk.shift_activity(t.shifts, started, ended))
+    cin = save("check_ins", desk.session_check_in(d, vehicles, spots, t.shifts, activity))
     sessions = save("sessions_1", desk.sessions_after_check_in(t.parking_sessions, cin))
     spots = save("spots_2", desk.spots_with_status(spots, cin.filter("accepted"), "OCCUPIED"))
-    cout = save("check_outs", desk.session_check_out(t.exit_requests, d, sessions, vehicles, t.shifts))
+    cout = save("check_outs", desk.session_check_out(t.exit_requests, d, sessions, vehicles, t.shifts, activity))
     sessions = save("sessions_2", desk.sessions_after_check_out(sessions, cout))
     spots = save("spots_3", desk.spots_with_status(
         spots, cout.filter("accepted").select(F.col("__spot").alias("spot_id")), "AVAILABLE"))

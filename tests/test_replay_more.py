@@ -347,3 +347,27 @@ def test_page_listings_and_list_page(spark, sf001):
     page = _rows(tickets.ticket_list_page(t.gate_tickets))
     assert len(page) == len(_once(t))
     assert all(r["entry_gate"] not in (None, "") and r["vehicle_type"] not in (None, "") for r in page)
+
+
+def test_check_in_sees_shifts_as_of_its_time(spark):
+    # Desk requests, shifts, vehicles and spots made up for the test.
+    t0 = dt.datetime(2025, 3, 25, 8)
+    reqs = spark.createDataFrame([
+        (1, t0, 5, "SHIFT_START", "{}"),
+        (2, t0 + dt.timedelta(hours=1), 5, "CHECK_IN", '{"vehicle_id": 10, "spot_id": 20}'),
+        (3, t0 + dt.timedelta(hours=2), 5, "SHIFT_END", '{"notes": "done"}'),
+        (4, t0 + dt.timedelta(hours=3), 5, "CHECK_IN", '{"vehicle_id": 10, "spot_id": 21}'),
+    ], "request_id bigint, ts timestamp_ntz, operator_id bigint, action string, payload string")
+    shifts_df = spark.createDataFrame([], "id bigint, operator_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, "
+                                          "notes string, is_active boolean, total_vehicles int, total_revenue decimal(10,2)")
+    vehicles = spark.createDataFrame([(10,)], "id bigint")
+    spots = spark.createDataFrame([(20, "AVAILABLE"), (21, "AVAILABLE")], "id bigint, status string")
+    tickets_df = spark.createDataFrame([], "id bigint, entry_ts timestamp_ntz, exit_ts timestamp_ntz, fee decimal(10,2)")
+    started = desk.start_shifts(reqs, shifts_df)
+    ended = desk.end_shifts(reqs, shifts_df, tickets_df)
+    activity = desk.shift_activity(shifts_df, started, ended)
+    got = {r["request_id"]: (r["accepted"], r["shift_id"])
+           for r in desk.session_check_in(reqs, vehicles, spots, shifts_df, activity).collect()}
+    assert got == {2: (True, 1), 4: (False, None)}
+    snapshot_only = {r["request_id"]: r["accepted"] for r in desk.session_check_in(reqs, vehicles, spots, shifts_df).collect()}
+    assert snapshot_only == {2: False, 4: False}
