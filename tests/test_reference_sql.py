@@ -31,6 +31,8 @@ VARIANTS = {
     "monthly_report_total": lambda s, r: sessions.monthly_report(Tables(s, r).parking_sessions, Tables(s, r).vehicles,
                                                                  by="total"),
     "accrued_fees_whole_rupiah": lambda s, r: tickets.accrued_fees(Tables(s, r).gate_tickets, tariff="backup"),
+    "label_stays_web": lambda s, r: tickets.label_stays(Tables(s, r).gate_tickets, "web"),
+    "label_stays_report": lambda s, r: tickets.label_stays(Tables(s, r).gate_tickets, "report"),
     "search_tickets_all_over_four_hours": lambda s, r: tickets.search_tickets(Tables(s, r).gate_tickets, state="all",
                                                                               band="4+"),
 }
