@@ -17,16 +17,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character Python's str.isspace() accepts: the white space str.strip() removes.
+WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind, as Python's str.strip does."""
-    return F.regexp_replace(_col(c), r"^[\s\p{Z}\x{1C}-\x{1F}]+|[\s\p{Z}\x{1C}-\x{1F}]+$", "")
+    """Remove leading and trailing white space of any kind, as Python's str.strip does (no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def _alias(c: Column, aliases: dict[str, str]) -> Column:
-    out = None
-    for raw, canonical in aliases.items():
-        out = F.when(c == raw, F.lit(canonical)) if out is None else out.when(c == raw, F.lit(canonical))
-    return out.otherwise(c)
+    """c mapped through `aliases`, unchanged when it has no alias (c is evaluated once per lookup)."""
+    lookup = F.create_map(*[F.lit(x) for pair in aliases.items() for x in pair])
+    return F.coalesce(F.try_element_at(lookup, c), c)
 
 
 def vehicle_type(c: Column | str) -> Column:
@@ -41,7 +44,7 @@ def status(c: Column | str) -> Column:
 
 def plate_key(c: Column | str) -> Column:
     """Plate text with every white space character removed, upper-cased: the key exits look plates up by."""
-    return F.upper(F.regexp_replace(_col(c), r"[\s\p{Z}\x{1C}-\x{1F}]", ""))
+    return F.upper(F.translate(_col(c), WHITESPACE, ""))
 
 
 def blank_to_null(c: Column | str) -> Column:

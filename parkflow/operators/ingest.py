@@ -163,10 +163,15 @@ def parse_entry_events(raw: DataFrame, site_offset_minutes: int = 0) -> DataFram
     form), gate MAIN, method AUTOMATIC.
     """
     r = once_per_id(raw.select("event_id", "ts", "payload"), "event_id")
-    p = text_fields(F.col("payload"), ENTRY_FIELDS, maps=("device_info",))
-    obj = is_json_object(F.col("payload"))
-    raw_plate = F.coalesce(p["plate_number"], p["plat"])
-    plate = vocab.strip(raw_plate)
+    # The payload is parsed once into columns; the fields below read those columns.
+    r = r.select("event_id", "ts", text_fields(F.col("payload"), ENTRY_FIELDS, maps=("device_info",)).alias("__p"),
+                 is_json_object(F.col("payload")).alias("__obj"))
+    r = r.withColumn("__raw_plate", F.coalesce(F.col("__p.plate_number"), F.col("__p.plat")))
+    r = r.withColumn("__plate", vocab.strip(F.col("__raw_plate")))
+    p = F.col("__p")
+    obj = F.col("__obj")
+    raw_plate = F.col("__raw_plate")
+    plate = F.col("__plate")
     reason = (F.when(~obj, F.lit("payload is not a JSON object"))
               .when(raw_plate.isNull(), F.lit("missing plate"))
               .when(plate == "", F.lit("blank plate")))
@@ -273,9 +278,12 @@ def parse_exit_requests(raw: DataFrame) -> DataFrame:
     """
     r = once_per_id(raw.select("event_id", "ts", "payload"), "event_id")
     pl = F.col("payload")
-    p = text_fields(pl, EXIT_FIELDS)
-    obj = is_json_object(pl)
-    id_key = has_key(pl, "ticket_id") | has_key(pl, "tiket")
+    # The payload is parsed once into columns; the keys below read those columns.
+    r = r.select("event_id", "ts", text_fields(pl, EXIT_FIELDS).alias("__p"), is_json_object(pl).alias("__obj"),
+                 (has_key(pl, "ticket_id") | has_key(pl, "tiket")).alias("__id_key"))
+    p = F.col("__p")
+    obj = F.col("__obj")
+    id_key = F.col("__id_key")
     session_id = whole_number(p["ticketNumber"])
     ticket_id = F.coalesce(whole_number(p["ticket_id"]), whole_number(p["tiket"]))
     lookup = F.coalesce(present(vocab.strip(p["ticket_number"])),
