@@ -19,7 +19,7 @@ from ..functions import tariffs, vocab
 from ..functions.time import micros_between
 from ..sources import snapshots
 from ..sources.parsing import integer_code, present, text_fields, whole_number
-from ..sources.tables import Tables, once_per_id
+from ..sources.tables import Tables, once_per_id, table_path
 from .ingest import parse_exit_requests
 from .ranking import clamped_counter, rank_within
 from .shifts import entries_in_shifts
@@ -539,7 +539,10 @@ def run_session_check_in(spark: SparkSession, root: str, out: str | None = None)
     base = snapshots.new_location(spark, "check_in", out)
     outcomes = snapshots.write_and_reload(session_check_in(t.desk_requests, t.vehicles, t.parking_spots, t.shifts),
                                           base + "/outcomes")
-    snapshots.write_parquet(sessions_after_check_in(t.parking_sessions, outcomes), base + "/parking_sessions")
+    # Check-ins only add sessions: the new sessions snapshot is the table as it was plus the new rows.
+    new_rows = sessions_after_check_in(t.parking_sessions.limit(0), outcomes)
+    snapshots.write_parquet(new_rows, base + "/new_sessions")
+    snapshots.write_listing(spark, base + "/parking_sessions", [table_path(root, "parking_sessions"), base + "/new_sessions"])
     snapshots.write_parquet(spots_with_status(t.parking_spots, outcomes.filter("accepted"), "OCCUPIED"),
                             base + "/parking_spots")
     return _public(outcomes)

@@ -15,7 +15,7 @@ from ..functions import vocab
 from ..sources import snapshots
 from ..sources.parsing import (has_key, integer_code, is_json_object, parse_iso_time, present, text_fields,
                                whole_number)
-from ..sources.tables import SCHEMAS, Tables, once_per_id
+from ..sources.tables import SCHEMAS, Tables, once_per_id, table_path
 from .ranking import rank_within
 
 CANONICAL_COLUMNS = ["source", "id", "plate", "entry_ts", "exit_ts", "vehicle_type", "status", "fee", "entry_gate",
@@ -344,11 +344,17 @@ def run_classify_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_vehicle_entry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Open tickets for the entry feed; the new ticket snapshot is the old table plus the new rows.
+
+    The snapshot is recorded as a listing of two locations (the ticket table as it was, and the new
+    rows in the full ticket schema), so appending costs the new rows only; `read_listing` reads it.
+    """
     t = Tables(spark, root)
     raw, tickets = t.entry_requests, t.gate_tickets
     base = snapshots.new_location(spark, "vehicle_entry", out)
     parsed = snapshots.write_and_reload(parse_entry_events(raw), base + "/parsed")
     snapshots.write_parquet(parsed.filter(F.col("reject_reason").isNotNull()), base + "/quarantine")
     new = snapshots.write_and_reload(entry_tickets(parsed, tickets), base + "/new_tickets")
-    snapshots.write_parquet(tickets.unionByName(as_ticket_rows(new)), base + "/tickets")
+    snapshots.write_parquet(as_ticket_rows(new), base + "/new_ticket_rows")
+    snapshots.write_listing(spark, base + "/tickets", [table_path(root, "gate_tickets"), base + "/new_ticket_rows"])
     return new

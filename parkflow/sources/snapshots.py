@@ -62,3 +62,19 @@ def write_text_lines(df: DataFrame, column: str, path: str) -> str:
     """Write one text line per row from a string column."""
     df.select(column).write.mode("errorifexists").text(path)
     return path
+
+
+def write_listing(spark: SparkSession, path: str, locations: list[str]) -> str:
+    """Record a snapshot made of several Parquet locations (an append adds a location, it copies nothing)."""
+    spark.createDataFrame([(loc,) for loc in locations], "location string").coalesce(1).write.mode(
+        "errorifexists").text(path)
+    return path
+
+
+def read_listing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a snapshot recorded by `write_listing`: the union of its locations, with the table's schema.
+
+    The listing holds one line per location, a handful at most, so reading it on the driver is bounded.
+    """
+    locations = [r.value for r in spark.read.text(path).collect()]
+    return spark.read.schema(schema).parquet(*locations)

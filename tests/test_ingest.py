@@ -174,3 +174,16 @@ def test_scan_table_formats(spark, sf0001, tmp_path):
     lower = vehicles.select(*[vehicles[c].alias(c.upper()) for c in vehicles.columns]).drop("CREATED_AT")
     conformed = conform(lower, "vehicles")
     assert conformed.columns == vehicles.columns and conformed.first()["created_at"] is None
+
+
+def test_vehicle_entry_snapshot_is_old_tickets_plus_new(spark, sf0001, tmp_path):
+    from parkflow.sources import snapshots
+    from parkflow.sources.tables import SCHEMAS, Tables
+
+    out = str(tmp_path / "out")
+    new = ingest.run_vehicle_entry(spark, sf0001, out)
+    listing = [p for p in (tmp_path / "out").rglob("tickets") if p.is_dir()][0]
+    snap = snapshots.read_listing(spark, str(listing), SCHEMAS["gate_tickets"])
+    old = Tables(spark, sf0001).gate_tickets
+    assert snap.count() == old.count() + new.count()
+    assert snap.join(new.select("id"), "id", "left_semi").count() == new.count()
