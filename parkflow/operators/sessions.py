@@ -225,23 +225,25 @@ def dashboard_kpis(sessions: DataFrame, spots: DataFrame, as_of=AS_OF) -> DataFr
         count_if(F.col("is_active")).alias("active_sessions"),
         zero_money(F.sum(F.when(on_day("exit_ts", today), F.col("fee")))).alias("revenue_today"),
     )
-    p = spots.agg(F.count(F.lit(1)).alias("total_spots"), count_if(F.col("status") == "AVAILABLE").alias("available_spots"))
+    # The spot counts are one scalar subquery over the spots: no join between the two aggregates.
+    p = spots.agg(F.struct(F.count(F.lit(1)).alias("t"), count_if(F.col("status") == "AVAILABLE").alias("a"))).scalar()
+    s = s.select("*", p["t"].alias("total_spots"), p["a"].alias("available_spots"))
     occ = F.when(F.col("total_spots") == 0, F.lit(0)).otherwise(
         F.floor((F.col("total_spots") - F.col("available_spots")).cast("double") / F.col("total_spots").cast("double")
                 * F.lit(100.0))).cast("int")
-    # Both sides are single-row aggregates.
-    return s.crossJoin(p).withColumn("occupancy", occ)
+    return s.withColumn("occupancy", occ)
 
 
 def trailing_revenue_kpis(vehicles: DataFrame, sessions: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
     """Registered vehicles, active sessions, revenue of closed sessions exiting in the trailing window, and /30."""
     today = as_datetime(as_of).date()
     since = F.col("exit_ts") >= ts_lit(dt.datetime.combine(today - dt.timedelta(days=days), dt.time()))
-    v = vehicles.agg(F.count(F.lit(1)).alias("total_vehicles"))
+    registered = vehicles.agg(F.count(F.lit(1))).scalar()
     s = sessions.agg(
         count_if(F.col("is_active")).alias("active_sessions"),
         zero_money(F.sum(F.when(~F.col("is_active") & since, F.col("fee")))).alias("revenue"))
-    return v.crossJoin(s).withColumn("daily_average", F.col("revenue").cast("double") / F.lit(float(days)))
+    return s.select(registered.alias("total_vehicles"), "active_sessions", "revenue",
+                    (F.col("revenue").cast("double") / F.lit(float(days))).alias("daily_average"))
 
 
 def revenue_by_day(sessions: DataFrame, as_of=AS_OF, days: int = 30, window_days: int = 30) -> DataFrame:

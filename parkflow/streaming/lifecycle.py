@@ -182,10 +182,9 @@ def advance(spark: SparkSession, tickets: DataFrame, events: DataFrame, meta: Da
     if drain:
         ready, waiting = events, events.filter(F.lit(False))
     else:
-        wm = max_ts.select(F.timestamp_add("SECOND", F.lit(-int(lateness.total_seconds())), F.col("max_ts")).alias("wm"))
-        tagged = events.crossJoin(wm)  # one-row watermark
-        ready = tagged.filter(F.col("ts") <= F.col("wm")).drop("wm")
-        waiting = tagged.filter(~(F.col("ts") <= F.col("wm")) | F.col("wm").isNull()).drop("wm")
+        wm = max_ts.select(F.timestamp_add("SECOND", F.lit(-int(lateness.total_seconds())), F.col("max_ts"))).scalar()
+        ready = events.filter(F.col("ts") <= wm)
+        waiting = events.filter(~F.coalesce(F.col("ts") <= wm, F.lit(False)))
 
     ids = tickets.select("id", F.col("plate_key").alias("__k")).unionByName(
         ready.filter(F.col("kind") == "entry").select(F.col("event_id").alias("id"), F.col("plate_key").alias("__k")))
