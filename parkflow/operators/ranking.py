@@ -149,3 +149,19 @@ def next_at_or_after(probes: DataFrame, events: DataFrame, keys: Sequence[str],
     cond = [hits[k].eqNullSafe(later[k]) for k in keys] + [hits[b] == later[b]]
     j = hits.join(later, cond, "left")
     return j.select("__row.*", F.coalesce(hits["__in_bucket"], later["__later"]).alias(out))
+
+
+def top_k_distinct(df: DataFrame, order: Sequence[Column], k: int, out: str = "position", factor: int = 4) -> DataFrame:
+    """The first k distinct rows in `order`, for tables whose repeated rows are whole copies.
+
+    The first k * factor raw rows are taken with a distributed top-k (no shuffle of the table)
+    and de-duplicated. When at least k distinct rows remain they are exactly the first k distinct
+    rows overall, because every row outside them orders after all of them. Otherwise, when copies
+    crowd the head of the order, the whole table is de-duplicated first. The check looks at k *
+    factor rows at most.
+    """
+    head = df.orderBy(*order).limit(k * factor).distinct().persist()
+    if head.count() >= k:
+        return top_k(head, order, k, out)
+    head.unpersist()
+    return top_k(df.distinct(), order, k, out)

@@ -20,7 +20,7 @@ from ..functions.time import (MICROS_PER_HOUR, MICROS_PER_SECOND, as_date, as_da
                               hours_of, hours_rounded_2, micros_between, ts_lit)
 from ..sources import snapshots
 from ..sources.tables import Tables, once_per_id
-from .ranking import global_positions, top_k
+from .ranking import global_positions, top_k_distinct
 
 AS_OF = dt.datetime(2025, 3, 24, 18, 0, 0)
 MONEY_SUM = "decimal(20,2)"
@@ -158,17 +158,16 @@ def recent_tickets(tickets: DataFrame, k: int = 10, day: dt.date | str | None =
     t = tickets.filter(F.col("entry_ts").isNotNull())
     if day is not None:
         t = t.filter(on_day("entry_ts", day))
-    t = once_per_id(t.select("id", "plate", "entry_ts", "exit_ts", "status"))
-    top = top_k(t, [F.col("entry_ts").desc(), F.col("id").desc()], k)
+    top = top_k_distinct(t.select("id", "plate", "entry_ts", "exit_ts", "status"),
+                         [F.col("entry_ts").desc(), F.col("id").desc()], k)
     return top.select(F.col("position").cast("int"), "id", "plate", "entry_ts", "exit_ts", "status")
 
 
 def recent_ticket_activity(tickets: DataFrame, k: int = 10) -> DataFrame:
     """The k most recent movements: exit time, or entry time while inside."""
-    t = once_per_id(tickets.select("id", "plate", "entry_ts", "exit_ts"))
-    t = t.select("id", "plate", F.coalesce("exit_ts", "entry_ts").alias("activity_ts"),
-                 F.when(F.col("exit_ts").isNotNull(), "OUT").otherwise("IN").alias("kind"))
-    top = top_k(t, [F.col("activity_ts").desc(), F.col("id").desc()], k)
+    t = tickets.select("id", "plate", F.coalesce("exit_ts", "entry_ts").alias("activity_ts"),
+                       F.when(F.col("exit_ts").isNotNull(), "OUT").otherwise("IN").alias("kind"))
+    top = top_k_distinct(t, [F.col("activity_ts").desc(), F.col("id").desc()], k)
     return top.select(F.col("position").cast("int"), "id", "plate", "activity_ts", "kind")
 
 

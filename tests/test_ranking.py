@@ -67,3 +67,18 @@ def test_next_at_or_after_equals_scan(spark, probes, events):
     got = {r["id"]: r["nxt"] for r in next_at_or_after(pdf, edf, ["k"], "ts", "ets", "nxt").collect()}
     want = {i: min((t for k2, t in e if k2 == k and t >= ts), default=None) for i, k, ts in p}
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=30), st.integers(min_value=1, max_value=6)), min_size=1,
+                max_size=30), st.integers(min_value=1, max_value=8))
+def test_top_k_distinct_with_copies(spark, rows, k):
+    from parkflow.operators.ranking import top_k_distinct
+
+    # Each id appears with a number of identical copies, as re-synchronisation leaves them.
+    data = [(i, BASE + dt.timedelta(minutes=m)) for i, (m, copies) in enumerate(rows) for _ in range(copies)]
+    df = spark.createDataFrame(data, "id bigint, ts timestamp_ntz")
+    got = [(r["position"], r["id"]) for r in top_k_distinct(df, [F.col("ts").desc(), F.col("id").desc()], k, factor=2)
+           .orderBy("position").collect()]
+    ranked = sorted({(ts, i) for i, ts in data}, reverse=True)[:k]
+    assert got == [(n, i) for n, (_, i) in enumerate(ranked, 1)]
