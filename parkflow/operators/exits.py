@@ -21,7 +21,6 @@ from ..sources import snapshots
 from ..sources.tables import Tables, once_per_id
 from .ingest import parse_exit_requests
 from .ranking import rank_within
-from .tickets import latest_open_ticket
 
 NOT_FOUND, USED, INVALID_PLATE, OK = "TICKET_NOT_FOUND", "TICKET_USED", "INVALID_PLATE", "OK"
 
@@ -106,7 +105,11 @@ def check_tickets(parsed: DataFrame, tickets: DataFrame) -> DataFrame:
     """Read-only quote per exit request, each judged alone: outcome, entry, duration, estimated fee, flags."""
     reqs = _ticket_requests(parsed).select("event_id", "ts", "ticket_id", "lookup_plate", "verify_plate")
     t = once_per_id(tickets.select("id", "plate", "entry_ts", "exit_ts"))
-    newest = latest_open_ticket(tickets).select("plate_key", F.col("id").alias("__by_plate"))
+    # The newest open ticket per plate key, from the same de-duplicated tickets (one shuffle of the table).
+    newest = (t.filter(F.col("exit_ts").isNull()).withColumn("plate_key", vocab.plate_key("plate"))
+              .filter(F.col("plate_key") != "").groupBy("plate_key")
+              .agg(F.max(F.struct("entry_ts", "id")).alias("m"))
+              .select("plate_key", F.col("m.id").alias("__by_plate")))
     r = reqs.withColumn("plate_key", vocab.plate_key("lookup_plate")).join(newest, "plate_key", "left")
     r = r.withColumn("__tid", F.when(F.col("ticket_id").isNotNull(), F.col("ticket_id")).otherwise(F.col("__by_plate")))
     j = r.join(t.select(F.col("id").alias("__tid"), F.col("plate").alias("t_plate"), "entry_ts", "exit_ts",
