@@ -591,3 +591,47 @@ def run_visit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ticket_list_page(spark: SparkSession, root: str) -> DataFrame:
     return ticket_list_page(Tables(spark, root).gate_tickets)
+
+
+# ----------------------------------------------------------------------------- visitor and stay reports
+
+def repeat_visitor_report(tickets: DataFrame, date_from="2025-03-01", date_to="2025-03-24") -> DataFrame:
+    """Plates (exact text) with more than one stay entered in the date range: visits, first and last entry, fees.
+
+    A grouped aggregate with partial combining, so the unreadable-plate placeholder, which
+    has many stays, is summed map-side like any other plate.
+    """
+    lo = dt.datetime.combine(as_date(date_from), dt.time())
+    hi = dt.datetime.combine(as_date(date_to) + dt.timedelta(days=1), dt.time())
+    t = once_per_id(tickets.filter((F.col("entry_ts") >= ts_lit(lo)) & (F.col("entry_ts") < ts_lit(hi)))
+                    .select("id", "plate", "entry_ts", "fee"))
+    g = t.groupBy("plate").agg(F.count(F.lit(1)).alias("visits"), F.min("entry_ts").alias("first_entry"),
+                               F.max("entry_ts").alias("last_entry"), zero_money(F.sum("fee")).alias("fees"))
+    return g.filter(F.col("visits") > 1)
+
+
+# Closed-stay bands of the histogram: label and inclusive upper bound in hours (None: no bound).
+STAY_BANDS = [("0-1", 1), ("1-2", 2), ("2-4", 4), ("4+", None)]
+
+
+def stay_duration_histogram(tickets: DataFrame, date_from="2025-03-01", date_to="2025-03-24") -> DataFrame:
+    """Closed stays entered in the date range, per normalised vehicle type and duration band (bounds included)."""
+    lo = dt.datetime.combine(as_date(date_from), dt.time())
+    hi = dt.datetime.combine(as_date(date_to) + dt.timedelta(days=1), dt.time())
+    t = once_per_id(tickets.filter((F.col("entry_ts") >= ts_lit(lo)) & (F.col("entry_ts") < ts_lit(hi))
+                                   & F.col("exit_ts").isNotNull()).select("id", "entry_ts", "exit_ts", "vehicle_type"))
+    d = micros_between("entry_ts", "exit_ts")
+    band = None
+    for name, hours in STAY_BANDS:
+        cond = d <= hours * MICROS_PER_HOUR if hours is not None else F.lit(True)
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    return t.groupBy(vocab.vehicle_type("vehicle_type").alias("vehicle_type"), band.alias("band")).agg(
+        F.count(F.lit(1)).alias("stays"), F.avg(hours_of(d)).alias("avg_hours"))
+
+
+def run_repeat_visitor_report(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_visitor_report(Tables(spark, root).gate_tickets)
+
+
+def run_stay_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return stay_duration_histogram(Tables(spark, root).gate_tickets)
