@@ -16,8 +16,10 @@ Each micro-batch of the two feeds (one tagged-union stream, one checkpoint):
    tickets the step can close are fed in: a plate's n newest open tickets when it has
    n exits in the step (a two-level ranking), plus tickets named by id. A group is
    therefore bounded by the step's events, not by the plate's history;
-5. writes the outcomes (tagged with the batch id) and a new version of the carried
-   state: tickets with their open/closed flag, the buffer, and the latest time seen.
+5. writes the outcomes (tagged with the batch id), appends the tickets it closed to an
+   append-only closed log (read once per id), and writes a new version of the small
+   mutable state: the open tickets, the buffer, and the latest time seen. Closed tickets
+   are never rewritten; they stay readable for exits that name a used ticket.
 
 State versions are written to fresh attempt folders and read back only when committed,
 so a re-run batch after a failure reads the same state and writes the same rows.
@@ -130,7 +132,8 @@ def apply_plate(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 class LifecycleState:
-    """Versioned state folders: <base>/state/v=<n>/<attempt>/{tickets,pending,meta,commit}."""
+    """Versioned state: <base>/state/v=<n>/<attempt>/{tickets,pending,meta,commit} holds the open tickets,
+    the buffered events and the latest time seen; <base>/closed is the append-only log of closed tickets."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -150,6 +153,17 @@ class LifecycleState:
                 best = (v, attempt)
         return None if best is None else best[1]
 
+    def closed(self) -> DataFrame:
+        """The append-only log of closed tickets, once per id (a re-run step appends identical rows)."""
+        path = posixpath.join(posixpath.dirname(self.root), "closed")
+        try:
+            return once_per_id(self.spark.read.schema(TICKETS).parquet(path))
+        except Exception:
+            return self.spark.createDataFrame([], TICKETS)
+
+    def append_closed(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(posixpath.join(posixpath.dirname(self.root), "closed"))
+
     def read(self, attempt: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         r = self.spark.read
         return (r.schema(TICKETS).parquet(attempt + "/tickets"), r.schema(EVENTS).parquet(attempt + "/pending"),
@@ -174,9 +188,15 @@ def batch_events(tickets: DataFrame, pending: DataFrame, new: DataFrame, seen_ou
     return pending.unionByName(fresh)
 
 
-def advance(spark: SparkSession, tickets: DataFrame, events: DataFrame, meta: DataFrame, lateness: dt.timedelta,
-            drain: bool = False):
-    """One step of the lifecycle over materialised `events`: returns (outcomes, tickets, pending, meta, cached)."""
+def advance(spark: SparkSession, open_t: DataFrame, closed_t: DataFrame, events: DataFrame, meta: DataFrame,
+            lateness: dt.timedelta, work: str, drain: bool = False):
+    """One step of the lifecycle over materialised `events`.
+
+    Returns (outcomes, open tickets, newly closed tickets, pending events, meta). The applied
+    per-plate results and the outcomes are written under `work` first, so nothing later in the
+    step depends on the closed log that the step appends to.
+    """
+    tickets = open_t.unionByName(closed_t)
     max_ts = events.agg(F.max("ts").alias("m")).unionByName(meta.select(F.col("max_ts").alias("m"))).agg(
         F.max("m").alias("max_ts"))
     if drain:
@@ -201,7 +221,7 @@ def advance(spark: SparkSession, tickets: DataFrame, events: DataFrame, meta: Da
     exits_per_plate = (routed.filter(F.col("kind") != "entry").groupBy("plate_key")
                        .agg(F.count(F.lit(1)).alias("__n")))
     targeted = routed.filter(F.col("kind") == "exit_id").select(F.col("ticket_id").alias("id")).distinct()
-    open_touched = tickets.filter(~F.col("closed")).join(exits_per_plate, "plate_key", "inner")
+    open_touched = open_t.join(exits_per_plate, "plate_key", "inner")
     newest = rank_within(open_touched, ["plate_key"], ["entry_ts", "id"], "__rank", descending=True)
     newest = newest.filter(F.col("__rank") <= F.col("__n")).select(*tickets.columns)
     named = tickets.join(targeted, "id", "left_semi")
@@ -213,13 +233,16 @@ def advance(spark: SparkSession, tickets: DataFrame, events: DataFrame, meta: Da
                                         F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("kind"),
                                         "plate", F.lit(None).cast("long").alias("ticket_id"),
                                         F.lit(None).cast("string").alias("verify_key"), "id", "entry_ts", "closed")))
-    applied = group_in.groupBy("plate_key").applyInPandas(apply_plate, GROUP_OUT).persist()
+    applied = snapshots.write_and_reload(group_in.groupBy("plate_key").applyInPandas(apply_plate, GROUP_OUT),
+                                         posixpath.join(work, "applied"))
     outcomes = applied.filter(F.col("rec") == "outcome").select(
         "event_id", "ticket_id", "outcome", F.col("fee").cast("decimal(10,2)").alias("fee"), "ts", "plate", "entry_ts")
-    outcomes = outcomes.unionByName(unknown)
-    new_tickets = applied.filter(F.col("rec") == "ticket").select("id", "plate", "plate_key", "entry_ts", "closed")
-    kept = tickets.join(new_tickets.select("id"), "id", "left_anti")
-    return outcomes, kept.unionByName(new_tickets), waiting, max_ts, [applied]
+    outcomes = snapshots.write_and_reload(outcomes.unionByName(unknown), posixpath.join(work, "outcomes"))
+    touched_tickets = applied.filter(F.col("rec") == "ticket").select("id", "plate", "plate_key", "entry_ts", "closed")
+    new_open = (open_t.join(touched_tickets.select("id"), "id", "left_anti")
+                .unionByName(touched_tickets.filter(~F.col("closed"))))
+    newly_closed = touched_tickets.filter(F.col("closed")).join(closed_t.select("id"), "id", "left_anti")
+    return outcomes, new_open, newly_closed, waiting, max_ts
 
 
 def initial_tickets(gate_tickets: DataFrame) -> DataFrame:
@@ -244,22 +267,21 @@ def stream_ticket_lifecycle(spark: SparkSession, start: DataFrame, entries_strea
             return None
 
     def step(batch: DataFrame | None, batch_id: int, drain: bool = False) -> DataFrame:
-        tickets, pending, meta = state.read(state.latest_before(batch_id))
+        open_t, pending, meta = state.read(state.latest_before(batch_id))
+        closed_t = state.closed()
         new = feed_events(batch) if batch is not None else spark.createDataFrame([], EVENTS)
         # Materialised first: the plan below must not see the outcomes this step is about to write.
         work = posixpath.join(base, "work", f"v={batch_id}", uuid.uuid4().hex)
-        events = snapshots.write_and_reload(batch_events(tickets, pending, new, seen()), work)
-        outcomes, t2, p2, m2, cached = advance(spark, tickets, events, meta, lateness, drain)
+        events = snapshots.write_and_reload(batch_events(open_t.unionByName(closed_t), pending, new, seen()),
+                                            work + "/events")
+        outcomes, new_open, newly_closed, p2, m2 = advance(spark, open_t, closed_t, events, meta, lateness, work, drain)
         outcomes = outcomes.withColumn(BATCH, F.lit(batch_id).cast("long"))
         if drain:
-            drained = snapshots.write_and_reload(outcomes, posixpath.join(base, "drained", uuid.uuid4().hex))
-        else:
-            state.write(batch_id, t2, p2, m2)
-            outcomes.write.mode("append").parquet(outcomes_path)
-            drained = None
-        for c in cached:
-            c.unpersist()
-        return drained
+            return snapshots.write_and_reload(outcomes, posixpath.join(base, "drained", uuid.uuid4().hex))
+        state.append_closed(newly_closed)
+        state.write(batch_id, new_open, p2, m2)
+        outcomes.write.mode("append").parquet(outcomes_path)
+        return None
 
     run_available(tagged_feeds(entries_stream, exits_stream), step, posixpath.join(base, "_checkpoint"))
     # Drain: release everything still buffered. Its outcomes belong to this run only (a later run with
