@@ -28,7 +28,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
-            if name.startswith("run_") and callable(fn):
+            if name.startswith("run_") and callable(fn) and getattr(fn, "__module__", None) == module.__name__:
                 found[name[len("run_"):]] = fn
     return dict(sorted(found.items()))
 
