@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions import vocab
 from ..sources import snapshots
-from ..sources.parsing import (has_key, integer_code, is_json_object, parse_iso_time, present, text_fields,
-                               whole_number)
+from ..sources.parsing import (INTEGER_TYPES, has_key, integer_code, is_json_object, json_type, parse_iso_time,
+                               present, text_fields, whole_number)
 from ..sources.tables import SCHEMAS, Tables, once_per_id, table_path
 from .ranking import rank_within
 
@@ -164,8 +164,14 @@ def parse_entry_events(raw: DataFrame, site_offset_minutes: int = 0) -> DataFram
     """
     r = once_per_id(raw.select("event_id", "ts", "payload"), "event_id")
     # The payload is parsed once into columns; the fields below read those columns.
+    v = F.try_parse_json(F.col("payload"))
     r = r.select("event_id", "ts", text_fields(F.col("payload"), ENTRY_FIELDS, maps=("device_info",)).alias("__p"),
-                 is_json_object(F.col("payload")).alias("__obj"))
+                 is_json_object(F.col("payload")).alias("__obj"),
+                 F.coalesce(json_type(v, "plate_number"), F.lit("VOID")).alias("__pn_type"),
+                 json_type(v, "plat").alias("__plat_type"))
+    # The plate is plate_number unless that is absent or null, then plat; either way it must be a JSON string.
+    from_number = F.col("__pn_type") != "VOID"
+    r = r.withColumn("__plate_is_text", F.when(from_number, F.col("__pn_type")).otherwise(F.col("__plat_type")) == "STRING")
     r = r.withColumn("__raw_plate", F.coalesce(F.col("__p.plate_number"), F.col("__p.plat")))
     r = r.withColumn("__plate", vocab.strip(F.col("__raw_plate")))
     p = F.col("__p")
@@ -174,6 +180,7 @@ def parse_entry_events(raw: DataFrame, site_offset_minutes: int = 0) -> DataFram
     plate = F.col("__plate")
     reason = (F.when(~obj, F.lit("payload is not a JSON object"))
               .when(raw_plate.isNull(), F.lit("missing plate"))
+              .when(~F.coalesce(F.col("__plate_is_text"), F.lit(False)), F.lit("plate is not text"))
               .when(plate == "", F.lit("blank plate")))
     default_type = F.when(p["plate_number"].isNotNull(), F.lit("CAR")).otherwise(F.lit("MOTORCYCLE"))
     vtype = vocab.vehicle_type(F.coalesce(present(p["vehicle_type"]), present(p["jenis"]), default_type))
@@ -219,7 +226,9 @@ def classify_weather(raw: DataFrame) -> DataFrame:
     r = r.filter(is_json_object(pl) & (has_key(pl, "weather_code") | has_key(pl, "weather_main")
                                        | has_key(pl, "weather_condition")))
     p = text_fields(pl, ["weather_code", "weather_main", "weather_condition"])
-    code = integer_code(p["weather_code"])
+    # Only a JSON integer is a code; text or fractional values count as no code.
+    is_int = json_type(F.try_parse_json(pl), "weather_code").isin(*INTEGER_TYPES)
+    code = F.when(is_int, integer_code(p["weather_code"]))
     return r.select("event_id", code.alias("weather_code"),
                     weather_class(code, p["weather_main"], p["weather_condition"]).alias("weather_class"))
 

@@ -61,3 +61,12 @@ def integer_code(c: Column) -> Column:
     """An int from text of an optionally signed integer, else NULL."""
     t = strip(c)
     return F.when(t.rlike(r"^-?[0-9]{1,9}$"), t.cast("int"))
+
+
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def json_type(variant: Column, key: str) -> Column:
+    """JSON type of a top-level field of a parsed payload (`try_parse_json`): STRING, BIGINT, DECIMAL(p,s),
+    BOOLEAN, OBJECT, ARRAY, VOID for a JSON null, and NULL when the field is absent."""
+    return F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant"))

@@ -208,7 +208,7 @@ def parse_entry(payload_text):
     if p is None:
         return (None, None, None, None, None, True)
     raw = p.get("plate_number") if p.get("plate_number") is not None else p.get("plat")
-    if raw is None or text(raw).strip() == "":
+    if not isinstance(raw, str) or raw.strip() == "":
         return (None, None, None, None, None, True)
     default = "CAR" if p.get("plate_number") is not None else "MOTORCYCLE"
     vt = _present(p.get("vehicle_type")) or _present(p.get("jenis")) or default

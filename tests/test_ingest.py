@@ -27,10 +27,14 @@ def test_parse_entry_events(spark):
         (8, "[]"),
         (9, "null"),
         (10, "{}"),
+        (11, '{"plate_number": 1234}'),
+        (12, '{"plate_number": null, "plat": "E 1 F"}'),
         (2, '{"plat": "D 5678 EF", "jenis": "Motor"}'),
     ])
     rows = {r["event_id"]: r for r in ingest.parse_entry_events(raw).collect()}
-    assert len(rows) == 10
+    assert len(rows) == 12
+    assert rows[11]["reject_reason"] is not None
+    assert (rows[12]["plate"], rows[12]["vehicle_type"]) == ("E 1 F", "MOTORCYCLE")
     assert (rows[1]["plate"], rows[1]["vehicle_type"], rows[1]["confidence_score"]) == ("B 1234 CD", "CAR", 0.87)
     assert rows[1]["device_ts"] == dt.datetime(2025, 3, 25, 9, 0, 0)
     assert (rows[2]["vehicle_type"], rows[3]["vehicle_type"]) == ("MOTORCYCLE", "MOTORCYCLE")

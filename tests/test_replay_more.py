@@ -188,8 +188,8 @@ def test_classify_weather(spark, data_dir, folder):
         p = brute.payload(r["payload"])
         if p is None or not ({"weather_code", "weather_main", "weather_condition"} & p.keys()):
             continue
-        c = brute.text(p.get("weather_code"))
-        code = int(c.strip()) if c is not None and re.fullmatch(r"-?[0-9]{1,9}", c.strip()) else None
+        c = p.get("weather_code")
+        code = c if isinstance(c, int) and not isinstance(c, bool) and abs(c) < 10 ** 9 else None
         if code is not None:
             cls = next((n for lo, hi, n in CLASSES if lo <= code <= hi), None)
             if cls is None:
