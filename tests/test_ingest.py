@@ -70,6 +70,7 @@ def test_parse_exit_requests(spark):
 
 
 def test_match_exits_outcomes(spark):
+    # Tickets and parsed requests made up for the test.
     tickets = spark.createDataFrame([
         (1, "B 1 X", dt.datetime(2025, 3, 25, 8), None),
         (2, "B 1 X", dt.datetime(2025, 3, 25, 7), None),
@@ -103,6 +104,7 @@ def _offline(spark, rows):
 
 
 def test_normalize_offline_tickets(spark):
+    # Local tickets made up for the test, including deliberately unreadable and empty times.
     off = _offline(spark, [
         (1, "B 1 X", "2025-01-14 08:15:32.123456", None, None, "Mobil", "masuk", None, '{"os": "Windows"}', "SIDE", 1),
         (2, "B 2 X", "2025-01-14T15:15:32+07:00", "2025-01-14 10:00:00", "Motor", "CAR", "KELUAR", Decimal("3000"),
@@ -122,6 +124,7 @@ def test_normalize_offline_tickets(spark):
 
 
 def test_merge_is_idempotent_and_prefers_exited_then_server(spark):
+    # Server and local tickets made up for the test; the same stays appear in both.
     server = spark.createDataFrame([
         (1, "B 1 X", dt.datetime(2025, 1, 1, 8), None, "CAR", "MASUK", None, "MAIN", "op1"),
         (2, "B 2 X", dt.datetime(2025, 1, 1, 9), dt.datetime(2025, 1, 1, 10), "car", "KELUAR", Decimal("3000"), "MAIN", None),
@@ -141,6 +144,7 @@ def test_merge_is_idempotent_and_prefers_exited_then_server(spark):
 
 
 def test_ticket_numbers_are_daily_sequences(spark):
+    # Tickets made up for the test.
     server = spark.createDataFrame([(i, dt.datetime(2025, 1, 1 + i // 3, 8, i)) for i in range(7)],
                                    "id bigint, entry_ts timestamp_ntz")
     off = _offline(spark, [(1, "X", "2025-01-01 07:00:00", None, None, None, "MASUK", None, None, None, 0)])
@@ -150,6 +154,7 @@ def test_ticket_numbers_are_daily_sequences(spark):
 
 
 def test_normalize_ticket_dialects(spark):
+    # Rows of the snake-case and capture dialects made up for the test.
     snake = spark.createDataFrame(
         [(1, "B 1 X", "2025-01-14 08:15:32", None, "mobil", Decimal("3000"), "masuk")],
         "id bigint, plat_no string, date_masuk string, date_keluar string, vehicle_type string, biaya decimal(10,2), "
