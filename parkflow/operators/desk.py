@@ -131,10 +131,8 @@ def sessions_after_check_in(sessions: DataFrame, outcomes: DataFrame) -> DataFra
 
 def spots_with_status(spots: DataFrame, spot_ids: DataFrame, status: str) -> DataFrame:
     """Spots with the listed ids set to `status`."""
-    hit = spot_ids.select(F.col("spot_id").alias("id")).distinct().withColumn("__hit", F.lit(True))
-    j = spots.join(hit, "id", "left")
-    return j.select(*[F.when(F.col("__hit"), F.lit(status)).otherwise(F.col("status")).alias("status")
-                      if c == "status" else F.col(c) for c in spots.columns])
+    hit = spot_ids.select(F.col("spot_id").alias("id")).distinct()
+    return snapshots.apply_updates(spots, hit, "id", {"status": status})
 
 
 def session_check_out(exit_requests: DataFrame, desk: DataFrame, sessions: DataFrame, vehicles: DataFrame,
@@ -183,19 +181,9 @@ def session_check_out(exit_requests: DataFrame, desk: DataFrame, sessions: DataF
 
 def sessions_after_check_out(sessions: DataFrame, outcomes: DataFrame) -> DataFrame:
     upd = outcomes.filter("accepted").select(F.col("session_id").alias("id"), F.col("exit_ts").alias("__x"),
-                                             F.col("fee").alias("__f"), F.col("__operator").alias("__by"),
-                                             F.lit(True).alias("__hit"))
-    j = sessions.join(upd, "id", "left")
-    repl = {"exit_ts": "__x", "fee": "__f", "checked_out_by": "__by"}
-    cols = []
-    for c in sessions.columns:
-        if c in repl:
-            cols.append(F.when(F.col("__hit"), F.col(repl[c])).otherwise(F.col(c)).alias(c))
-        elif c == "is_active":
-            cols.append(F.when(F.col("__hit"), F.lit(False)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+                                             F.col("fee").alias("__f"), F.col("__operator").alias("__by"))
+    return snapshots.apply_updates(sessions, upd, "id", {"exit_ts": F.col("__x"), "fee": F.col("__f"),
+                                                         "checked_out_by": F.col("__by"), "is_active": False})
 
 
 # ----------------------------------------------------------------------------- shifts
@@ -280,21 +268,12 @@ def shifts_after(shifts: DataFrame, started: DataFrame, ended: DataFrame) -> Dat
         F.col("shift_id").alias("id"), "operator_id", "start_ts", F.lit(None).cast("timestamp_ntz").alias("end_ts"),
         F.lit(None).cast("string").alias("notes"), F.lit(True).alias("is_active"), F.lit(0).alias("total_vehicles"),
         F.lit(0).cast("decimal(10,2)").alias("total_revenue"))
-    base = shifts.unionByName(opened)
     upd = ended.filter("accepted").select(F.col("shift_id").alias("id"), F.col("end_ts").alias("__e"),
                                           F.col("notes").alias("__n"), F.col("total_vehicles").alias("__v"),
-                                          F.col("total_revenue").alias("__r"), F.lit(True).alias("__hit"))
-    j = base.join(upd, "id", "left")
-    repl = {"end_ts": "__e", "notes": "__n", "total_vehicles": "__v", "total_revenue": "__r"}
-    cols = []
-    for c in shifts.columns:
-        if c in repl:
-            cols.append(F.when(F.col("__hit"), F.col(repl[c])).otherwise(F.col(c)).alias(c))
-        elif c == "is_active":
-            cols.append(F.when(F.col("__hit"), F.lit(False)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+                                          F.col("total_revenue").alias("__r"))
+    return snapshots.apply_updates(shifts.unionByName(opened), upd, "id", {
+        "end_ts": F.col("__e"), "notes": F.col("__n"), "total_vehicles": F.col("__v"), "total_revenue": F.col("__r"),
+        "is_active": False})
 
 
 # ----------------------------------------------------------------------------- registrations
@@ -478,11 +457,9 @@ def spots_after_edits(spots: DataFrame, edits: DataFrame) -> DataFrame:
     last = (edits.filter("accepted").groupBy("spot_id")
             .agg(F.max(F.struct("ts", "request_id", "spot_number", "spot_type", "floor")).alias("m"))
             .select(F.col("spot_id").alias("id"), F.col("m.spot_number").alias("__n"), F.col("m.spot_type").alias("__t"),
-                    F.col("m.floor").alias("__f"), F.lit(True).alias("__hit")))
-    j = spots.join(last, "id", "left")
-    repl = {"spot_number": "__n", "spot_type": "__t", "floor": "__f"}
-    return j.select(*[F.when(F.col("__hit"), F.col(repl[c])).otherwise(F.col(c)).alias(c) if c in repl else F.col(c)
-                      for c in spots.columns])
+                    F.col("m.floor").alias("__f")))
+    return snapshots.apply_updates(spots, last, "id", {"spot_number": F.col("__n"), "spot_type": F.col("__t"),
+                                                       "floor": F.col("__f")})
 
 
 def cascade_delete(desk: DataFrame, vehicles: DataFrame, operators: DataFrame, sessions: DataFrame,

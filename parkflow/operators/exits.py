@@ -84,21 +84,8 @@ def close_tickets(tickets: DataFrame, closed: DataFrame) -> DataFrame:
     """The ticket table with `closed` rows applied (exit time, fee, status, exit gate)."""
     upd = closed.select("id", F.col("exit_ts").alias("__exit"), F.col("fee").alias("__fee"),
                         F.col("status").alias("__status"), F.col("exit_gate").alias("__gate"))
-    j = tickets.join(upd, "id", "left")
-    hit = F.col("__exit").isNotNull()
-    out = []
-    for c in tickets.columns:
-        if c == "exit_ts":
-            out.append(F.when(hit, F.col("__exit")).otherwise(F.col(c)).alias(c))
-        elif c == "fee":
-            out.append(F.when(hit, F.col("__fee")).otherwise(F.col(c)).alias(c))
-        elif c == "status":
-            out.append(F.when(hit, F.col("__status")).otherwise(F.col(c)).alias(c))
-        elif c == "exit_gate":
-            out.append(F.when(hit, F.col("__gate")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return j.select(*out)
+    return snapshots.apply_updates(tickets, upd, "id", {"exit_ts": F.col("__exit"), "fee": F.col("__fee"),
+                                                        "status": F.col("__status"), "exit_gate": F.col("__gate")})
 
 
 def check_tickets(parsed: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession, root: str | None = None) -> str:
@@ -78,3 +79,20 @@ def read_listing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     locations = [r.value for r in spark.read.text(path).collect()]
     return spark.read.schema(schema).parquet(*locations)
+
+
+def apply_updates(table: DataFrame, updates: DataFrame, key: str, changes: dict) -> DataFrame:
+    """`table` with the rows that `updates` names by `key` changed; other rows as they were.
+
+    `changes` maps a column of `table` to its new value, a Column over the columns of `updates`
+    (which must not share names with `table` apart from the key) or a plain literal.
+    """
+    joined = table.join(updates.withColumn("__updated", F.lit(True)), key, "left")
+    out = []
+    for c in table.columns:
+        if c in changes:
+            new = changes[c] if hasattr(changes[c], "alias") else F.lit(changes[c])
+            out.append(F.when(F.col("__updated"), new).otherwise(F.col(c)).cast(table.schema[c].dataType).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)

@@ -39,3 +39,22 @@ def test_ticket_copy_and_empty_source(spark, sf0001, tmp_path):
     empty_target = str(tmp_path / "untouched")
     assert tickets.snapshot_tickets(t.gate_tickets.limit(0), empty_target) is None
     assert not os.path.exists(empty_target)
+
+
+def test_exit_snapshot_closes_exactly_the_matched_tickets(spark, sf0001, tmp_path):
+    from parkflow.operators import exits
+    from parkflow.sources.tables import SCHEMAS
+
+    out = str(tmp_path / "exit")
+    closed = {r["id"]: r for r in exits.run_vehicle_exit(spark, sf0001, out).collect()}
+    snap_path = [p for p in (tmp_path / "exit").rglob("tickets") if p.is_dir()][0]
+    snap = spark.read.schema(SCHEMAS["gate_tickets"]).parquet(str(snap_path)).drop("device_info")
+    old = Tables(spark, sf0001).gate_tickets.drop("device_info")
+    assert snap.count() == old.count()
+    for r in snap.collect():
+        if r["id"] in closed:
+            c = closed[r["id"]]
+            assert (r["exit_ts"], r["fee"], r["status"], r["exit_gate"]) == (c["exit_ts"], c["fee"], "COMPLETED",
+                                                                            c["exit_gate"])
+    unchanged = snap.filter(~snap["id"].isin(list(closed))).exceptAll(old.filter(~old["id"].isin(list(closed))))
+    assert unchanged.count() == 0
