@@ -28,12 +28,6 @@ def ts_lit(value: dt.datetime | str) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def date_lit(value: dt.date | str) -> Column:
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value.isoformat()).cast("date")
-
-
 def as_datetime(value: dt.datetime | str) -> dt.datetime:
     return dt.datetime.fromisoformat(value) if isinstance(value, str) else value
 
@@ -54,10 +48,6 @@ def hours_of(micros: Column) -> Column:
     return micros / F.lit(float(MICROS_PER_HOUR))
 
 
-def hours_between(start: Column | str, end: Column | str) -> Column:
-    return hours_of(micros_between(start, end))
-
-
 def floor_div(n: Column, d: int) -> Column:
     """Exact floor division of a long column by a positive integer, like Python's //."""
     exact = n.cast("decimal(38,0)") - F.pmod(n, F.lit(d)).cast("decimal(38,0)")

@@ -56,11 +56,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a snapshot written by a job (any location) with the schema of table `name`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
 def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per id. Rows sharing an id are whole copies left by re-synchronisation, so any one is it.
 
@@ -92,15 +87,6 @@ class Tables:
         raise AttributeError(name)
 
 
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
-def tickets_of(df: DataFrame) -> DataFrame:
-    """Server tickets restricted to the columns most operators read."""
-    return df.select("id", "plate", "entry_ts", "exit_ts", "vehicle_type", "fee", "status")
-
-
 
 
 def scan_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet", options: dict | None = None,
