@@ -139,12 +139,19 @@ class LifecycleState:
         self.spark = spark
         self.root = posixpath.join(base, "state")
 
-    def latest_before(self, n: int) -> str | None:
+    def _committed(self, version_glob: str) -> list[str]:
         try:
-            marks = self.spark.read.format("binaryFile").load(posixpath.join(self.root, "v=*", "*", "commit", "*.parquet"))
-            paths = [r.path for r in marks.select("path").collect()]
+            marks = self.spark.read.format("binaryFile").load(
+                posixpath.join(self.root, f"v={version_glob}", "*", "commit", "*.parquet"))
+            return [r.path for r in marks.select("path").collect()]
         except Exception:
-            return None
+            return []
+
+    def latest_before(self, n: int) -> str | None:
+        """The newest committed attempt of a version below n: usually n - 1, so that one is looked at first."""
+        paths = self._committed(str(n - 1)) if n > -1 else []
+        if not paths:
+            paths = self._committed("*")
         best = None
         for p in paths:
             attempt = p.rsplit("/commit/", 1)[0]
