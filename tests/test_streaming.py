@@ -104,3 +104,22 @@ def test_streams_survive_restart(spark, data_dir, folder):
     assert {r["id"] for r in ovs.collect()} == expected_ids
 
     assert _lifecycle_rows(lfc) == _brute_lifecycle(t)
+
+
+def test_daily_traffic_windows(spark, sf0001):
+    t = Tables(spark, sf0001)
+    base = tempfile.mkdtemp(prefix="traffic-day-")
+    got = {r["window_start"]: (r["entries"], r["exits"], float(r["revenue"]), r["window_end"])
+           for r in traffic.stream_traffic(spark, read_stream(spark, sf0001, "gate_tickets"), base, width="1 day").collect()}
+    expected = {}
+    for r in t.gate_tickets.select("id", "entry_ts", "exit_ts", "fee").dropDuplicates(["id"]).collect():
+        d = dt.datetime.combine(r["entry_ts"].date(), dt.time())
+        expected.setdefault(d, [0, 0, 0.0])[0] += 1
+        if r["exit_ts"] is not None:
+            d = dt.datetime.combine(r["exit_ts"].date(), dt.time())
+            e = expected.setdefault(d, [0, 0, 0.0])
+            e[1] += 1
+            e[2] += float(r["fee"] or 0)
+    assert got.keys() == expected.keys()
+    for k, (n_in, n_out, rev) in expected.items():
+        assert got[k][:2] == (n_in, n_out) and abs(got[k][2] - rev) < 1e-6 and got[k][3] == k + dt.timedelta(days=1)
