@@ -37,3 +37,27 @@ def test_shift_filter_states(spark, sf0001):
                                                                     reverse=True)
     with pytest.raises(ValueError):
         shifts.filter_shifts(s, "paused")
+
+
+def test_spot_utilization_filters(spark, sf001):
+    import datetime as dt
+
+    from parkflow.operators import occupancy
+
+    t = Tables(spark, sf001)
+    got = {r["floor"]: r for r in occupancy.spot_utilization(t.parking_spots, t.parking_sessions, "2025-03-18",
+                                                                 "2025-03-24", floor=1, spot_type="CAR").collect()}
+    spots = [r for r in t.parking_spots.collect() if r["floor"] == 1 and r["spot_type"] == "CAR"]
+    ids = {r["id"] for r in spots}
+    lo, hi = dt.date(2025, 3, 18), dt.date(2025, 3, 24)
+    counted = [s for s in t.parking_sessions.collect() if s["spot_id"] in ids and lo <= s["entry_ts"].date() <= hi]
+    closed = [(s["exit_ts"] - s["entry_ts"]) / dt.timedelta(hours=1) for s in counted if s["exit_ts"] is not None]
+    assert set(got) == ({1, None} if spots else set())
+    for key in (1, None):
+        r = got[key]
+        avail = sum(1 for s in spots if s["status"] == "AVAILABLE")
+        assert (r["total"], r["available"], r["sessions"]) == (len(spots), avail, len(counted))
+        assert r["turnover"] == pytest.approx(len(counted) / len(spots) / 7)
+        assert (r["avg_hours"] is None) == (not closed)
+        if closed:
+            assert r["avg_hours"] == pytest.approx(sum(closed) / len(closed))
