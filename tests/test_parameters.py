@@ -61,3 +61,19 @@ def test_spot_utilization_filters(spark, sf001):
         assert (r["avg_hours"] is None) == (not closed)
         if closed:
             assert r["avg_hours"] == pytest.approx(sum(closed) / len(closed))
+
+
+def test_search_filters(spark, sf001):
+    from parkflow.operators import sessions
+
+    t = Tables(spark, sf001)
+    vehicles = t.vehicles.collect()
+    got = {r["id"] for r in sessions.search_vehicles(t.vehicles, "a", "TRUCK").collect()}
+    want = {r["id"] for r in vehicles if r["vehicle_type"] == "TRUCK"
+            and ("a" in r["plate"].replace(" ", "").lower() or "a" in r["owner_name"].lower())}
+    assert got == want
+    spots = t.parking_spots.collect()
+    got = [r["id"] for r in sessions.search_spots(t.parking_spots, None, "CAR", None, 2).collect()]
+    want = [r["id"] for r in sorted((r for r in spots if r["spot_type"] == "CAR" and r["floor"] == 2),
+                                     key=lambda r: (r["floor"], r["spot_number"]))]
+    assert got == want
