@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkflow.sources.snapshots import new_location, write_and_reload
+
 
 def _order(cols: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in cols]
@@ -56,24 +58,26 @@ def rank_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], o
 def global_positions(df: DataFrame, order: Sequence[Column], out: str = "position", partitions: int | None = None) -> DataFrame:
     """Add `out` = 1-based position of each row in the total order `order`, without a single-task window.
 
-    Rows are range-partitioned and sorted by `order`; each partition numbers its rows
-    (monotonically_increasing_id carries the partition's row index in its low bits),
-    and a per-partition count gives each partition's offset. Only the counts, one row
-    per partition, are combined in one place.
+    Rows are range-partitioned and sorted by `order`, numbered within their partition
+    (monotonically_increasing_id holds the partition in its high bits and the row's index
+    in the low 33) and written once. The partition sizes and the rows both come from those
+    files: a second run of the range partitioning could draw other boundaries, and its
+    counts would not fit the rows. Only the sizes, one row per partition, are combined in
+    one place.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    numbered = (sorted_df.withColumn("__pid", F.spark_partition_id())
-                .withColumn("__mono", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("__idx", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33))
-    counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn(
-        "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("__row", F.monotonically_increasing_id()))
+    numbered = write_and_reload(numbered, new_location(spark, "positions"))
+    partition = F.shiftright("__row", 33)
+    offsets = (numbered.groupBy(partition.alias("__partition")).agg(F.count(F.lit(1)).alias("__n"))
+               .withColumn("__before", F.sum("__n").over(Window.orderBy("__partition")) - F.col("__n")))
     # One row per partition: a bounded broadcast.
-    return (numbered.join(F.broadcast(offsets.select("__pid", "__off")), "__pid")
-            .withColumn(out, (F.col("__off") + F.col("__idx") + 1).cast("long"))
-            .drop("__pid", "__mono", "__idx", "__off"))
+    return (numbered.withColumn("__partition", partition)
+            .join(F.broadcast(offsets.drop("__n")), "__partition")
+            .withColumn(out, F.col("__before") + F.col("__row").bitwiseAND((1 << 33) - 1) + 1)
+            .drop("__partition", "__row", "__before"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, out: str = "position") -> DataFrame:
