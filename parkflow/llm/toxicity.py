@@ -10,6 +10,7 @@ Each neighbour votes with its cosine, next to the share of toxic labels as a sta
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,31 +26,35 @@ EXAMPLES = 4000
 #: At most this many terms, and only those whose log-likelihood ratio between the classes is this high.
 TERMS = 2000
 MIN_RATIO = 12.0
-PREFIXES = (4, 5, 6)
+PREFIXES = (3, 4, 5, 6, 7)
 NEIGHBOURS = 15
 PRIOR_VOTES = 0.5
 BLOCK = 64
 HELD_OUT = 5
 _MEMO = 500_000
-_MARKS = b".,;:!?()[]\"'|*-"
 
 
 def terms_of(word: bytes) -> list[str]:
     """The terms a word counts for: itself, and its first letters marked with a star."""
-    text = word.strip(_MARKS).decode()
+    text = word.strip(string.punctuation.encode()).decode()
     return [text, *(f"{text[:n]}*" for n in PREFIXES if len(text) >= n)] if text else []
 
 
 class Terms:
-    """Counts the chosen terms of texts."""
+    """Counts the chosen terms of texts, and as one more term the words that are none of them.
+
+    That term makes one telling word among many weigh less than one among few. A text without any
+    telling word has no counts at all.
+    """
 
     def __init__(self, terms: list[str]):
         self._numbers = {t: i for i, t in enumerate(terms)}
         self._memo: dict[bytes, tuple[int, ...]] = {}
 
     def __call__(self, text: bytes) -> Counter:
-        memo, found = self._memo, []
-        for word in text.lower().split():
+        memo, found, words = self._memo, [], text.lower().split()
+        telling = 0
+        for word in words:
             numbers = memo.get(word)
             if numbers is None:
                 numbers = tuple(self._numbers[t] for t in terms_of(word) if t in self._numbers)
@@ -57,7 +62,11 @@ class Terms:
                     memo[word] = numbers
             if numbers:
                 found += numbers
-        return Counter(found)
+                telling += 1
+        counts = Counter(found)
+        if 0 < telling < len(words):
+            counts[len(self._numbers)] = len(words) - telling
+        return counts
 
 
 def weighted(counts: Counter, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +168,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
         yield pa.RecordBatch.from_arrays([pa.array(list(having), pa.int32()), pa.array(list(having.values()), pa.int64())], ["term", "n"])
 
     having = {r.term: r.n for r in docs.select("text").mapInArrow(count_documents, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    idf = np.array([math.log((1 + having.get(-1, 0)) / (1 + having.get(i, 0))) + 1 for i in range(len(terms))])
+    idf = np.array([math.log((1 + having.get(-1, 0)) / (1 + having.get(i, 0))) + 1 for i in range(len(terms))] + [1.0])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = Terms(terms)
@@ -179,7 +188,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
     examples = [(r.doc_id, r.toxic, weighted(Counter(dict(zip(r.terms, r.counts, strict=True))), idf)) for r in examples if r.terms]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, index = Terms(terms), BlockMaxIndex([v for _, _, v in examples], len(terms)) if examples else None
+        count, index = Terms(terms), BlockMaxIndex([v for _, _, v in examples], len(idf)) if examples else None
         toxic = np.array([t for _, t, _ in examples])
         share = np.array([stand_for[t] for _, t, _ in examples]) / stand_for[1] if stand_for[1] else np.ones(len(examples))
         for batch in rows_of(batches, 2000):
