@@ -19,6 +19,9 @@ import numpy as np
 
 RANGES = 512
 QUEUE_ENTRIES = 1 << 21
+#: Texts of names this short fit in memory many times over and are sorted by doubling prefixes.
+SHORT = 1 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class DiskQueue:
@@ -64,30 +67,33 @@ class DiskQueue:
         return rows if self.width == 1 else rows[:, np.argsort(rows[0], kind="stable")]
 
 
-def shared_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
-    """Length of the common prefix, `depth` at most, of the suffixes that begin at `a` and `b`."""
-    shared, open_, end = np.zeros(len(a), np.int32), np.arange(len(a)), len(text)
-    width = 8 // text.itemsize
-    words = np.ndarray((max(0, end - width + 1),), np.uint64, np.ascontiguousarray(text), strides=(text.itemsize,))
-    step = 0
-    while len(open_) and step < depth:
-        x, y = a[open_] + step, b[open_] + step
-        inside = np.maximum(x, y) <= end - width
-        same = np.zeros(len(open_), bool)
-        same[inside] = words[x[inside]] == words[y[inside]]
-        rest = open_[~same]
-        for i in range(width):  # the word that differs, character by character
-            x, y = a[rest] + step + i, b[rest] + step + i
-            fine = np.maximum(x, y) < end
-            fine[fine] = text[x[fine]] == text[y[fine]]
-            rest = rest[fine]
-            shared[rest] += 1
-        open_, step = open_[same], step + width
-        shared[open_] = step
-    return np.minimum(shared, depth)
-
-
-def _induce(text: np.ndarray, keys: np.ndarray | None, wanted: np.ndarray, seeds: np.ndarray, seed_shared: np.ndarray | None,
+def stretch_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and inverse powers from which `same_stretch` compares any two stretches of `text`."""
+    powers, inverse = np.full(len(text) + 1, _BASE), np.full(len(text) + 1, np.uint64(pow(int(_BASE), -1, 1 << 64)))
+    powers[0] = inverse[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    np.multiply.accumulate(inverse, out=inverse)
+    values = np.random.default_rng(11).integers(0, 1 << 64, int(text.max()) + 1, np.uint64)[text]
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    return sums, inverse
+
+
+def shared_prefix(hashes: tuple[np.ndarray, np.ndarray], a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
+    """Length of the common prefix, `depth` at most, of the suffixes that begin at `a` and `b`; by halves, with 64-bit hashes."""
+    sums, inverse = hashes
+    room = np.minimum(len(sums) - 1 - np.maximum(a, b), depth)
+    shared = np.zeros(len(a), np.int64)
+    for bit in range(depth.bit_length() - 1, -1, -1):
+        more = shared + (1 << bit)
+        fits = np.flatnonzero(more <= room)
+        x, y, to = a[fits], b[fits], more[fits]
+        fits = fits[(sums[x + to] - sums[x]) * inverse[x] == (sums[y + to] - sums[y]) * inverse[y]]
+        shared[fits] = more[fits]
+    return shared.astype(np.int32)
+
+
+def _induce(hashes: tuple[np.ndarray, np.ndarray] | None, keys: np.ndarray, wanted: np.ndarray, seeds: np.ndarray, seed_shared: np.ndarray | None,
             depth: int, largest: int, folder: str) -> tuple[np.ndarray, np.ndarray | None]:
     """All suffixes of the `wanted` kind merged with the sorted `seeds`, in order, and what neighbours share.
 
@@ -131,7 +137,7 @@ def _induce(text: np.ndarray, keys: np.ndarray | None, wanted: np.ndarray, seeds
                 seam = (earlier_key == taken[0]) & (np.concatenate([[last_seed], is_seed[:-1]]) != is_seed)
                 shared[earlier_key != taken[0]] = 0
                 where = np.flatnonzero(seam)
-                shared[where] = shared_prefix(text, np.concatenate([[last_suffix], taken[1][:-1]])[where].astype(np.int64), taken[1][where].astype(np.int64), depth)
+                shared[where] = shared_prefix(hashes, np.concatenate([[last_suffix], taken[1][:-1]])[where].astype(np.int64), taken[1][where].astype(np.int64), depth)
                 shares[done:done + count] = shared
                 if len(to):
                     first = np.concatenate([[True], to[1:] != to[:-1]])
@@ -207,14 +213,30 @@ def _sorted(text: np.ndarray, depth: int, folder: str) -> tuple[np.ndarray, np.n
     by_name = np.argsort(names, kind="stable")
     if len(starts) > 1 and (names[by_name][1:] == names[by_name][:-1]).any():
         ranks = np.unique(names, return_inverse=True)[1].astype(np.int32)
-        by_name = _sorted(ranks, 0, folder)[0]  # the last name is the least and the only one of its kind
+        by_name = _doubled(ranks) if len(ranks) <= SHORT else _sorted(ranks, 0, folder)[0]  # the last name is the least and the only one of its kind
     seeds = starts[by_name].astype(np.int32)
-    shared = np.append(np.int32(0), shared_prefix(text, seeds[:-1].astype(np.int64), seeds[1:].astype(np.int64), depth)) if depth else None
-    order, shares = _induce(text, text, ~rises, seeds, shared, depth, largest, folder)
+    hashes = stretch_hashes(text) if depth else None
+    shared = np.append(np.int32(0), shared_prefix(hashes, seeds[:-1].astype(np.int64), seeds[1:].astype(np.int64), depth)) if depth else None
+    order, shares = _induce(hashes, text, ~rises, seeds, shared, depth, largest, folder)
     falls = ~rises[order]
     order, shares = order[falls][::-1], shares[falls] if depth else None
     # Backwards, each suffix needs what it shares with the one after it.
     shares = np.append(np.int32(0), shares[1:][::-1]) if depth else None
-    order, shares = _induce(text, (largest - text.astype(np.int32)), rises, order, shares, depth, largest, folder)
+    order, shares = _induce(hashes, largest - text.astype(np.int32), rises, order, shares, depth, largest, folder)
     order[-1] = n - 1  # nothing follows the end of the text that could hand it back
     return order[::-1], np.append(np.int32(0), shares[1:][::-1]) if depth else None
+
+
+def _doubled(names: np.ndarray) -> np.ndarray:
+    """The order of the suffixes of `names`, from ranks of prefixes that double in length until all differ."""
+    ranks, length, n = names.astype(np.int64), 1, len(names)
+    while True:
+        behind = np.zeros(n, np.int64)
+        behind[:n - length] = ranks[length:] + 1
+        key = ranks << 32 | behind
+        order = np.argsort(key)
+        new = np.concatenate([[False], key[order][1:] != key[order][:-1]])
+        ranks[order] = np.cumsum(new)
+        length = min(2 * length, n)
+        if new[1:].all():
+            return order
