@@ -23,13 +23,16 @@ from parkflow.llm.common import as_bytes, read_table, rows_of
 
 #: At most this many labelled documents of each class serve as examples, drawn by a hash of the doc_id.
 EXAMPLES = 4000
-#: At most this many terms, and only those whose log-likelihood ratio between the classes is this high.
+#: At most this many terms; only those in a share of toxic examples this many times that of clean ones,
+#: with a log-likelihood ratio between the classes this high.
 TERMS = 2000
+MIN_LIFT = 4.0
 MIN_RATIO = 12.0
 PREFIXES = (3, 4, 5, 6, 7)
 NEIGHBOURS = 15
 PRIOR_VOTES = 0.5
 BLOCK = 64
+_FIRST_BLOCKS = 4
 HELD_OUT = 5
 _MEMO = 500_000
 
@@ -95,22 +98,29 @@ class BlockMaxIndex:
         np.maximum.at(highest, cell, self._weight)
         self._highest = highest.reshape(terms, self._blocks)
 
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples in some blocks that share a term with the text, and their cosines."""
+        cells = (terms[:, None] * self._blocks + blocks).ravel()
+        at, size = self._start[cells], self._start[cells + 1] - self._start[cells]
+        postings = np.repeat(at - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        scores = np.bincount(self._example[postings], self._weight[postings] * np.repeat(np.repeat(weights, len(blocks)), size))
+        found = np.flatnonzero(scores)
+        return found, scores[found]
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The `count` examples with the highest cosines above zero, highest first, ties by their order; and the cosines."""
         bounds = weights @ self._highest[terms]
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(found) == count and cosines[-1] > bounds[b] + 1e-12:
-                break
-            scores = np.zeros(self._block)
-            for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-                at, end = self._start[term * self._blocks + b], self._start[term * self._blocks + b + 1]
-                scores[self._example[at:end] - b * self._block] += weight * self._weight[at:end]
-            some = np.nonzero(scores)[0]
-            found, cosines = np.concatenate([found, some + b * self._block]), np.concatenate([cosines, scores[some]])
-            best = np.lexsort((found, -cosines))[:count]
-            found, cosines = found[best], cosines[best]
-        return self.order[found], cosines
+        by_bound = np.argsort(-bounds, kind="stable")
+        first = by_bound[:_FIRST_BLOCKS]
+        found, cosines = self._cosines(terms, weights, first)
+        least = np.partition(cosines, -count)[-count] if len(cosines) >= count else 0.0
+        others = by_bound[_FIRST_BLOCKS:]
+        others = others[bounds[others] >= max(least - 1e-12, 1e-12)]  # no other block can hold one of the nearest
+        if len(others):
+            more, more_cosines = self._cosines(terms, weights, others)
+            found, cosines = np.concatenate([found, more]), np.concatenate([cosines, more_cosines])
+        best = np.lexsort((found, -cosines))[:count]
+        return self.order[found[best]], cosines[best]
 
 
 def _is_held_out(part: int) -> F.Column:
@@ -153,8 +163,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
     found = texts.mapInArrow(list_terms, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     sizes = [min(EXAMPLES, totals.get(c, 0)) for c in (1, 0)]
     # Terms that lean towards the toxic examples, most telling first; the exact ratio picks among 10 times as many.
-    lean = F.col("toxic") / max(1, sizes[0]) - F.col("clean") / max(1, sizes[1])
-    likely = found.filter((lean > 0) & (F.col("toxic") > 1)).orderBy(lean.desc(), "term").limit(10 * TERMS).toPandas()
+    toxic_share, clean_share = F.col("toxic") / max(1, sizes[0]), F.col("clean") / max(1, sizes[1])
+    lean = toxic_share - clean_share
+    likely = found.filter((toxic_share >= MIN_LIFT * clean_share) & (F.col("toxic") > 1)).orderBy(lean.desc(), "term").limit(10 * TERMS).toPandas()
     ratio = _ratio(likely.toxic.to_numpy(float), likely.clean.to_numpy(float), *sizes)
     likely = likely.assign(ratio=ratio)[ratio >= MIN_RATIO].sort_values(["ratio", "term"], ascending=[False, True])[:TERMS]
     terms = likely.term.tolist()
