@@ -22,7 +22,7 @@ from ..sources.parsing import integer_code, present, text_fields, whole_number
 from ..sources.tables import Tables, once_per_id, table_path
 from .ingest import parse_exit_requests
 from .ranking import clamped_counter, rank_within
-from .shifts import entries_in_shifts
+from .shifts import totals_in_ranges
 
 DESK_FIELDS = ["vehicle_id", "spot_id", "session_id", "plate", "notes", "license_plate", "vehicle_type", "owner_name",
                "owner_contact", "spot_number", "spot_type", "floor", "username", "first_name", "last_name", "email",
@@ -249,9 +249,7 @@ def end_shifts(desk: DataFrame, shifts: DataFrame, tickets: DataFrame) -> DataFr
     ended = ended.join(starts, "shift_id", "left").withColumn("start_ts", F.coalesce("__s", "__opened_ts"))
     ranges = ended.select("shift_id", "start_ts", F.col("ts").alias("range_end"))
     t = once_per_id(tickets.select("id", "entry_ts", "exit_ts", "fee"))
-    totals = entries_in_shifts(ranges, t).groupBy("shift_id").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.sum(F.when(F.col("exit_ts").isNotNull(), F.coalesce(F.col("fee"), F.lit(0)))).alias("__rev"))
+    totals = totals_in_ranges(ranges, t, {"__n": F.lit(1), "__rev": F.when(F.col("exit_ts").isNotNull(), F.col("fee"))})
     ended = ended.join(totals, "shift_id", "left")
     all_ends = states.filter(F.col("action") == "SHIFT_END").select("request_id", "accepted")
     j = all_ends.join(ended.select("request_id", "shift_id", "ts", "notes", "__n", "__rev"), "request_id", "left")
@@ -382,7 +380,7 @@ def delete_spots(desk: DataFrame, spots: DataFrame, sessions: DataFrame) -> Data
 
 
 def edit_spots(desk: DataFrame, spots: DataFrame, sessions: DataFrame, vehicles: DataFrame,
-               max_rounds: int | None = None) -> DataFrame:
+               out: str | None = None) -> DataFrame:
     """Outcome of every EDIT_SPOT, each seeing the numbers left by earlier accepted edits.
 
     Static checks (spot exists, fields given, valid type, in-use rules) need no order.
@@ -414,13 +412,12 @@ def edit_spots(desk: DataFrame, spots: DataFrame, sessions: DataFrame, vehicles:
     )
     r = r.withColumn("__static", static).withColumn("__in_use", in_use)
     r = snapshots.write_and_reload(r.drop("in_use", "in_use_type"),
-                                   snapshots.new_location(spark, "edit_spots_requests"))
+                                   snapshots.new_location(spark, "edit_spots_requests", out))
     candidates = r.filter(F.col("__static").isNull())
     # Renames can only conflict among not-in-use requests; in-use edits keep their number.
     accepted = candidates.select("request_id")
-    rounds = max_rounds or (candidates.count() + 1)
     initial = spots.select(F.col("id").alias("h_spot"), F.col("spot_number").alias("h_number"))
-    for _ in range(rounds):
+    while True:
         acc = candidates.join(accepted, "request_id", "left_semi").select(
             F.col("spot_id").alias("h_spot"), F.col("spot_number").alias("h_number"), "ts", "request_id")
         acc_t = acc.withColumn("__t", F.struct("ts", "request_id"))
@@ -439,7 +436,7 @@ def edit_spots(desk: DataFrame, spots: DataFrame, sessions: DataFrame, vehicles:
                              & (F.col("__until").isNull() | (F.col("__until") >= F.col("__me"))))
         blocked = clash.select("request_id").distinct()
         nxt = candidates.join(blocked, "request_id", "left_anti").select("request_id")
-        nxt = snapshots.write_and_reload(nxt, snapshots.new_location(spark, "edit_spots_round"))
+        nxt = snapshots.write_and_reload(nxt, snapshots.new_location(spark, "edit_spots_round", out))
         changed = (nxt.join(accepted, "request_id", "left_anti").count()
                    + accepted.join(nxt, "request_id", "left_anti").count())
         accepted = nxt
@@ -596,7 +593,7 @@ def run_delete_spots(spark: SparkSession, root: str, out: str | None = None) ->
 def run_edit_spots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     base = snapshots.new_location(spark, "edit_spots", out)
-    res = snapshots.write_and_reload(edit_spots(t.desk_requests, t.parking_spots, t.parking_sessions, t.vehicles),
+    res = snapshots.write_and_reload(edit_spots(t.desk_requests, t.parking_spots, t.parking_sessions, t.vehicles, out),
                                      base + "/outcomes")
     snapshots.write_parquet(spots_after_edits(t.parking_spots, res), base + "/parking_spots")
     return res.drop("ts")

@@ -41,11 +41,17 @@ def vehicle_type_distribution(vehicles: DataFrame) -> DataFrame:
     return vehicles.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("vehicles")).orderBy("vehicle_type")
 
 
+def _per_floor_and_overall(rows: DataFrame, columns: list[Column]) -> DataFrame:
+    """`columns` for each floor, and overall with floor NULL; the overall row is there even without any rows."""
+    overall = rows.agg(*columns).withColumn("floor", F.lit(None).cast("int"))
+    return rows.groupBy("floor").agg(*columns).unionByName(overall).fillna(0, ["total", "available"])
+
+
 def availability_summary(spots: DataFrame) -> DataFrame:
     """Per floor and overall (floor NULL): total, available, occupied and the occupied percentage to 2 places."""
-    g = spots.rollup("floor").agg(*_availability_columns(), F.grouping("floor").alias("__overall"))
+    g = _per_floor_and_overall(spots, _availability_columns())
     occupied = F.col("total") - F.col("available")
-    return g.select(F.when(F.col("__overall") == 1, F.lit(None)).otherwise(F.col("floor")).cast("int").alias("floor"),
+    return g.select(F.col("floor").cast("int").alias("floor"),
                     "total", "available", occupied.alias("occupied"), _pct_2(occupied, F.col("total")).alias("pct"))
 
 
@@ -65,14 +71,13 @@ def spot_utilization(spots: DataFrame, sessions: DataFrame, date_from="2025-03-1
                     F.sum(F.when(closed, hours_of(micros_between("entry_ts", "exit_ts")))).alias("h"),
                     count_if(closed).alias("c")))
     j = p.join(per_spot, "spot_id", "left")
-    g = j.rollup("floor").agg(
+    g = _per_floor_and_overall(j, [
         *_availability_columns(),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("sessions"),
-        F.sum("h").alias("__h"), F.coalesce(F.sum("c"), F.lit(0)).alias("__c"),
-        F.grouping("floor").alias("__overall"))
+        F.sum("h").alias("__h"), F.coalesce(F.sum("c"), F.lit(0)).alias("__c")])
     occupied = F.col("total") - F.col("available")
     return g.select(
-        F.when(F.col("__overall") == 1, F.lit(None)).otherwise(F.col("floor")).cast("int").alias("floor"),
+        F.col("floor").cast("int").alias("floor"),
         "total", "available", occupied.alias("occupied"), _pct_2(occupied, F.col("total")).alias("pct"),
         "sessions",
         F.when(F.col("__c") > 0, F.col("__h") / F.col("__c")).alias("avg_hours"),

@@ -1,12 +1,8 @@
 """Operator shifts: listings, current shifts, ticket and session totals per shift, hourly activity,
 duration bands, paging and the shift report export.
 
-Shift totals are interval joins (a ticket belongs to every shift whose
-[start, end] holds its entry time). A bare range condition would plan as a nested
-loop; instead each shift is expanded to the clock hours it touches and joined to
-tickets on the hour of entry, then the exact range is checked. The join key is
-therefore (hour), or (operator, hour) for operator-owned totals, and each ticket
-meets only the shifts of its own hour.
+A ticket belongs to every shift whose [start, end] holds its entry time. Totals come
+from running sums along one timeline, so no pair of shift and ticket is ever formed.
 """
 
 from __future__ import annotations
@@ -21,7 +17,7 @@ from ..functions.time import MICROS_PER_HOUR, as_date, as_datetime, hour_floor,
 from ..sources import snapshots
 from ..sources.tables import Tables, once_per_id
 from .ingest import local_tickets
-from .tickets import AS_OF, count_if, zero_money
+from .tickets import AS_OF, zero_money
 
 
 def filter_shifts(shifts: DataFrame, status: str = "completed", date_from="2025-02-01", date_to="2025-02-28") -> DataFrame:
@@ -73,27 +69,36 @@ def shift_ranges(shifts: DataFrame, as_of=AS_OF) -> DataFrame:
                          F.coalesce(F.col("end_ts"), ts_lit(as_datetime(as_of))).alias("range_end"))
 
 
-def entries_in_shifts(ranges: DataFrame, stays: DataFrame, extra_keys: tuple[tuple[str, str], ...] = ()) -> DataFrame:
-    """Pairs (shift, stay) with start_ts <= stay.entry_ts <= range_end, joined on the entry hour.
+def totals_in_ranges(ranges: DataFrame, stays: DataFrame, sums: dict[str, Column], keys: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Per shift_id, the `sums` over the stays with start_ts <= entry_ts <= range_end; no row for an empty or open range.
 
-    `extra_keys` adds equality keys as (range column, stay column) pairs.
+    Starts, stays and ends stand on one timeline with running sums, and a shift's total is the value at its
+    end minus that before its start, so the work grows with shifts plus stays and not with their pairs. Sums
+    run within each hour, and over the hours as a whole. `keys` adds (range column, stay column) pairs that
+    must be equal.
     """
-    hours = ranges.select("*", F.explode(_hours_of_range(F.col("start_ts"), F.col("range_end"))).alias("__hour"))
-    st = stays.withColumn("__hour", hour_floor("entry_ts"))
-    cond = [hours["__hour"] == st["__hour"]] + [hours[a] == st[b] for a, b in extra_keys]
-    j = hours.join(st, cond, "inner")
-    return j.filter((st["entry_ts"] >= hours["start_ts"]) & (st["entry_ts"] <= hours["range_end"])).drop(st["__hour"]).drop(
-        hours["__hour"])
+    names, by = list(sums), [a for a, _ in keys]
+    valid = ranges.filter(F.col("start_ts") <= F.col("range_end"))
+    nothing = [F.lit(None).cast(stays.select(c.alias("c")).schema["c"].dataType).alias(n) for n, c in sums.items()]
+    mark = lambda at, order, sign: valid.select(*by, F.col(at).alias("at"), F.lit(order).alias("order"), F.lit(sign).alias("sign"), "shift_id", *nothing)
+    line = (mark("start_ts", 0, -1).unionByName(mark("range_end", 2, 1))
+            .unionByName(stays.filter(F.col("entry_ts").isNotNull()).select(
+                *[F.col(b).alias(a) for a, b in keys], F.col("entry_ts").alias("at"), F.lit(1).alias("order"), F.lit(0).alias("sign"),
+                F.lit(None).cast(ranges.schema["shift_id"].dataType).alias("shift_id"), *[c.alias(n) for n, c in sums.items()]))
+            .withColumn("hour", hour_floor("at")))
+    hours = line.groupBy(*by, "hour").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    earlier = Window.partitionBy(*by).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*by, "hour", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before") for n in names])
+    so_far = Window.partitionBy(*by, "hour").orderBy("at", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = line.withColumns({n: F.coalesce(F.sum(n).over(so_far), F.lit(0)) for n in names}).filter("sign <> 0").join(hours, [*by, "hour"])
+    return marks.groupBy("shift_id").agg(*[F.sum(F.col("sign") * (F.col(n) + F.col(f"{n}_before"))).alias(n) for n in names])
 
 
 def shift_totals(shifts: DataFrame, tickets: DataFrame, as_of=AS_OF) -> DataFrame:
     """Per shift: tickets entered within [start, end or as_of] and the fees (NULL as 0) of those exited."""
     t = once_per_id(tickets.select("id", "entry_ts", "exit_ts", "fee"))
     ranges = shift_ranges(shifts, as_of)
-    pairs = entries_in_shifts(ranges, t)
-    agg = pairs.groupBy("shift_id").agg(
-        F.count(F.lit(1)).alias("vehicles"),
-        F.sum(F.when(F.col("exit_ts").isNotNull(), F.coalesce(F.col("fee"), F.lit(0)))).alias("revenue"))
+    agg = totals_in_ranges(ranges, t, {"vehicles": F.lit(1), "revenue": F.when(F.col("exit_ts").isNotNull(), F.col("fee"))})
     return (ranges.select("shift_id").join(agg, "shift_id", "left")
             .select("shift_id", F.coalesce("vehicles", F.lit(0)).cast("long").alias("vehicles"),
                     zero_money(F.col("revenue")).alias("revenue")))
@@ -104,13 +109,10 @@ def shift_source_totals(shifts: DataFrame, tickets: DataFrame, offline: DataFram
     server = once_per_id(tickets.select("id", "entry_ts", "exit_ts", "fee")).withColumn("source", F.lit("server"))
     local = local_tickets(offline).select("id", "entry_ts", "exit_ts", "fee").withColumn("source", F.lit("local"))
     ranges = shift_ranges(shifts, as_of)
-    pairs = entries_in_shifts(ranges, server.unionByName(local))
-    exited_fee = F.when(F.col("exit_ts").isNotNull(), F.coalesce(F.col("fee"), F.lit(0)))
-    agg = pairs.groupBy("shift_id").agg(
-        count_if(F.col("source") == "server").alias("server_vehicles"),
-        F.sum(F.when(F.col("source") == "server", exited_fee)).alias("server_revenue"),
-        count_if(F.col("source") == "local").alias("local_vehicles"),
-        F.sum(F.when(F.col("source") == "local", exited_fee)).alias("local_revenue"))
+    exited_fee = F.when(F.col("exit_ts").isNotNull(), F.col("fee"))
+    agg = totals_in_ranges(ranges, server.unionByName(local), {
+        f"{source}_{name}": F.when(F.col("source") == source, value)
+        for source in ("server", "local") for name, value in (("vehicles", F.lit(1)), ("revenue", exited_fee))})
     base = shifts.select(F.col("id").alias("shift_id"), "start_ts", "end_ts")
     d = micros_between("start_ts", F.coalesce(F.col("end_ts"), ts_lit(as_datetime(as_of))))
     label = F.concat(labels.hours_minutes_comma(d), F.when(F.col("end_ts").isNull(), F.lit(" (ongoing)")).otherwise(""))
@@ -127,9 +129,7 @@ def shift_operator_totals(shifts: DataFrame, sessions: DataFrame, as_of=AS_OF) -
     """Per shift: sessions created by its own operator with entry in [start, end or as_of], and their fees."""
     ranges = shift_ranges(shifts, as_of)
     s = sessions.filter(F.col("created_by").isNotNull()).select("created_by", "entry_ts", "fee")
-    pairs = entries_in_shifts(ranges, s, extra_keys=(("operator_id", "created_by"),))
-    agg = pairs.groupBy("shift_id").agg(F.count(F.lit(1)).alias("vehicles"),
-                                        F.sum(F.coalesce(F.col("fee"), F.lit(0))).alias("revenue"))
+    agg = totals_in_ranges(ranges, s, {"vehicles": F.lit(1), "revenue": F.col("fee")}, keys=(("operator_id", "created_by"),))
     return (ranges.select("shift_id").join(agg, "shift_id", "left")
             .select("shift_id", F.coalesce("vehicles", F.lit(0)).cast("long").alias("vehicles"),
                     zero_money(F.col("revenue")).alias("revenue")))

@@ -434,7 +434,7 @@ def export_active_tickets(tickets: DataFrame, path: str, as_of=AS_OF, text: str
     """Write the open-ticket export as a fully quoted CSV with a header at `path`; return its rows."""
     rows = active_ticket_export(tickets, as_of, text, band)
     snapshots.write_csv_quoted(rows.orderBy("id"), path)
-    return rows.sparkSession.read.schema(rows.schema).option("header", True).csv(path)
+    return snapshots.read_csv_quoted(rows.sparkSession, path, rows.schema)
 
 
 def snapshot_tickets(tickets: DataFrame, path: str) -> DataFrame | None:

@@ -31,8 +31,13 @@ def parse_iso_time(text: Column, site_offset_minutes: int = 0) -> Column:
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text is a well-formed JSON object (json_object_keys is NULL for anything else)."""
-    return F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
+    """True when the whole text is one well-formed JSON object.
+
+    `json_object_keys` is NULL for anything that doesn't begin with an object, but ignores what follows it.
+    So the text is also read as the first element of an array, whose second element must then be the next in line.
+    """
+    followed = F.get_json_object(F.concat(F.lit("["), payload, F.lit(',"the end"]')), "$[1]") == "the end"
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & followed, F.lit(False))
 
 
 def has_key(payload: Column, key: str) -> Column:

@@ -28,7 +28,10 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    return spark.conf.get("spark.sql.warehouse.dir")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local[") and (warehouse.startswith("file:") or "://" not in warehouse):
+        raise ValueError(f"executors don't share {warehouse}: set spark.checkpoint.dir to a folder that they all reach, or pass an output folder")
+    return warehouse
 
 
 def new_location(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -52,13 +55,22 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Quotes are doubled, white space stays, and NULL is \\N, so that it differs from empty text.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
 def write_csv_quoted(df: DataFrame, path: str) -> str:
-    """Write a CSV with a header row and every field quoted."""
-    (df.write.mode("errorifexists").option("header", True).option("quoteAll", True)
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+    """Write a CSV with a header row and every field quoted; `read_csv_quoted` gives the same values back."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, quoteAll=True).csv(path)
     return path
 
 
+def read_csv_quoted(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read what `write_csv_quoted` wrote, line breaks inside fields included."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+
+
 def write_text_lines(df: DataFrame, column: str, path: str) -> str:
     """Write one text line per row from a string column."""
     df.select(column).write.mode("errorifexists").text(path)
