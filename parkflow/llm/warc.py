@@ -117,8 +117,10 @@ def read_archive(archive: bytes) -> Iterator[tuple]:
 
 def dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES, samples: int = DICTIONARY_SAMPLES) -> bytes:
     """A compression dictionary from the beginnings of `samples` payloads, drawn by a hash of the page."""
-    drawn = (pages.filter("length(html) > 0").orderBy(F.xxhash64("page_id", "url"), "page_id").limit(samples)
-             .select(F.substring("html", 1, _SAMPLE_BYTES).alias("html")).collect())
+    hashed = pages.filter("length(html) > 0").withColumn("hash", F.xxhash64("page_id", "url"))
+    # Hashes alone decide which pages are drawn, so that tasks don't each send their candidates' texts.
+    last = hashed.select("hash").orderBy("hash").limit(samples).agg(F.max("hash")).first()[0]
+    drawn = hashed.filter(F.col("hash") <= F.lit(last)).select(F.substring("html", 1, _SAMPLE_BYTES).alias("html")).limit(samples).collect()
     texts = [r.html.encode() for r in drawn]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
