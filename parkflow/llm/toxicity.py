@@ -1,17 +1,18 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that tell toxic from clean
-examples: words, and beginnings of words, since insults are inflected and joined with others. The
-examples lie in an inverted index whose posting lists are cut into blocks; the highest weight of each
-term in each block bounds the cosines there, so whole blocks are skipped while the result stays exact.
-Each neighbour votes with its cosine, next to the share of toxic labels as a standing vote.
+Texts are compared by the cosine of their whole TF-IDF vectors. The terms are words, and beginnings of
+words, since insults are inflected and joined with others. A term that tells toxic from clean examples
+weighs more, by how clearly it does; none is left out. The cosines with all examples are worked out
+exactly: frequent terms by a matrix product, the others by an inverted index. Each neighbour votes with a
+power of its cosine, so that a near-copy outweighs chance likeness, next to the share of toxic labels as a
+standing vote.
 """
 
 from __future__ import annotations
 
-import math
 import string
-from collections import Counter
+import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,104 +24,130 @@ from parkflow.llm.common import as_bytes, read_table, rows_of
 
 #: At most this many labelled documents of each class serve as examples, drawn by a hash of the doc_id.
 EXAMPLES = 4000
-#: At most this many terms; only those in a share of toxic examples this many times that of clean ones,
-#: with a log-likelihood ratio between the classes this high.
-TERMS = 2000
-MIN_LIFT = 4.0
-MIN_RATIO = 12.0
+#: A term weighs this part of its log-likelihood ratio between the classes times its TF-IDF weight, and never less than that weight.
+TELLING = 1 / 12
 PREFIXES = (3, 4, 5, 6, 7)
 NEIGHBOURS = 15
+VOTE_POWER = 4
 PRIOR_VOTES = 0.5
-BLOCK = 64
-_FIRST_BLOCKS = 4
+#: Terms in this share of the examples or more go through the matrix product; this only changes the speed.
+FREQUENT = 0.04
 HELD_OUT = 5
 _MEMO = 500_000
+_PUNCTUATION = string.punctuation.encode()
+#: Numbers for terms that no example has. They only add to the length of a text's vector.
+_OTHERS = 1 << 20
 
 
 def terms_of(word: bytes) -> list[str]:
     """The terms a word counts for: itself, and its first letters marked with a star."""
-    text = word.strip(string.punctuation.encode()).decode()
+    text = word.strip(_PUNCTUATION).decode()
     return [text, *(f"{text[:n]}*" for n in PREFIXES if len(text) >= n)] if text else []
 
 
 class Terms:
-    """Counts the chosen terms of texts, and as one more term the words that are none of them.
-
-    That term makes one telling word among many weigh less than one among few. A text without any
-    telling word has no counts at all.
-    """
-
-    def __init__(self, terms: list[str]):
-        self._numbers = {t: i for i, t in enumerate(terms)}
-        self._memo: dict[bytes, tuple[int, ...]] = {}
-
-    def __call__(self, text: bytes) -> Counter:
-        memo, found, words = self._memo, [], text.lower().split()
-        telling = 0
-        for word in words:
-            numbers = memo.get(word)
-            if numbers is None:
-                numbers = tuple(self._numbers[t] for t in terms_of(word) if t in self._numbers)
-                if len(memo) < _MEMO:
-                    memo[word] = numbers
-            if numbers:
-                found += numbers
-                telling += 1
-        counts = Counter(found)
-        if 0 < telling < len(words):
-            counts[len(self._numbers)] = len(words) - telling
-        return counts
-
-
-def weighted(counts: Counter, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and their TF-IDF weights, as a vector of length 1."""
-    terms = np.fromiter(counts.keys(), np.int64, len(counts))
-    weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * idf[terms]
-    return terms, weights / np.sqrt(weights @ weights)
-
-
-class BlockMaxIndex:
-    """Posting lists of examples, in blocks of neighbours, with each term's highest weight in each block."""
-
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int, block: int = BLOCK):
-        # Examples with the same leading term stand together, which keeps the bounds of other blocks low.
-        self.order = np.array(sorted(range(len(vectors)), key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), i)), np.int64)
-        self._blocks, self._block = -(-len(vectors) // block), block
-        size = [len(vectors[i][0]) for i in self.order]
-        example = np.repeat(np.arange(len(vectors)), size)
-        term = np.concatenate([vectors[i][0] for i in self.order])
-        weight = np.concatenate([vectors[i][1] for i in self.order])
-        by_term = np.lexsort((example, term))
-        self._example, self._weight = example[by_term], weight[by_term]
-        cell = term[by_term] * self._blocks + self._example // block
-        self._start = np.searchsorted(cell, np.arange(terms * self._blocks + 1))
-        highest = np.zeros(terms * self._blocks)
-        np.maximum.at(highest, cell, self._weight)
-        self._highest = highest.reshape(terms, self._blocks)
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples in some blocks that share a term with the text, and their cosines."""
-        cells = (terms[:, None] * self._blocks + blocks).ravel()
-        at, size = self._start[cells], self._start[cells + 1] - self._start[cells]
-        postings = np.repeat(at - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        scores = np.bincount(self._example[postings], self._weight[postings] * np.repeat(np.repeat(weights, len(blocks)), size))
-        found = np.flatnonzero(scores)
-        return found, scores[found]
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `count` examples with the highest cosines above zero, highest first, ties by their order; and the cosines."""
-        bounds = weights @ self._highest[terms]
-        by_bound = np.argsort(-bounds, kind="stable")
-        first = by_bound[:_FIRST_BLOCKS]
-        found, cosines = self._cosines(terms, weights, first)
-        least = np.partition(cosines, -count)[-count] if len(cosines) >= count else 0.0
-        others = by_bound[_FIRST_BLOCKS:]
-        others = others[bounds[others] >= max(least - 1e-12, 1e-12)]  # no other block can hold one of the nearest
-        if len(others):
-            more, more_cosines = self._cosines(terms, weights, others)
-            found, cosines = np.concatenate([found, more]), np.concatenate([cosines, more_cosines])
-        best = np.lexsort((found, -cosines))[:count]
-        return self.order[found[best]], cosines[best]
+    """Counts the terms of texts. The listed terms are numbered in their order, all others come after them."""
+
+    def __init__(self, listed: list[str]):
+        self.listed, self._numbers = len(listed), {t: i for i, t in enumerate(listed)}
+        self._places: dict[bytes, int] = {}
+        self._starts: dict[str, array] = {}
+        self._terms = array("i")  # of each known word, filled up with -1
+
+    def _number(self, term: str) -> int:
+        number = self._numbers.get(term)
+        return self.listed + zlib.crc32(term.encode()) % _OTHERS if number is None else number
+
+    def _place(self, word: bytes) -> int:
+        """Takes in a new word; its numbers are those of `terms_of`, and words with the same start share theirs."""
+        place = self._places[word] = len(self._places)
+        text = word.strip(_PUNCTUATION).decode()
+        start = text[:PREFIXES[-1]]
+        numbers = self._starts.get(start)
+        if numbers is None:
+            found = [self._number(f"{start[:n]}*") for n in PREFIXES if len(start) >= n]
+            numbers = self._starts[start] = array("i", found + [-1] * (len(PREFIXES) - len(found)))
+        self._terms.append(self._number(text) if text else -1)
+        self._terms.extend(numbers)
+        return place
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, term number and count of each term in each text, sorted by text and term."""
+        if len(self._places) > _MEMO:
+            self._places, self._starts, self._terms = {}, {}, array("i")
+        find, places, sizes = self._places.get, [], []
+        for text in texts:
+            words = text.lower().split()
+            places += [self._place(w) if (p := find(w)) is None else p for w in words]
+            sizes.append(len(words))
+        terms = np.frombuffer(self._terms, np.int32).reshape(-1, 1 + len(PREFIXES))[np.array(places, np.int64)]
+        span = self.listed + _OTHERS
+        keys = (np.repeat(np.arange(len(texts)) * span, sizes)[:, None] + terms)[terms >= 0]
+        keys, counts = np.unique(keys, return_counts=True)
+        return keys // span, keys % span, counts
+
+
+def weighted(texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The weights of counted terms, so that the vector of each text has length 1; the last of `weight` is for terms not listed."""
+    weights = (1 + np.log(counts)) * weight[np.minimum(terms, len(weight) - 1)]
+    return (weights / np.sqrt(np.bincount(texts, weights * weights))[texts]).astype(np.float32)
+
+
+class Index:
+    """The examples' vectors, for exact cosines with all of them. Terms are numbered by falling frequency."""
+
+    def __init__(self, examples: np.ndarray, weights: np.ndarray, size: np.ndarray, count: int):
+        """`examples` and `weights` stand in the order of their terms; `size` is how many each term has."""
+        self._listed, self._count = len(size), count
+        self._frequent = int(np.count_nonzero(size >= max(1, FREQUENT * count)))
+        self._start = np.append(0, np.cumsum(size))
+        self._example, self._weight = examples, weights
+        cut = self._start[self._frequent]
+        self._matrix = np.zeros((self._frequent, count), np.float32)
+        self._matrix[np.repeat(np.arange(self._frequent), size[:self._frequent]), examples[:cut]] = weights[:cut]
+
+    def cosines(self, texts: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+        """The cosines of `count` texts (rows) with all examples (columns)."""
+        frequent, rare = terms < self._frequent, (terms >= self._frequent) & (terms < self._listed)
+        vectors = np.zeros((count, self._frequent), np.float32)
+        vectors[texts[frequent], terms[frequent]] = weights[frequent]
+        cosines = vectors @ self._matrix
+        starts, sizes, weights = self._start[terms[rare]], np.diff(self._start)[terms[rare]], weights[rare]
+        ends = np.searchsorted(texts[rare], np.arange(count + 1))
+        for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+            size = sizes[a:b]
+            postings = np.repeat(starts[a:b] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+            cosines[i] += np.bincount(self._example[postings], self._weight[postings] * np.repeat(weights[a:b], size), self._count)
+        return cosines
+
+
+def count_examples(texts: list[bytes]) -> tuple[list[str], list[tuple[np.ndarray, ...]]]:
+    """All terms of `texts` by falling frequency, and their counts as `Terms` gives them, in parts to save memory."""
+    terms = sorted({t for w in {w for text in texts for w in text.lower().split()} for t in terms_of(w)})
+    count, parts, size = Terms(terms), [], np.zeros(len(terms), np.int64)
+    for at in range(0, len(texts), 500):
+        example, term, n = count(texts[at:at + 500])
+        size += np.bincount(term, minlength=len(terms))
+        parts.append(((example + at).astype(np.int32), term.astype(np.int32), n.astype(np.int32)))
+    by_frequency = np.argsort(-size, kind="stable")
+    place = np.argsort(by_frequency).astype(np.int32)
+    return [terms[i] for i in by_frequency.tolist()], [(example, place[term], n) for example, term, n in parts]
+
+
+def make_postings(parts: list[tuple[np.ndarray, ...]], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What `Index` needs of the counts of `count_examples`."""
+    if not parts:
+        return np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(len(weight) - 1, np.int64)
+    terms = np.concatenate([term for _, term, _ in parts])
+    size, by_term = np.bincount(terms, minlength=len(weight) - 1), np.argsort(terms, kind="stable")
+    return np.concatenate([example for example, _, _ in parts])[by_term], np.concatenate([weighted(*x, weight) for x in parts])[by_term], size
+
+
+def nearest(cosines: np.ndarray, count: int) -> np.ndarray:
+    """The examples with the `count` highest cosines above zero, highest first, ties by their order."""
+    least = np.partition(cosines, -count)[-count] if len(cosines) > count else 0.0
+    found = np.flatnonzero(cosines >= max(least - 1e-5, 1e-6))
+    return found[np.lexsort((found, -cosines[found].round(5)))][:count]
 
 
 def _is_held_out(part: int) -> F.Column:
@@ -141,82 +168,58 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
     Labels of documents whose crc32(doc_id) is divisible by `held_out` are not used; a document with
     several labels counts as toxic if one says so, null labels are left out. Returns doc (a struct of all
     columns of `docs`), score (0 to 1) and evidence, the nearest examples with doc_id, toxic and cosine.
-    A text without any telling term, as null and empty ones are, gets the share of toxic labels that such
-    texts have. Without labels all scores are 0.
+    A text that shares no term with any example, as null and empty ones do, gets the share of toxic labels.
+    Without labels all scores are 0.
     """
     labels = (labels.filter("toxic is not null and doc_id is not null").filter(~_is_held_out(held_out))
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     totals = {r.toxic: r.n for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     drawn = [labels.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES) for c in (0, 1)]
     drawn = drawn[0].unionByName(drawn[1])  # 2 * EXAMPLES rows at most
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (Counter(), Counter())
-        for batch in batches:
-            for text, toxic in zip(as_bytes(batch.column("text")), batch.column("toxic").to_pylist(), strict=True):
-                counts[toxic].update({t for w in set(text.lower().split()) for t in terms_of(w)})
-        rows = [(t, counts[1][t], counts[0][t]) for t in counts[0].keys() | counts[1].keys()]
-        for at in range(0, len(rows), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[at:at + 100_000], strict=True)], ["term", "toxic", "clean"])
-
-    found = texts.mapInArrow(list_terms, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    sizes = [min(EXAMPLES, totals.get(c, 0)) for c in (1, 0)]
-    # Terms that lean towards the toxic examples, most telling first; the exact ratio picks among 10 times as many.
-    toxic_share, clean_share = F.col("toxic") / max(1, sizes[0]), F.col("clean") / max(1, sizes[1])
-    lean = toxic_share - clean_share
-    likely = found.filter((toxic_share >= MIN_LIFT * clean_share) & (F.col("toxic") > 1)).orderBy(lean.desc(), "term").limit(10 * TERMS).toPandas()
-    ratio = _ratio(likely.toxic.to_numpy(float), likely.clean.to_numpy(float), *sizes)
-    likely = likely.assign(ratio=ratio)[ratio >= MIN_RATIO].sort_values(["ratio", "term"], ascending=[False, True])[:TERMS]
-    terms = likely.term.tolist()
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", "text").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    ids, toxic, texts = examples["doc_id"].to_pylist(), examples["toxic"].to_numpy().astype(int), as_bytes(examples["text"])
 
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, having = Terms(terms), Counter()
-        for batch in batches:
-            for text in as_bytes(batch.column("text")):
-                having.update(count(text).keys())
-                having[-1] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(list(having), pa.int32()), pa.array(list(having.values()), pa.int64())], ["term", "n"])
-
-    having = {r.term: r.n for r in docs.select("text").mapInArrow(count_documents, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    idf = np.array([math.log((1 + having.get(-1, 0)) / (1 + having.get(i, 0))) + 1 for i in range(len(terms))] + [1.0])
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = Terms(terms)
-        for batch in batches:
-            found = [count(text) for text in as_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array([list(c) for c in found], pa.list_(pa.int32())),
-                                              pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], ["doc_id", "toxic", "terms", "counts"])
+    terms, parts = count_examples(texts)
+    del examples, texts
+    having = [sum((np.bincount(term[toxic[example] == c], minlength=len(terms)) for example, term, _ in parts), np.zeros(len(terms))) for c in (0, 1)]
+    ratio = _ratio(having[1], having[0], int((toxic == 1).sum()), int((toxic == 0).sum())) if terms else np.zeros(0)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    examples = texts.select("doc_id", "toxic", "text").mapInArrow(vectors, f"doc_id {id_type}, toxic int, terms array<int>, counts array<int>")
-    examples = sorted(examples.collect(), key=lambda r: (r.doc_id, r.terms)) if terms else []  # 2 * EXAMPLES short rows
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, having = Terms(terms), np.zeros(len(terms) + 1, np.int64)
+        for batch in rows_of(batches, 500):
+            found = count(as_bytes(batch.column("text")))[1]
+            having += np.bincount(found[found < len(terms)], minlength=len(having))
+            having[-1] += batch.num_rows
+        some = np.flatnonzero(having)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(having[some])], ["term", "n"])
+
+    documents = np.zeros(len(terms) + 1)
+    if terms:
+        found = docs.select("text").mapInArrow(count_documents, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+        documents[found["term"].to_numpy()] = found["n"].to_numpy()
+    all_documents, documents[-1] = documents[-1], 1  # a term that no example has is taken for one of a single document
+    weight = (np.log((1 + all_documents) / (1 + documents)) + 1) * np.append(np.maximum(1, TELLING * ratio), 1)
+    postings = make_postings(parts, weight)
+    del parts
     # The drawn examples stand for all labels of their class.
-    stand_for = {c: totals.get(c, 0) / max(1, min(EXAMPLES, totals.get(c, 0))) for c in (0, 1)}
-    plain = {c: sum(not r.terms for r in examples if r.toxic == c) * stand_for[c] for c in (0, 1)}
+    stand_for = np.array([totals.get(c, 0) / max(1, min(EXAMPLES, totals.get(c, 0))) for c in (0, 1)])
+    share = stand_for[toxic] / (stand_for[1] or 1)
     everywhere = totals.get(1, 0) / max(1, sum(totals.values()))
-    without = plain[1] / sum(plain.values()) if sum(plain.values()) else everywhere
-    examples = [(r.doc_id, r.toxic, weighted(Counter(dict(zip(r.terms, r.counts, strict=True))), idf)) for r in examples if r.terms]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, index = Terms(terms), BlockMaxIndex([v for _, _, v in examples], len(idf)) if examples else None
-        toxic = np.array([t for _, t, _ in examples])
-        share = np.array([stand_for[t] for _, t, _ in examples]) / stand_for[1] if stand_for[1] else np.ones(len(examples))
-        for batch in rows_of(batches, 2000):
+        count, index = Terms(terms), Index(*postings, len(ids))
+        for batch in rows_of(batches, 250):
             scores, evidence = [], []
-            for text in as_bytes(batch.column("text")):
-                counts = count(text) if index else None
-                if not counts:
-                    scores.append(without)
-                    evidence.append([])
-                    continue
-                near, cosines = index.nearest(*weighted(counts, idf), NEIGHBOURS)
-                votes = cosines * share[near]
+            text, term, n = count(as_bytes(batch.column("text")))
+            for cosines in index.cosines(text, term, weighted(text, term, n, weight), batch.num_rows):
+                near = nearest(cosines, NEIGHBOURS)
+                votes = cosines[near].astype(float) ** VOTE_POWER * share[near]
                 scores.append(float((votes @ toxic[near] + PRIOR_VOTES * everywhere) / (votes.sum() + PRIOR_VOTES)))
-                evidence.append([{"doc_id": examples[i][0], "toxic": examples[i][1], "cosine": c} for i, c in zip(near[:3].tolist(), cosines.tolist(), strict=False)])
+                evidence.append([{"doc_id": ids[i], "toxic": int(toxic[i]), "cosine": float(cosines[i])} for i in near[:3].tolist()])
             kind = pa.list_(pa.struct([("doc_id", batch.column("doc_id").type), ("toxic", pa.int32()), ("cosine", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["doc", "score", "evidence"])
 
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     packed = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
     nothing = packed.select("doc", F.lit(0.0).alias("score"), F.lit(None).cast(f"array<struct<doc_id:{id_type},toxic:int,cosine:double>>").alias("evidence"))
     return packed.mapInArrow(score, nothing.schema)

@@ -174,6 +174,18 @@ def test_toxic_examples_are_found_again(spark, empty):
     assert toxicity.score_documents(empty, labels).isEmpty() and toxicity.score_documents(docs, labels.limit(0)).count() == 301
 
 
+def test_copy_of_a_toxic_example_is_toxic_whatever_its_words(spark):
+    draw = random.Random(6)
+    text = lambda i: " ".join(f"{draw.choice('abcdefgh')}{draw.randrange(400)}" for _ in range(60)) + f" only{i}"
+    data = [(i, text(i)) for i in range(1, 200)]
+    toxic = next(i for i, _ in data if zlib.crc32(str(i).encode()) % toxicity.HELD_OUT)  # the only toxic example, so no word of it is frequent in such
+    docs = spark.createDataFrame([*data, (1000, data[toxic - 1][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i == toxic)) for i, _ in data], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_documents(docs, labels).select("doc.doc_id", "score", "evidence").collect()}
+    assert got[1000].score >= 0.5 and got[1000].evidence[0].doc_id == toxic and abs(got[1000].evidence[0].cosine - 1) < 1e-5
+    assert all(r.score < 0.5 and r.evidence for i, r in got.items() if i not in (toxic, 1000))
+
+
 def test_model_learns_order_and_keeps_probabilities(docs, empty, rows):
     text = np.tile([1, 2, 3, 0], 2000)
     counts = np.bincount(text).astype(float)
