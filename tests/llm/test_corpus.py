@@ -204,6 +204,14 @@ def test_model_learns_order_and_keeps_probabilities(docs, empty, rows):
     assert likelihood.score_documents(empty).isEmpty()
 
 
+def test_model_trains_on_all_text(spark):
+    docs = spark.range(1800).selectExpr("id doc_id", "repeat(concat('a b c d', id % 7, ' '), 25) text").repartition(4)
+    counts = likelihood.word_counts(docs)
+    total = counts.agg({"n": "sum"}).first()[0]
+    model, shown = likelihood.train_model(docs, likelihood.make_lexicon(counts), total)
+    assert shown == total == 1800 * 101 and all(np.isfinite(v).all() for v in model.values())
+
+
 def test_null_and_repeated_ids(spark):
     odd = spark.createDataFrame([(None, "a b c d", None, 1, 2), (1, None, None, 1, 2), (1, None, None, 1, 2), (1, "a b c d", "s", 1, 2)], DOCS)
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
