@@ -15,11 +15,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import desk, exits, ingest, listings, occupancy, profile, sessions, shifts, tickets
+from .operators import desk, exits, ingest, listings, occupancy, profile, sessions, shifts, sweeps, tickets
 from .plans import daily, dashboard, desk_replay, shift_close
 from .streaming import entries, lifecycle, overstays, traffic
 
-MODULES = [tickets, sessions, occupancy, shifts, ingest, exits, desk, profile, listings, daily, dashboard, desk_replay,
+MODULES = [tickets, sessions, occupancy, shifts, ingest, exits, desk, profile, listings, sweeps, daily, dashboard, desk_replay,
            shift_close, entries, traffic, overstays, lifecycle]
 
 

@@ -155,14 +155,15 @@ ENTRY_FIELDS = ["plate_number", "plat", "vehicle_type", "jenis", "entry_gate", "
                 "confidence_score", "weather_code", "weather_main", "weather_condition"]
 
 
-def parse_entry_events(raw: DataFrame, site_offset_minutes: int = 0) -> DataFrame:
-    """Validate and type every entry request, one row per event_id; rejects carry a reason.
+def parse_entry_events(raw: DataFrame, site_offset_minutes: int = 0, copies: bool = False) -> DataFrame:
+    """Validate and type every entry request, one row per event_id (or, with `copies`, per row); rejects carry a reason.
 
     Accepted: the payload is a JSON object whose plate (plate_number, else plat) is
     text that is not blank. Defaults: type CAR (MOTORCYCLE for the short plat/jenis
     form), gate MAIN, method AUTOMATIC.
     """
-    r = once_per_id(raw.select("event_id", "ts", "payload"), "event_id")
+    r = raw.select("event_id", "ts", "payload")
+    r = r if copies else once_per_id(r, "event_id")
     # The payload is parsed once into columns; the fields below read those columns.
     v = F.try_parse_json(F.col("payload"))
     r = r.select("event_id", "ts", text_fields(F.col("payload"), ENTRY_FIELDS, maps=("device_info",)).alias("__p"),
@@ -278,14 +279,16 @@ def as_ticket_rows(new_tickets: DataFrame) -> DataFrame:
 EXIT_FIELDS = ["ticketNumber", "ticket_number", "ticket_id", "plat_no", "tiket", "plat"]
 
 
-def parse_exit_requests(raw: DataFrame) -> DataFrame:
+def parse_exit_requests(raw: DataFrame, copies: bool = False) -> DataFrame:
     """Unify the exit request forms into session_id, ticket_id, lookup_plate and verify_plate.
 
     {ticketNumber}: a desk session id. {ticket_id, plat_no?} and {tiket, plat?}: a ticket
     id (digits) with an optional plate to verify. {ticket_number} or {plat_no}: a plate
     to look up. Blank plates are NULL. A request without any usable key is rejected.
+    One row per event_id, or, with `copies`, per row.
     """
-    r = once_per_id(raw.select("event_id", "ts", "payload"), "event_id")
+    r = raw.select("event_id", "ts", "payload")
+    r = r if copies else once_per_id(r, "event_id")
     pl = F.col("payload")
     # The payload is parsed once into columns; the keys below read those columns.
     r = r.select("event_id", "ts", text_fields(pl, EXIT_FIELDS).alias("__p"), is_json_object(pl).alias("__obj"),

@@ -1,317 +1,227 @@
 """Per-plate ticket lifecycle over the entry and exit feeds.
 
-Entries open tickets (ticket id = entry event id); exits close them, by ticket id or
-by plate (the plate's newest open ticket). Events take effect one by one in
-(ts, event_id) order, late rows in their own time place, and open tickets never expire.
-
-Each micro-batch of the two feeds (one tagged-union stream, one checkpoint):
-
-1. parses its rows and drops events already seen (replays);
-2. buffers events newer than the watermark (latest time seen minus the allowed
-   lateness) and releases the older ones, so a late row still lands in its time place;
-3. routes exits by ticket id to the plate of that ticket (from the carried tickets and
-   the released entries); an id nobody has seen is TICKET_NOT_FOUND at once;
-4. applies each touched plate's released events to that plate's tickets in time
-   order (`applyInPandas` grouped by plate, a small state machine per plate). Only the
-   tickets the step can close are fed in: a plate's n newest open tickets when it has
-   n exits in the step (a two-level ranking), plus tickets named by id. A group is
-   therefore bounded by the step's events, not by the plate's history;
-5. writes the outcomes (tagged with the batch id), appends the tickets it closed to an
-   append-only closed log (read once per id), and writes a new version of the small
-   mutable state: the open tickets, the buffer, and the latest time seen. Closed tickets
-   are never rewritten; they stay readable for exits that name a used ticket.
-
-State versions are written to fresh attempt folders and read back only when committed,
-so a re-run batch after a failure reads the same state and writes the same rows.
-When the input is drained, the buffer is released in full.
+Entries open tickets (ticket id = entry event id); exits close them, by ticket id or by
+plate (the plate's newest open ticket). Events take effect one by one in (ts, event_id)
+order, late rows in their own time place however late they are, and open tickets never expire.
+
+Two streaming queries with Spark's keyed state, which commits with their checkpoints:
+
+1. Keyed by ticket id, so that an exit which names a ticket learns its plate. Exits that
+   come before their ticket wait in the state.
+2. Keyed by plate. The state holds the plate's events by day, and the tickets left open
+   after each day. New events are applied from their own day on, and later days only while
+   what they start from has changed. Outcomes that a late event changes are sent again with
+   a higher revision.
+
+Both write through Spark's file sink, whose log makes a batch that is run again count once.
 """
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
+import json
 import posixpath
 import sys
 import uuid
+from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions import tariffs, vocab
 from ..operators.ingest import parse_entry_events, parse_exit_requests
-from ..operators.ranking import rank_within
 from ..sources import snapshots
-from ..sources.tables import Tables, once_per_id
-from .common import BATCH, latest_per_key, read_stream, run_available
-from .overstays import tagged_feeds
-
-EVENTS = ("event_id bigint, ts timestamp_ntz, kind string, plate string, plate_key string, ticket_id bigint, "
-          "verify_key string")
-TICKETS = "id bigint, plate string, plate_key string, entry_ts timestamp_ntz, closed boolean"
-META = "max_ts timestamp_ntz"
-OUTCOMES = ("event_id bigint, ticket_id bigint, outcome string, fee decimal(10,2), ts timestamp_ntz, plate string, "
-            "entry_ts timestamp_ntz")
-# The per-plate function runs on executors; ship this module's code with it rather than
-# requiring the package to be importable there. It uses only pandas and constants.
+from ..sources.tables import Tables
+from .common import read_stream
+
+# The state functions run on executors; ship this module's code with them rather than requiring the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-GROUP_IN = ("rec string, plate_key string, event_id bigint, ts timestamp_ntz, kind string, plate string, "
-            "ticket_id bigint, verify_key string, id bigint, entry_ts timestamp_ntz, closed boolean")
-GROUP_OUT = ("rec string, event_id bigint, ticket_id bigint, outcome string, fee double, ts timestamp_ntz, "
-             "id bigint, plate string, plate_key string, entry_ts timestamp_ntz, closed boolean")
-TIER_LIMITS_US = [(h * 3_600_000_000, fee) for h, fee in tariffs.TIERS]
-TIER_ABOVE = tariffs.TIER_ABOVE
-
-
-def feed_events(batch: DataFrame) -> DataFrame:
-    """Typed lifecycle events of a batch of the tagged feeds, once per event id."""
-    raw_in = batch.filter(F.col("kind") == "entry").select("event_id", "ts", "payload")
-    raw_out = batch.filter(F.col("kind") == "exit").select("event_id", "ts", "payload")
-    ent = parse_entry_events(raw_in).filter(F.col("reject_reason").isNull()).select(
-        "event_id", "ts", F.lit("entry").alias("kind"), "plate", vocab.plate_key("plate").alias("plate_key"),
-        F.lit(None).cast("long").alias("ticket_id"), F.lit(None).cast("string").alias("verify_key"))
-    ex = parse_exit_requests(raw_out).filter(
-        F.col("reject_reason").isNull() & (F.col("ticket_id").isNotNull() | F.col("lookup_plate").isNotNull()))
-    ex = ex.select("event_id", "ts",
-                   F.when(F.col("ticket_id").isNotNull(), "exit_id").otherwise("exit_plate").alias("kind"),
-                   F.lit(None).cast("string").alias("plate"),
-                   F.when(F.col("ticket_id").isNull(), vocab.plate_key("lookup_plate")).alias("plate_key"),
-                   "ticket_id", vocab.plate_key("verify_plate").alias("verify_key"))
-    return ent.unionByName(ex)
-
-
-def _tier_fee(us: int) -> float:
-    for limit, fee in TIER_LIMITS_US:
-        if us <= limit:
-            return float(fee)
-    return float(TIER_ABOVE)
-
-
-def apply_plate(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one plate's released events, in (ts, event_id) order, to its tickets."""
-    key = pdf["plate_key"].iloc[0]
-    state = pdf[pdf["rec"] == "state"]
-    tickets = {int(r.id): [r.plate, r.entry_ts, bool(r.closed)] for r in state.itertuples()}
-    events = pdf[pdf["rec"] == "event"].sort_values(["ts", "event_id"])
-    out = []
-    for ev in events.itertuples():
-        if ev.kind == "entry":
-            tickets.setdefault(int(ev.event_id), [ev.plate, ev.ts, False])
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+TICKET = "plate string, plate_key string, entry_ts timestamp_ntz, from_start boolean"
+EVENTS = f"kind string, event_id bigint, ts timestamp_ntz, ticket_id bigint, verify_key string, {TICKET}"
+OUTCOMES = ("event_id bigint, revision int, ticket_id bigint, outcome string, fee int, ts timestamp_ntz, plate string, "
+            "entry_ts timestamp_ntz")
+EVENT_FIELDS, OUTCOME_FIELDS = ([c.split(" ")[0] for c in schema.split(", ")] for schema in (EVENTS, OUTCOMES))
+EVENT, OUTCOME = Row(*EVENT_FIELDS), Row(*OUTCOME_FIELDS)
+EPOCH = dt.datetime(1970, 1, 1)
+TIERS = [(hours * 3_600_000_000, int(fee)) for hours, fee in tariffs.TIERS]
+TIER_ABOVE = int(tariffs.TIER_ABOVE)
+#: The day of the tickets that were open at the start: before all events.
+START_DAY = -1
+
+
+def ticket_events(start: DataFrame, entries: DataFrame, exits: DataFrame) -> DataFrame:
+    """Streams of the ticket table and both feeds as one stream of typed events; copies of a row are kept."""
+    null = lambda kind: F.lit(None).cast(kind)
+    key = vocab.plate_key("plate").alias("plate_key")
+    opened = start.filter(F.col("exit_ts").isNull()).select(
+        F.lit("ticket").alias("kind"), F.col("id").alias("event_id"), F.col("entry_ts").alias("ts"), F.col("id").alias("ticket_id"),
+        null("string").alias("verify_key"), "plate", key, "entry_ts", F.lit(True).alias("from_start"))
+    entered = parse_entry_events(entries, copies=True).filter(F.col("reject_reason").isNull()).select(
+        F.lit("ticket").alias("kind"), "event_id", "ts", F.col("event_id").alias("ticket_id"), null("string").alias("verify_key"),
+        "plate", key, F.col("ts").alias("entry_ts"), F.lit(False).alias("from_start"))
+    left = parse_exit_requests(exits, copies=True).filter(F.col("ticket_id").isNotNull() | F.col("lookup_plate").isNotNull()).select(
+        F.lit("exit").alias("kind"), "event_id", "ts", "ticket_id", vocab.plate_key("verify_plate").alias("verify_key"),
+        null("string").alias("plate"), F.when(F.col("ticket_id").isNull(), vocab.plate_key("lookup_plate")).alias("plate_key"),
+        null("timestamp_ntz").alias("entry_ts"), F.lit(False).alias("from_start"))
+    return opened.unionByName(entered).unionByName(left)
+
+
+class TicketRouter(StatefulProcessor):
+    """Keyed by ticket id: gives exits that name a ticket its plate and entry. Until the ticket comes they have none."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._ticket = handle.getValueState("ticket", TICKET)
+        self._waiting = handle.getListState("waiting", EVENTS)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        known, waiting = (self._ticket.get() if self._ticket.exists() else None), []
+        for row in (tuple(r[c] for c in EVENT_FIELDS) for r in rows):
+            kind, ticket_id = row[0], row[3]
+            if ticket_id is None:
+                yield EVENT(*row)
+            elif kind == "exit":
+                waiting.append(row)
+            elif known is None:
+                known = row[5:]
+                self._ticket.update(known)
+                if self._waiting.exists():
+                    waiting += self._waiting.get()
+                    self._waiting.clear()
+                yield EVENT(*row)
+        for row in waiting:
+            yield EVENT(*row[:5], *(known or row[5:]))
+        if known is None and waiting:
+            self._waiting.appendList(waiting)
+
+    def close(self) -> None:
+        pass
+
+
+def micros(ts: dt.datetime) -> int:
+    return (ts - EPOCH) // dt.timedelta(microseconds=1)
+
+
+def tier_fee(duration: int) -> int:
+    return next((fee for limit, fee in TIERS if duration <= limit), TIER_ABOVE)
+
+
+def apply_day(tickets: list[list], events: list[dict]) -> list[dict]:
+    """Apply a day's events in order to a plate's open `tickets` ([entry, id, plate], sorted); returns the exits whose outcome changed."""
+    changed = []
+    for e in events:
+        if e["kind"] == "ticket":
+            bisect.insort(tickets, [e["entry"], e["ticket"], e["plate"]])
             continue
-        target = None
-        if ev.kind == "exit_id":
-            t = tickets.get(int(ev.ticket_id))
-            if t is None:
-                outcome = "TICKET_NOT_FOUND"
-            elif t[2]:
-                outcome, target = "TICKET_USED", int(ev.ticket_id)
-            elif isinstance(ev.verify_key, str) and ev.verify_key != key:
-                outcome, target = "INVALID_PLATE", int(ev.ticket_id)
-            else:
-                outcome, target = "OK", int(ev.ticket_id)
-        else:
-            live = [(t[1], i) for i, t in tickets.items() if not t[2]]
-            if live:
-                outcome, target = "OK", max(live)[1]
+        ticket, outcome, at = None, "TICKET_NOT_FOUND", None
+        if e["ticket"] is None:
+            at = len(tickets) - 1 if tickets else None
+        elif e["from_start"] or (e["entry"], e["ticket"]) < (e["at"], e["id"]):
+            ticket = [e["entry"], e["ticket"], e["plate"]]
+            place = bisect.bisect_left(tickets, ticket)
+            if place == len(tickets) or tickets[place] != ticket:
+                outcome = "TICKET_USED"
+            elif e["verify"] is not None and e["verify"] != e["key"]:
+                outcome = "INVALID_PLATE"
             else:
-                outcome = "TICKET_NOT_FOUND"
-        fee = None
-        if outcome == "OK":
-            t = tickets[target]
-            t[2] = True
-            fee = _tier_fee((ev.ts - t[1]) // pd.Timedelta(microseconds=1))
-        out.append(("outcome", int(ev.event_id), target, outcome, fee, ev.ts, None,
-                    tickets[target][0] if target is not None else None, key,
-                    tickets[target][1] if target is not None else None, None))
-    for i, (plate, entry_ts, closed) in tickets.items():
-        out.append(("ticket", None, None, None, None, None, i, plate, key, entry_ts, closed))
-    return pd.DataFrame(out, columns=["rec", "event_id", "ticket_id", "outcome", "fee", "ts", "id", "plate",
-                                      "plate_key", "entry_ts", "closed"])
-
-
-class LifecycleState:
-    """Versioned state: <base>/state/v=<n>/<attempt>/{tickets,pending,meta,commit} holds the open tickets,
-    the buffered events and the latest time seen; <base>/closed is the append-only log of closed tickets."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.root = posixpath.join(base, "state")
-
-    def _committed(self, version_glob: str) -> list[str]:
-        try:
-            marks = self.spark.read.format("binaryFile").load(
-                posixpath.join(self.root, f"v={version_glob}", "*", "commit", "*.parquet"))
-            return [r.path for r in marks.select("path").collect()]
-        except Exception:
-            return []
-
-    def latest_before(self, n: int) -> str | None:
-        """The newest committed attempt of a version below n: usually n - 1, so that one is looked at first."""
-        paths = self._committed(str(n - 1)) if n > -1 else []
-        if not paths:
-            paths = self._committed("*")
-        best = None
-        for p in paths:
-            attempt = p.rsplit("/commit/", 1)[0]
-            v = int(attempt.rsplit("/", 2)[-2].split("=", 1)[1])
-            if v < n and (best is None or (v, attempt) > best):
-                best = (v, attempt)
-        return None if best is None else best[1]
-
-    def closed(self) -> DataFrame:
-        """The append-only log of closed tickets, once per id (a re-run step appends identical rows)."""
-        path = posixpath.join(posixpath.dirname(self.root), "closed")
-        try:
-            return once_per_id(self.spark.read.schema(TICKETS).parquet(path))
-        except Exception:
-            return self.spark.createDataFrame([], TICKETS)
-
-    def append_closed(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(posixpath.join(posixpath.dirname(self.root), "closed"))
-
-    def read(self, attempt: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        r = self.spark.read
-        return (r.schema(TICKETS).parquet(attempt + "/tickets"), r.schema(EVENTS).parquet(attempt + "/pending"),
-                r.schema(META).parquet(attempt + "/meta"))
-
-    def write(self, n: int, tickets: DataFrame, pending: DataFrame, meta: DataFrame) -> None:
-        attempt = posixpath.join(self.root, f"v={n}", uuid.uuid4().hex)
-        snapshots.write_parquet(tickets, attempt + "/tickets")
-        snapshots.write_parquet(pending, attempt + "/pending")
-        snapshots.write_parquet(meta, attempt + "/meta")
-        # Written last: an attempt counts only once this one-row marker exists.
-        snapshots.write_parquet(self.spark.createDataFrame([(n,)], "version bigint").coalesce(1), attempt + "/commit")
-
-
-def batch_events(tickets: DataFrame, pending: DataFrame, new: DataFrame, seen_outcomes: DataFrame | None) -> DataFrame:
-    """The buffered events plus this batch's events not seen before (replays dropped)."""
-    fresh = new.dropDuplicates(["event_id"])
-    fresh = fresh.join(tickets.select(F.col("id").alias("event_id")), "event_id", "left_anti")
-    fresh = fresh.join(pending.select("event_id"), "event_id", "left_anti")
-    if seen_outcomes is not None:
-        fresh = fresh.join(seen_outcomes.select("event_id"), "event_id", "left_anti")
-    return pending.unionByName(fresh)
-
-
-def advance(spark: SparkSession, open_t: DataFrame, closed_t: DataFrame, events: DataFrame, meta: DataFrame,
-            lateness: dt.timedelta, work: str, drain: bool = False):
-    """One step of the lifecycle over materialised `events`.
-
-    Returns (outcomes, open tickets, newly closed tickets, pending events, meta). The applied
-    per-plate results and the outcomes are written under `work` first, so nothing later in the
-    step depends on the closed log that the step appends to.
+                at = place
+        if at is not None:
+            ticket, outcome = tickets.pop(at), "OK"
+        result = [outcome, ticket, tier_fee(e["at"] - ticket[0]) if outcome == "OK" else None]
+        if result != e["result"]:
+            e["result"], e["revision"] = result, e["revision"] + 1
+            changed.append(e)
+    return changed
+
+
+class PlateTickets(StatefulProcessor):
+    """Keyed by plate: its events and the tickets left open, by day. Sends the outcome of each exit, and again when it changes."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._days = handle.getMapState("days", "day int", "events string, tickets string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new: dict[int, list[dict]] = {}
+        for r in rows:
+            at = micros(r.ts)
+            new.setdefault(START_DAY if r.kind == "ticket" and r.from_start else at // 86_400_000_000, []).append(
+                {"kind": r.kind, "id": r.event_id, "at": at, "ticket": r.ticket_id, "verify": r.verify_key, "key": key[0], "plate": r.plate,
+                 "entry": r.entry_ts and micros(r.entry_ts), "from_start": r.from_start, "result": None, "revision": 0})
+        known = sorted(x[0] for x in self._days.keys())
+        before = [d for d in known if d < min(new)]
+        tickets, moved = self._read(before[-1])[1] if before else [], True
+        for day in sorted({*new, *(d for d in known if d >= min(new))}):
+            events, after = self._read(day) if day in known else ([], None)
+            if not moved and day not in new:
+                tickets = after
+                continue
+            there = {(e["kind"], e["id"]) for e in events}
+            for e in new.get(day, []):
+                if (e["kind"], e["id"]) not in there:
+                    there.add((e["kind"], e["id"]))
+                    events.append(e)
+            events.sort(key=lambda e: (e["at"], e["id"]))
+            for e in apply_day(tickets, events):
+                outcome, ticket, fee = e["result"]
+                time = lambda t: EPOCH + dt.timedelta(microseconds=t)
+                yield OUTCOME(e["id"], e["revision"], ticket and ticket[1], outcome, fee, time(e["at"]), ticket and ticket[2],
+                                           ticket and time(ticket[0]))
+            moved = tickets != after
+            self._days.updateValue((day,), (json.dumps(events), json.dumps(tickets)))
+
+    def _read(self, day: int) -> tuple[list[dict], list[list]]:
+        events, tickets = self._days.getValue((day,))
+        return json.loads(events), json.loads(tickets)
+
+    def close(self) -> None:
+        pass
+
+
+def _run(rows: DataFrame, folder: str, checkpoint: str) -> None:
+    """Process all that is available into Parquet files and stop; a batch that is run again counts once."""
+    query = rows.writeStream.format("parquet").outputMode("append").option("path", folder).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def stream_ticket_lifecycle(spark: SparkSession, start: DataFrame, entries: DataFrame, exits: DataFrame, base: str) -> DataFrame:
+    """Apply all input now available in the streams and return one outcome per exit event so far.
+
+    `start` is the ticket table as a stream; its open tickets are there before any event. A later call with
+    the same `base` goes on from the checkpoints. Closed stays are also written as notification messages.
     """
-    tickets = open_t.unionByName(closed_t)
-    max_ts = events.agg(F.max("ts").alias("m")).unionByName(meta.select(F.col("max_ts").alias("m"))).agg(
-        F.max("m").alias("max_ts"))
-    if drain:
-        ready, waiting = events, events.filter(F.lit(False))
-    else:
-        wm = max_ts.select(F.timestamp_add("SECOND", F.lit(-int(lateness.total_seconds())), F.col("max_ts"))).scalar()
-        ready = events.filter(F.col("ts") <= wm)
-        waiting = events.filter(~F.coalesce(F.col("ts") <= wm, F.lit(False)))
-
-    ids = tickets.select("id", F.col("plate_key").alias("__k")).unionByName(
-        ready.filter(F.col("kind") == "entry").select(F.col("event_id").alias("id"), F.col("plate_key").alias("__k")))
-    by_id = ready.filter(F.col("kind") == "exit_id").join(
-        ids.withColumnRenamed("id", "ticket_id"), "ticket_id", "left")
-    unknown = by_id.filter(F.col("__k").isNull()).select(
-        "event_id", F.lit(None).cast("long").alias("ticket_id"), F.lit("TICKET_NOT_FOUND").alias("outcome"),
-        F.lit(None).cast("decimal(10,2)").alias("fee"), "ts", F.lit(None).cast("string").alias("plate"),
-        F.lit(None).cast("timestamp_ntz").alias("entry_ts"))
-    routed = (ready.filter(F.col("kind") != "exit_id")
-              .unionByName(by_id.filter(F.col("__k").isNotNull()).withColumn("plate_key", F.col("__k")).drop("__k")))
-    # A plate with n exits in this step closes at most n of its carried open tickets, and exits by plate take
-    # the newest: its n newest open tickets, plus any ticket an exit names by id, are all the step can touch.
-    exits_per_plate = (routed.filter(F.col("kind") != "entry").groupBy("plate_key")
-                       .agg(F.count(F.lit(1)).alias("__n")))
-    targeted = routed.filter(F.col("kind") == "exit_id").select(F.col("ticket_id").alias("id")).distinct()
-    open_touched = open_t.join(exits_per_plate, "plate_key", "inner")
-    newest = rank_within(open_touched, ["plate_key"], ["entry_ts", "id"], "__rank", descending=True)
-    newest = newest.filter(F.col("__rank") <= F.col("__n")).select(*tickets.columns)
-    named = tickets.join(targeted, "id", "left_semi")
-    fed = newest.unionByName(named).dropDuplicates(["id"])
-    group_in = (routed.select(F.lit("event").alias("rec"), "plate_key", "event_id", "ts", "kind", "plate", "ticket_id",
-                              "verify_key", F.lit(None).cast("long").alias("id"),
-                              F.lit(None).cast("timestamp_ntz").alias("entry_ts"), F.lit(None).cast("boolean").alias("closed"))
-                .unionByName(fed.select(F.lit("state").alias("rec"), "plate_key", F.lit(None).cast("long").alias("event_id"),
-                                        F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("kind"),
-                                        "plate", F.lit(None).cast("long").alias("ticket_id"),
-                                        F.lit(None).cast("string").alias("verify_key"), "id", "entry_ts", "closed")))
-    applied = snapshots.write_and_reload(group_in.groupBy("plate_key").applyInPandas(apply_plate, GROUP_OUT),
-                                         posixpath.join(work, "applied"))
-    outcomes = applied.filter(F.col("rec") == "outcome").select(
-        "event_id", "ticket_id", "outcome", F.col("fee").cast("decimal(10,2)").alias("fee"), "ts", "plate", "entry_ts")
-    outcomes = snapshots.write_and_reload(outcomes.unionByName(unknown), posixpath.join(work, "outcomes"))
-    touched_tickets = applied.filter(F.col("rec") == "ticket").select("id", "plate", "plate_key", "entry_ts", "closed")
-    new_open = (open_t.join(touched_tickets.select("id"), "id", "left_anti")
-                .unionByName(touched_tickets.filter(~F.col("closed"))))
-    newly_closed = touched_tickets.filter(F.col("closed")).join(closed_t.select("id"), "id", "left_anti")
-    return outcomes, new_open, newly_closed, waiting, max_ts
-
-
-def initial_tickets(gate_tickets: DataFrame) -> DataFrame:
-    """Start state: the open server tickets, once per id."""
-    t = once_per_id(gate_tickets.filter(F.col("exit_ts").isNull()).select("id", "plate", "entry_ts"))
-    return t.select("id", "plate", vocab.plate_key("plate").alias("plate_key"), "entry_ts", F.lit(False).alias("closed"))
-
-
-def stream_ticket_lifecycle(spark: SparkSession, start: DataFrame, entries_stream: DataFrame, exits_stream: DataFrame,
-                            base: str, lateness: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
-    """Run the lifecycle to the end of the available input and drain; return one outcome per exit event."""
-    state = LifecycleState(spark, base)
-    outcomes_path = posixpath.join(base, "outcomes")
-    out_schema = spark.createDataFrame([], OUTCOMES).schema.add(StructField(BATCH, LongType()))
-    if state.latest_before(0) is None:
-        state.write(-1, start, spark.createDataFrame([], EVENTS), spark.createDataFrame([], META))
-
-    def seen():
-        try:
-            return spark.read.schema(out_schema).parquet(outcomes_path)
-        except Exception:
-            return None
-
-    def step(batch: DataFrame | None, batch_id: int, drain: bool = False) -> DataFrame:
-        open_t, pending, meta = state.read(state.latest_before(batch_id))
-        closed_t = state.closed()
-        new = feed_events(batch) if batch is not None else spark.createDataFrame([], EVENTS)
-        # Materialised first: the plan below must not see the outcomes this step is about to write.
-        work = posixpath.join(base, "work", f"v={batch_id}", uuid.uuid4().hex)
-        events = snapshots.write_and_reload(batch_events(open_t.unionByName(closed_t), pending, new, seen()),
-                                            work + "/events")
-        outcomes, new_open, newly_closed, p2, m2 = advance(spark, open_t, closed_t, events, meta, lateness, work, drain)
-        outcomes = outcomes.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        if drain:
-            return snapshots.write_and_reload(outcomes, posixpath.join(base, "drained", uuid.uuid4().hex))
-        state.append_closed(newly_closed)
-        state.write(batch_id, new_open, p2, m2)
-        outcomes.write.mode("append").parquet(outcomes_path)
-        return None
-
-    run_available(tagged_feeds(entries_stream, exits_stream), step, posixpath.join(base, "_checkpoint"))
-    # Drain: release everything still buffered. Its outcomes belong to this run only (a later run with
-    # more input buffers and decides those events again), so they go to a folder of their own.
-    last = state.latest_before(1 << 62)
-    drain_id = int(last.rsplit("/", 2)[-2].split("=", 1)[1]) + 1
-    drained = step(None, drain_id, drain=True)
-    committed = seen()
-    everything = drained
-    if committed is not None:
-        everything = committed.unionByName(everything)
-    result = snapshots.write_and_reload(latest_per_key(everything, ["event_id"]), posixpath.join(base, "result", uuid.uuid4().hex))
-    closed = result.filter(F.col("outcome") == "OK")
-    messages = closed.select(F.to_json(F.struct(
+    routed, outcomes = posixpath.join(base, "routed"), posixpath.join(base, "outcomes")
+    provider = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        events = ticket_events(start, entries, exits)
+        _run(events.withColumn("routing_id", F.coalesce("ticket_id", "event_id")).groupBy("routing_id").transformWithState(TicketRouter(), EVENTS, "append", "none"),
+             routed, posixpath.join(base, "_checkpoint_routed"))
+        by_plate = spark.readStream.schema(EVENTS).parquet(routed).filter(F.col("plate_key").isNotNull())
+        _run(by_plate.groupBy("plate_key").transformWithState(PlateTickets(), OUTCOMES, "append", "none"), outcomes, posixpath.join(base, "_checkpoint"))
+    finally:
+        spark.conf.set(PROVIDER, provider)
+
+    # An exit whose ticket has not come has no plate, and so no outcome but this one.
+    unknown = spark.read.schema(EVENTS).parquet(routed).filter("kind = 'exit' AND plate_key IS NULL").select(
+        "event_id", F.struct(F.lit(0).alias("revision"), F.lit(None).cast("bigint").alias("ticket_id"), F.lit("TICKET_NOT_FOUND").alias("outcome"),
+                             F.lit(None).cast("int").alias("fee"), "ts", F.lit(None).cast("string").alias("plate"),
+                             F.lit(None).cast("timestamp_ntz").alias("entry_ts")).alias("last"))
+    sent = spark.read.schema(OUTCOMES).parquet(outcomes).select("event_id", F.struct(*OUTCOME_FIELDS[1:]).alias("last"))
+    last = sent.unionByName(unknown).groupBy("event_id").agg(F.max("last").alias("last")).select("event_id", "last.*")
+    result = snapshots.write_and_reload(last, posixpath.join(base, "result", uuid.uuid4().hex))
+    messages = result.filter(F.col("outcome") == "OK").select(F.to_json(F.struct(
         F.lit("exit").alias("event"), "plate", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("time"),
         F.bround((F.timestamp_diff("MICROSECOND", F.col("entry_ts"), F.col("ts")) / 3.6e9), 2).alias("hours"),
         F.col("fee").cast("double").alias("fee"), F.col("ticket_id").alias("ticket_id"))).alias("value"))
     messages.write.mode("errorifexists").text(posixpath.join(base, "messages", uuid.uuid4().hex))
-    return result.select("event_id", "ticket_id", "outcome", "fee")
+    return result.select("event_id", "ticket_id", "outcome", F.col("fee").cast("decimal(10,2)").alias("fee"))
 
 
 def run_stream_ticket_lifecycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    base = snapshots.new_location(spark, "ticket_lifecycle", out)
-    start = initial_tickets(Tables(spark, root).gate_tickets)
-    return stream_ticket_lifecycle(spark, start, read_stream(spark, root, "entry_requests"),
-                                   read_stream(spark, root, "exit_requests"), base)
+    feeds = (read_stream(spark, root, name) for name in ("gate_tickets", "entry_requests", "exit_requests"))
+    return stream_ticket_lifecycle(spark, *feeds, snapshots.new_location(spark, "ticket_lifecycle", out))

@@ -33,7 +33,7 @@ def _lifecycle_rows(df):
 def test_lifecycle_equals_replay(spark, sf001):
     t = Tables(spark, sf001)
     base = tempfile.mkdtemp(prefix="lifecycle-")
-    got = lifecycle.stream_ticket_lifecycle(spark, lifecycle.initial_tickets(t.gate_tickets),
+    got = lifecycle.stream_ticket_lifecycle(spark, read_stream(spark, sf001, "gate_tickets"),
                                             read_stream(spark, sf001, "entry_requests"),
                                             read_stream(spark, sf001, "exit_requests"), base)
     assert _lifecycle_rows(got) == _brute_lifecycle(t)
@@ -58,7 +58,6 @@ def test_streams_survive_restart(spark, data_dir, folder):
     names = [("entry_requests", "ts"), ("exit_requests", "ts"), ("gate_tickets", "id")]
     splits = [_split(spark, src, dst, n, 2, c) for n, c in names]
     bases = {k: tempfile.mkdtemp(prefix=f"{k}-") for k in ("entries", "traffic", "overstays", "lifecycle")}
-    start = lifecycle.initial_tickets(t.gate_tickets)
     for _ in range(2):
         for s in splits:
             next(s)
@@ -66,7 +65,7 @@ def test_streams_survive_restart(spark, data_dir, folder):
         trf = traffic.stream_traffic(spark, read_stream(spark, dst, "gate_tickets", 1), bases["traffic"])
         ovs = overstays.stream_overstays(spark, read_stream(spark, dst, "entry_requests", 1),
                                          read_stream(spark, dst, "exit_requests", 1), bases["overstays"])
-        lfc = lifecycle.stream_ticket_lifecycle(spark, start, read_stream(spark, dst, "entry_requests", 1),
+        lfc = lifecycle.stream_ticket_lifecycle(spark, read_stream(spark, dst, "gate_tickets", 1), read_stream(spark, dst, "entry_requests", 1),
                                                 read_stream(spark, dst, "exit_requests", 1), bases["lifecycle"])
 
     batch_entries = (ingest.parse_entry_events(t.entry_requests).filter("reject_reason IS NULL")
@@ -106,6 +105,30 @@ def test_streams_survive_restart(spark, data_dir, folder):
     assert _lifecycle_rows(lfc) == _brute_lifecycle(t)
 
 
+def test_lifecycle_takes_rows_in_any_order_and_goes_on_after_a_crash(spark, data_dir, monkeypatch):
+    src, dst, base = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="feeds-"), tempfile.mkdtemp(prefix="lifecycle-")
+    names = [("gate_tickets", "id"), ("entry_requests", "event_id"), ("exit_requests", "event_id")]
+    splits = [_split(spark, src, dst, n, 3, F.xxhash64(c, F.lit(n))) for n, c in names]
+    run = lambda: lifecycle.stream_ticket_lifecycle(spark, *(read_stream(spark, dst, n, 1) for n, _ in names), base)
+    write = lifecycle._run
+    for crash_at in ("outcomes", "routed", None):
+        for s in splits:
+            next(s)
+
+        def failing(rows, folder, checkpoint):
+            if crash_at and folder.endswith(crash_at):
+                raise RuntimeError("lost")
+            write(rows, folder, checkpoint)
+
+        monkeypatch.setattr(lifecycle, "_run", failing)
+        if crash_at:
+            with pytest.raises(RuntimeError):
+                run()
+    assert _lifecycle_rows(run()) == _brute_lifecycle(Tables(spark, src))
+    monkeypatch.setattr(lifecycle, "_run", write)
+    assert _lifecycle_rows(run()) == _brute_lifecycle(Tables(spark, src))
+
+
 def test_daily_traffic_windows(spark, sf0001):
     t = Tables(spark, sf0001)
     base = tempfile.mkdtemp(prefix="traffic-day-")
