@@ -21,6 +21,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,7 @@ RANGE = 1 << 16
 #: Fragments joined by one task in a round.
 JOINED = 16
 #: Different words in a block, which bound what a task holds.
-WORDS = 300_000
+WORDS = 150_000
 
 #: Both tokenizers start afresh at a single blank between two words.
 _WORD = re.compile(r"(?<=\S) (?=\S)")
@@ -85,7 +86,7 @@ class Tokenizers:
 
     def first(self, texts: list[str], at: int = 0) -> Tokens:
         """Tokens of texts that follow each other from byte `at` on."""
-        ids = np.array([i for x in self._first.encode_batch_fast(texts, add_special_tokens=False) for i in x.ids], np.int64)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in self._first.encode_batch_fast(texts, add_special_tokens=False)), np.int64)
         return Tokens(ids, at + np.cumsum(self._first_sizes[ids]))
 
     def second_lists(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
@@ -93,11 +94,14 @@ class Tokenizers:
         own = [x[0] == " " and len(x) > 1 for x in texts]
         lists = self._second.encode([x[1:] if o else "\n" + x for x, o in zip(texts, own)], num_threads=1)
         lists = [x if o else x[2:] for x, o in zip(lists, own)]
-        return lists, [b"".join(map(self._second_bytes.__getitem__, x)) == t.encode() for x, t in zip(lists, texts)]
+        joined = lambda ids: b"".join(map(self._second_bytes.__getitem__, ids))
+        if joined(chain.from_iterable(lists)) == "".join(texts).encode():
+            return lists, [True] * len(texts)
+        return lists, [joined(x) == t.encode() for x, t in zip(lists, texts)]
 
     def second(self, lists: list[list[int]], at: int = 0) -> Tokens:
         """Tokens of what `second_lists` gave."""
-        ids = np.array([i for x in lists for i in x], np.int64)
+        ids = np.fromiter(chain.from_iterable(lists), np.int64)
         return Tokens(ids, at + np.cumsum(self._second_sizes[ids]))
 
 
@@ -114,8 +118,11 @@ class Groups(NamedTuple):
     a_sizes: np.ndarray
     b_sizes: np.ndarray
 
-    def texts(self, names: list[str]) -> list[str]:
-        """Each group as `a1,a2|b1` with a semicolon after it; `names` has each id before a comma, a bar and a semicolon."""
+    def texts(self, names: list[str], firsts: np.ndarray | None = None) -> list[str]:
+        """Each group as `a1,a2|b1` with a semicolon after it; `names` has each id before a comma, a bar and a semicolon.
+
+        With `firsts`, the groups from each of these on make one text.
+        """
         a_last, b_last = np.cumsum(self.a_sizes), np.cumsum(self.b_sizes)
         a_at = np.arange(len(self.a)) + np.repeat(b_last - self.b_sizes, self.a_sizes)
         b_at = np.arange(len(self.b)) + np.repeat(a_last, self.b_sizes)
@@ -124,7 +131,8 @@ class Groups(NamedTuple):
         both[a_at[a_last - 1]] += 1
         both[b_at[b_last - 1]] += 2
         parts = list(map(names.__getitem__, both.tolist()))
-        cuts = [0, *(a_last + b_last).tolist()]
+        cuts = np.concatenate([[0], a_last + b_last])
+        cuts = (cuts if firsts is None else np.append(cuts[firsts], len(parts))).tolist()
         return ["".join(parts[i:j]) for i, j in zip(cuts, cuts[1:])]
 
     def take(self, which: np.ndarray) -> Groups:
@@ -148,7 +156,7 @@ class Fragment(NamedTuple):
 
 def cut_groups(a: Tokens, b: Tokens, begins: bool) -> tuple[Fragment, Groups, np.ndarray]:
     """The fragment that tokens make, its closed groups and the bytes at which these end. begins: both sides begin at the same byte."""
-    ends = np.intersect1d(a.ends, b.ends)
+    ends = np.intersect1d(a.ends, b.ends, assume_unique=True)
     a_cuts, b_cuts = ([*[0] * begins, *np.searchsorted(t.ends, ends, "right")] for t in (a, b))
     part = lambda t, i, j: Tokens(t.ids[i:j], t.ends[i:j])
     if not a_cuts:
@@ -180,11 +188,11 @@ class Block:
 
     def _add(self, keys: list[str], groups: Groups, owner: np.ndarray) -> None:
         first = len(self._texts)
-        texts, cuts = groups.texts(self._tokenizers.names), np.searchsorted(owner, np.arange(len(keys) + 1)).tolist()
+        firsts = np.searchsorted(owner, np.arange(len(keys)))
         self.index.update(zip(keys, range(first, first + len(keys))))
-        self._texts += ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:])]
+        self._texts += groups.texts(self._tokenizers.names, firsts)
         each = np.stack([groups.a_sizes, groups.b_sizes, np.ones_like(owner), groups.a_sizes * groups.b_sizes], axis=1)
-        self.sizes = np.concatenate([self.sizes, np.add.reduceat(each, cuts[:-1])])
+        self.sizes = np.concatenate([self.sizes, np.add.reduceat(each, firsts)])
         self._groups.append((groups, owner + first))
 
     def add_words(self, words: set[str]) -> None:
@@ -234,10 +242,10 @@ class Block:
         none = [np.zeros(0, np.int64)]
         pairs, which = np.unique(np.concatenate(codes or none), return_inverse=True)
         starts = np.searchsorted(np.concatenate(owners or none), np.arange(len(self._texts) + 1))
-        documents = np.zeros(len(pairs), np.int64)
+        documents, many = np.zeros(len(pairs), np.int64), np.diff(starts)
         for row in self.rows:
             entries = row["entries"]
-            linked = which[_ranges(starts[entries], np.diff(starts)[entries])]
+            linked = which[_ranges(starts[entries], many[entries])]
             if row["text_no"] is None:
                 documents[linked] += 1  # once per pair, however often it is listed
             else:
