@@ -188,11 +188,11 @@ def _run(rows: DataFrame, folder: str, checkpoint: str) -> None:
     query.trigger(availableNow=True).start().awaitTermination()
 
 
-def stream_ticket_lifecycle(spark: SparkSession, start: DataFrame, entries: DataFrame, exits: DataFrame, base: str) -> DataFrame:
-    """Apply all input now available in the streams and return one outcome per exit event so far.
+def settle_exits(spark: SparkSession, start: DataFrame, entries: DataFrame, exits: DataFrame, base: str) -> DataFrame:
+    """Apply all input now available in the streams and return one outcome per exit event so far, with its time, plate and entry.
 
     `start` is the ticket table as a stream; its open tickets are there before any event. A later call with
-    the same `base` goes on from the checkpoints. Closed stays are also written as notification messages.
+    the same `base` goes on from the checkpoints.
     """
     routed, outcomes = posixpath.join(base, "routed"), posixpath.join(base, "outcomes")
     provider = spark.conf.get(PROVIDER)
@@ -213,7 +213,12 @@ def stream_ticket_lifecycle(spark: SparkSession, start: DataFrame, entries: Data
                              F.lit(None).cast("timestamp_ntz").alias("entry_ts")).alias("last"))
     sent = spark.read.schema(OUTCOMES).parquet(outcomes).select("event_id", F.struct(*OUTCOME_FIELDS[1:]).alias("last"))
     last = sent.unionByName(unknown).groupBy("event_id").agg(F.max("last").alias("last")).select("event_id", "last.*")
-    result = snapshots.write_and_reload(last, posixpath.join(base, "result", uuid.uuid4().hex))
+    return snapshots.write_and_reload(last, posixpath.join(base, "result", uuid.uuid4().hex))
+
+
+def stream_ticket_lifecycle(spark: SparkSession, start: DataFrame, entries: DataFrame, exits: DataFrame, base: str) -> DataFrame:
+    """One outcome per exit event, as `settle_exits` finds it. Closed stays are also written as notification messages."""
+    result = settle_exits(spark, start, entries, exits, base)
     messages = result.filter(F.col("outcome") == "OK").select(F.to_json(F.struct(
         F.lit("exit").alias("event"), "plate", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("time"),
         F.bround((F.timestamp_diff("MICROSECOND", F.col("entry_ts"), F.col("ts")) / 3.6e9), 2).alias("hours"),
