@@ -242,14 +242,24 @@ def _ended_shift_ids(states: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def end_shifts(desk: DataFrame, shifts: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Outcome of every SHIFT_END: the operator's newest active shift ends, with notes and frozen totals."""
+    """Outcome of every SHIFT_END: the operator's newest active shift ends, with notes and the totals of the tickets entered during it."""
+    t = once_per_id(tickets.select("id", "entry_ts", "exit_ts", "fee"))
+    return _end_shifts(desk, shifts, t, F.when(F.col("exit_ts").isNotNull(), F.col("fee")))
+
+
+def end_shifts_own_sessions(desk: DataFrame, shifts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """`end_shifts` with the totals of the sessions that the shift's operator created during it."""
+    own = sessions.filter(F.col("created_by").isNotNull()).select("created_by", "entry_ts", "fee")
+    return _end_shifts(desk, shifts, own, F.col("fee"), (("operator_id", "created_by"),))
+
+
+def _end_shifts(desk: DataFrame, shifts: DataFrame, stays: DataFrame, revenue: Column, keys: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     states = shift_request_states(desk, shifts)
     ended = _ended_shift_ids(states, shifts)
     starts = shifts.select(F.col("id").alias("shift_id"), F.col("start_ts").alias("__s"))
     ended = ended.join(starts, "shift_id", "left").withColumn("start_ts", F.coalesce("__s", "__opened_ts"))
-    ranges = ended.select("shift_id", "start_ts", F.col("ts").alias("range_end"))
-    t = once_per_id(tickets.select("id", "entry_ts", "exit_ts", "fee"))
-    totals = totals_in_ranges(ranges, t, {"__n": F.lit(1), "__rev": F.when(F.col("exit_ts").isNotNull(), F.col("fee"))})
+    ranges = ended.select("shift_id", "operator_id", "start_ts", F.col("ts").alias("range_end"))
+    totals = totals_in_ranges(ranges, stays, {"__n": F.lit(1), "__rev": revenue}, keys)
     ended = ended.join(totals, "shift_id", "left")
     all_ends = states.filter(F.col("action") == "SHIFT_END").select("request_id", "accepted")
     j = all_ends.join(ended.select("request_id", "shift_id", "ts", "notes", "__n", "__rev"), "request_id", "left")
@@ -349,6 +359,35 @@ def register_operators(desk: DataFrame, operators: DataFrame) -> DataFrame:
                     *[F.when(ok, F.coalesce(F.col(c), F.lit(""))).alias(c) for c in ("first_name", "last_name", "email")])
 
 
+def register_keep_existing(desk: DataFrame, vehicles: DataFrame, spots: DataFrame, operators: DataFrame) -> dict[str, DataFrame]:
+    """Registrations that keep a row whose plate, number or username is asked for again, and give the request that row.
+
+    Returns {'outcomes': one row per request} and the new vehicles, parking_spots and operators.
+    """
+    created = {
+        "vehicles": register_vehicles(desk, vehicles).filter("accepted").select(
+            F.col("vehicle_id").alias("id"), "plate", "vehicle_type", "owner_name", F.col("__contact").alias("owner_contact"), "created_at"),
+        "parking_spots": register_spots(desk, spots).filter("accepted").select(
+            F.col("spot_id").alias("id"), "spot_number", "spot_type", "status", "floor", F.col("__created").alias("created_at")),
+        "operators": register_operators(desk, operators).filter("accepted").select(
+            F.col("operator_id").alias("id"), "username", "first_name", "last_name", "email")}
+    forms = [("REGISTER_VEHICLE", "license_plate", "vehicles", "plate", vehicles), ("REGISTER_SPOT", "spot_number", "parking_spots", "spot_number", spots),
+             ("REGISTER_OPERATOR", "username", "operators", "username", operators)]
+    outcomes = None
+    for action, field, name, column, table in forms:
+        r = desk_actions(desk, action).select("request_id", "ts", vocab.strip(F.col(f"p.{field}")).alias("key"))
+        old = table.groupBy(F.col(column).alias("key")).agg(F.min("id").alias("old_id"))
+        new = r.join(created[name].select(F.col("id").alias("request_id")), "request_id").select("key", F.struct("ts", "request_id").alias("made"))
+        me = F.struct("ts", "request_id")
+        outcome = (F.when(F.col("old_id").isNotNull() | (F.col("made") < me), "existing").when(F.col("made") == me, "created").otherwise("rejected"))
+        judged = r.join(old, "key", "left").join(new, "key", "left").withColumn("outcome", outcome).select(
+            "request_id", F.lit(name).alias("table_name"), "outcome",
+            F.when(F.col("outcome") != "rejected", F.coalesce("old_id", "made.request_id")).alias("row_id"))
+        outcomes = judged if outcomes is None else outcomes.unionByName(judged)
+    tables = {"vehicles": vehicles, "parking_spots": spots, "operators": operators}
+    return {"outcomes": outcomes} | {name: table.unionByName(created[name]) for name, table in tables.items()}
+
+
 # ----------------------------------------------------------------------------- spot edits and deletions
 
 def spots_in_use(sessions: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -552,6 +591,23 @@ def run_end_shifts(spark: SparkSession, root: str, out: str | None = None) -> Da
     return ended
 
 
+def run_end_shifts_own_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    base = snapshots.new_location(spark, "end_shifts_own_sessions", out)
+    ended = snapshots.write_and_reload(end_shifts_own_sessions(t.desk_requests, t.shifts, t.parking_sessions), base + "/outcomes")
+    snapshots.write_parquet(shifts_after(t.shifts, start_shifts(t.desk_requests, t.shifts), ended), base + "/shifts")
+    return ended
+
+
+def run_register_keep_existing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    base = snapshots.new_location(spark, "register_keep_existing", out)
+    made = register_keep_existing(t.desk_requests, t.vehicles, t.parking_spots, t.operators)
+    for name in ("vehicles", "parking_spots", "operators"):
+        snapshots.write_parquet(made[name], f"{base}/{name}")
+    return snapshots.write_and_reload(made["outcomes"], base + "/outcomes")
+
+
 def run_register_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     base = snapshots.new_location(spark, "register_vehicles", out)

@@ -68,15 +68,21 @@ def match_exits(parsed: DataFrame, tickets: DataFrame) -> DataFrame:
     return id_out.unionByName(plate_out)
 
 
-def vehicle_exit(parsed: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Tickets closed by OK matches: exit time, hours (2 places, ties to even), tiered fee, COMPLETED."""
+def vehicle_exit(parsed: DataFrame, tickets: DataFrame, tariff: str = "tiered") -> DataFrame:
+    """Tickets closed by OK matches: exit time, hours (2 places, ties to even), fee, COMPLETED.
+
+    `tariff` is 'tiered', or 'prorata' for the hourly rate of the vehicle's type to the whole rupiah.
+    """
+    if tariff not in ("tiered", "prorata"):
+        raise ValueError(f"unknown tariff {tariff!r}")
     matches = match_exits(parsed, tickets).filter(F.col("outcome") == OK)
     closing = matches.join(parsed.select("event_id", "ts"), "event_id").select(F.col("ticket_id").alias("id"), "ts")
-    t = once_per_id(tickets.select("id", "plate", "entry_ts", "exit_gate"))
+    t = once_per_id(tickets.select("id", "plate", "entry_ts", "exit_gate", "vehicle_type"))
     j = closing.join(t, "id")
     d = micros_between("entry_ts", "ts")
+    fee = tariffs.tiered(d) if tariff == "tiered" else tariffs.prorata_whole(d, tariffs.hourly_rate(vocab.vehicle_type("vehicle_type")))
     return j.select("id", "plate", "entry_ts", F.col("ts").alias("exit_ts"), hours_rounded_2(d).alias("hours"),
-                    tariffs.tiered(d).alias("fee"), F.lit("COMPLETED").alias("status"),
+                    fee.alias("fee"), F.lit("COMPLETED").alias("status"),
                     vocab.with_fallback("exit_gate", "MAIN").alias("exit_gate"))
 
 
@@ -132,12 +138,16 @@ def run_check_tickets(spark: SparkSession, root: str, out: str | None = None) ->
     return check_tickets(parsed_requests(spark, t, out, "exit_requests_parsed"), t.gate_tickets)
 
 
-def run_vehicle_exit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_vehicle_exit_prorata(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return run_vehicle_exit(spark, root, out, "prorata")
+
+
+def run_vehicle_exit(spark: SparkSession, root: str, out: str | None = None, tariff: str = "tiered") -> DataFrame:
     t = Tables(spark, root)
     base = snapshots.new_location(spark, "vehicle_exit", out)
     parsed = snapshots.write_and_reload(parse_exit_requests(t.exit_requests), base + "/requests")
     snapshots.write_parquet(parsed.filter(F.col("reject_reason").isNotNull()), base + "/quarantine")
     snapshots.write_parquet(match_exits(parsed, t.gate_tickets), base + "/outcomes")
-    closed = snapshots.write_and_reload(vehicle_exit(parsed, t.gate_tickets), base + "/closed")
+    closed = snapshots.write_and_reload(vehicle_exit(parsed, t.gate_tickets, tariff), base + "/closed")
     snapshots.write_parquet(close_tickets(t.gate_tickets, closed), base + "/tickets")
     return closed

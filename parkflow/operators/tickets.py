@@ -116,6 +116,18 @@ def ticket_feed(tickets: DataFrame) -> DataFrame:
     )
 
 
+def capture_feed(tickets: DataFrame) -> DataFrame:
+    """Every ticket with its image, recognition, weather, visit and device details as stored, newest entry first."""
+    t = once_per_id(tickets.select("id", "plate", "entry_ts", "image_path", "status", "vehicle_type", "confidence_score", "entry_gate",
+                                   "operator", "weather_condition", "is_regular", "visit_count", "entry_method", "device_info"))
+    whole = F.date_trunc("second", "entry_ts").cast("timestamp_ntz") == F.col("entry_ts")
+    iso = F.when(whole, F.date_format("entry_ts", "yyyy-MM-dd'T'HH:mm:ss")).otherwise(F.date_format("entry_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    return t.orderBy(F.col("entry_ts").desc(), F.col("id").desc()).select(
+        "id", F.col("plate").alias("ticket_number"), "image_path", iso.alias("capture_time"), "status", "vehicle_type",
+        F.col("plate").alias("plate_number"), "confidence_score", "entry_gate", "operator", "weather_condition", "is_regular", "visit_count",
+        "entry_method", "device_info")
+
+
 # Duration bands of the ticket search, in hours; both ends included.
 SEARCH_BANDS = {"0-1": (0, 1), "1-2": (1, 2), "2-4": (2, 4)}
 
@@ -370,6 +382,19 @@ def price_incremental_by_type(tickets: DataFrame, as_of=AS_OF) -> DataFrame:
     return t.select("id", vt.alias("vehicle_type"), tariffs.booth(stay_micros(as_of), vt).alias("fee"))
 
 
+def tariff_comparison(tickets: DataFrame) -> DataFrame:
+    """Per exit month and vehicle type, the recorded fees beside what each ticket tariff would have charged."""
+    t = once_per_id(tickets.filter(F.col("exit_ts").isNotNull()).select("id", "entry_ts", "exit_ts", "vehicle_type", "fee"))
+    t = t.withColumn("vehicle_type", vocab.vehicle_type("vehicle_type"))
+    d, vt = micros_between("entry_ts", "exit_ts"), F.col("vehicle_type")
+    would = {"tiered": tariffs.tiered(d), "prorata": tariffs.prorata_whole(d, tariffs.hourly_rate(vt)), "by_type": tariffs.booth(d, vt),
+             "incremental": tariffs.incremental(d)}
+    total = lambda c, name: F.sum(c).cast("decimal(20,2)").alias(name)
+    return t.groupBy(F.date_format("exit_ts", "yyyy-MM").alias("month"), "vehicle_type").agg(
+        F.count("*").alias("tickets"), F.count_if(F.coalesce("fee", F.lit(0)) == 0).alias("unpriced"),
+        total(F.coalesce("fee", F.lit(0)), "recorded"), *(total(fee, name) for name, fee in would.items()))
+
+
 # ----------------------------------------------------------------------------- labels, receipts, exports
 
 def label_stays(tickets: DataFrame, style: str = "receipt") -> DataFrame:
@@ -474,6 +499,14 @@ def run_completed_tickets(spark: SparkSession, root: str) -> DataFrame:
     return completed_tickets(Tables(spark, root).gate_tickets)
 
 
+def run_capture_feed(spark: SparkSession, root: str) -> DataFrame:
+    return capture_feed(Tables(spark, root).gate_tickets)
+
+
+def run_tariff_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return tariff_comparison(Tables(spark, root).gate_tickets)
+
+
 def run_ticket_feed(spark: SparkSession, root: str) -> DataFrame:
     return ticket_feed(Tables(spark, root).gate_tickets)
 
