@@ -290,23 +290,26 @@ def _length_ok(c: Column, n: int) -> Column:
     return F.char_length(c) <= n
 
 
-def register_vehicles(desk: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Validated REGISTER_VEHICLE requests; duplicates of existing or earlier accepted plates are refused."""
+def vehicle_forms(desk: DataFrame) -> DataFrame:
+    """REGISTER_VEHICLE requests with what is wrong with each by itself in `fault`."""
     r = desk_actions(desk, "REGISTER_VEHICLE").select(
         "request_id", "ts", *[vocab.strip(F.col(f"p.{f}")).alias(f)
                               for f in ("license_plate", "vehicle_type", "owner_name", "owner_contact")])
-    existing = vehicles.select(F.col("plate").alias("license_plate")).distinct().withColumn("__exists", F.lit(True))
-    r = r.join(existing, "license_plate", "left")
-    static = _reason(
+    return r.withColumn("fault", _reason(
         (F.col("license_plate").isNull() | (F.col("license_plate") == "") | F.col("vehicle_type").isNull()
          | (F.col("vehicle_type") == "") | F.col("owner_name").isNull() | (F.col("owner_name") == "")
          | F.col("owner_contact").isNull() | (F.col("owner_contact") == ""), "missing field"),
         (~F.col("vehicle_type").isin(*vocab.VEHICLE_TYPES), "invalid vehicle type"),
         (~(_length_ok(F.col("license_plate"), 20) & _length_ok(F.col("owner_name"), 100)
            & _length_ok(F.col("owner_contact"), 20)), "value too long"),
-        (F.col("__exists").isNotNull(), "plate already registered"),
-    )
-    r = r.withColumn("__static", static)
+    ))
+
+
+def register_vehicles(desk: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Validated REGISTER_VEHICLE requests; duplicates of existing or earlier accepted plates are refused."""
+    existing = vehicles.select(F.col("plate").alias("license_plate")).distinct().withColumn("__exists", F.lit(True))
+    r = vehicle_forms(desk).join(existing, "license_plate", "left")
+    r = r.withColumn("__static", F.coalesce("fault", F.when(F.col("__exists").isNotNull(), F.lit("plate already registered"))))
     r = r.join(first_wins(r.filter(F.col("__static").isNull()), "license_plate"), "license_plate", "left")
     ok = F.col("__static").isNull() & (F.col("__winner") == F.col("request_id"))
     ok = F.coalesce(ok, F.lit(False))
@@ -316,22 +319,25 @@ def register_vehicles(desk: DataFrame, vehicles: DataFrame) -> DataFrame:
                     F.when(ok, F.col("owner_contact")).alias("__contact"))
 
 
-def register_spots(desk: DataFrame, spots: DataFrame) -> DataFrame:
-    """Validated REGISTER_SPOT requests; spot numbers are unique; floor defaults to 1."""
+def spot_forms(desk: DataFrame) -> DataFrame:
+    """REGISTER_SPOT requests, floor 1 by default, with what is wrong with each by itself in `fault`."""
     r = desk_actions(desk, "REGISTER_SPOT").select(
         "request_id", "ts", vocab.strip(F.col("p.spot_number")).alias("spot_number"),
         F.col("p.spot_type").alias("spot_type"), present(F.col("p.floor")).alias("__floor_text"))
     r = r.withColumn("floor", F.coalesce(integer_code(F.col("__floor_text")), F.when(F.col("__floor_text").isNull(), 1)))
-    existing = spots.select("spot_number").distinct().withColumn("__exists", F.lit(True))
-    r = r.join(existing, "spot_number", "left")
-    static = _reason(
+    return r.withColumn("fault", _reason(
         (F.col("spot_number").isNull() | (F.col("spot_number") == ""), "missing spot number"),
         (~_length_ok(F.col("spot_number"), 10), "spot number too long"),
-        (F.col("__exists").isNotNull(), "spot number already used"),
         (~F.col("spot_type").isin(*vocab.VEHICLE_TYPES), "invalid spot type"),
         (F.col("floor").isNull(), "floor is not an integer"),
-    )
-    r = r.withColumn("__static", static)
+    ))
+
+
+def register_spots(desk: DataFrame, spots: DataFrame) -> DataFrame:
+    """Validated REGISTER_SPOT requests; spot numbers are unique; floor defaults to 1."""
+    existing = spots.select("spot_number").distinct().withColumn("__exists", F.lit(True))
+    r = spot_forms(desk).join(existing, "spot_number", "left")
+    r = r.withColumn("__static", F.coalesce("fault", F.when(F.col("__exists").isNotNull(), F.lit("spot number already used"))))
     r = r.join(first_wins(r.filter(F.col("__static").isNull()), "spot_number"), "spot_number", "left")
     ok = F.coalesce(F.col("__static").isNull() & (F.col("__winner") == F.col("request_id")), F.lit(False))
     return r.select("request_id", ok.alias("accepted"), F.when(ok, F.col("request_id")).alias("spot_id"),
@@ -340,18 +346,21 @@ def register_spots(desk: DataFrame, spots: DataFrame) -> DataFrame:
                     F.when(ok, F.col("ts")).alias("__created"))
 
 
-def register_operators(desk: DataFrame, operators: DataFrame) -> DataFrame:
-    """Validated REGISTER_OPERATOR requests; usernames are unique; names and email default to ''."""
+def operator_forms(desk: DataFrame) -> DataFrame:
+    """REGISTER_OPERATOR requests with what is wrong with each by itself in `fault`."""
     r = desk_actions(desk, "REGISTER_OPERATOR").select(
         "request_id", "ts", *[vocab.strip(F.col(f"p.{f}")).alias(f) for f in ("username", "first_name", "last_name", "email")])
-    existing = operators.select("username").distinct().withColumn("__exists", F.lit(True))
-    r = r.join(existing, "username", "left")
-    static = _reason(
+    return r.withColumn("fault", _reason(
         (F.col("username").isNull() | (F.col("username") == ""), "missing username"),
         (~_length_ok(F.col("username"), 150), "username too long"),
-        (F.col("__exists").isNotNull(), "username already used"),
-    )
-    r = r.withColumn("__static", static)
+    ))
+
+
+def register_operators(desk: DataFrame, operators: DataFrame) -> DataFrame:
+    """Validated REGISTER_OPERATOR requests; usernames are unique; names and email default to ''."""
+    existing = operators.select("username").distinct().withColumn("__exists", F.lit(True))
+    r = operator_forms(desk).join(existing, "username", "left")
+    r = r.withColumn("__static", F.coalesce("fault", F.when(F.col("__exists").isNotNull(), F.lit("username already used"))))
     r = r.join(first_wins(r.filter(F.col("__static").isNull()), "username"), "username", "left")
     ok = F.coalesce(F.col("__static").isNull() & (F.col("__winner") == F.col("request_id")), F.lit(False))
     return r.select("request_id", ok.alias("accepted"), F.when(ok, F.col("request_id")).alias("operator_id"),
