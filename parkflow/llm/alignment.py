@@ -146,6 +146,15 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all first bytes first, then all second ones, and so on: small numbers then compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 class Fragment(NamedTuple):
     """Tokens of both sides up to a common end, and after the last one. Not closed: there is no common end, and all tokens are in the head."""
 
@@ -225,7 +234,7 @@ class Block:
     def _add_row(self, which: np.ndarray, row: dict) -> None:
         entries, times = np.unique(which, return_counts=True)
         sums = times @ self.sizes[entries]
-        self.rows.append(row | dict(zip(("n_a", "n_b", "n_groups", "n_links"), sums.tolist())) | {"entries": entries.astype("<i4"), "times": times.astype("<i4")})
+        self.rows.append(row | dict(zip(("n_a", "n_b", "n_groups", "n_links"), sums.tolist())) | {"entries": entries, "times": _packed(times)})
 
     def finish(self, name: str) -> Iterator[dict]:
         """The rows of all texts, and one row with the block's pairs, the documents that link them, and the pairs of each entry."""
@@ -250,9 +259,9 @@ class Block:
                 documents[linked] += 1  # once per pair, however often it is listed
             else:
                 row["linked"] = pairs[np.unique(linked)]
-            yield row | {"block": name, "entries": entries.tobytes(), "times": row["times"].tobytes()}
-        yield {"block": name, "pairs": pairs, "documents": documents, "starts": starts.astype("<i4").tobytes(),
-               "which": which.astype("<i4").tobytes(), "links": np.concatenate(links or none).astype("<i8").tobytes()}
+            yield row | {"block": name, "entries": _packed(entries)}
+        yield {"block": name, "pairs": pairs, "documents": documents, "starts": _packed(starts),
+               "which": _packed(which), "links": np.concatenate(links or none).astype("<i8").tobytes()}
 
 
 TOKENS = "struct<a:array<long>,a_ends:array<long>,b:array<long>,b_ends:array<long>>"
@@ -430,12 +439,12 @@ def align_documents(docs: DataFrame, first: str, second: str, size: int = RANGE,
 
     def total(rows: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         block = rows[rows.starts.notna()].iloc[0]
-        starts, which, links = (np.frombuffer(block[c], t) for c, t in (("starts", "<i4"), ("which", "<i4"), ("links", "<i8")))
+        starts, which, links = _unpacked(block.starts), _unpacked(block.which), np.frombuffer(block.links, "<i8")
         weights = np.zeros((len(pairs), 2), np.int64)
         weights[pairs.place] = pairs[["best", "n"]].to_numpy(np.int64)
         each = np.add.reduceat(links[:, None] * weights[which], starts[:-1]) if len(which) else weights
         out = rows[rows.starts.isna()]
-        sums = [np.frombuffer(t, "<i4") @ each[np.frombuffer(e, "<i4")] if len(e) else (0, 0) for e, t in zip(out.entries, out.times)]
+        sums = [_unpacked(t) @ each[_unpacked(e)] if len(e) else (0, 0) for e, t in zip(out.entries, out.times)]
         return out[NUMBERED].assign(n_best=[int(x[0]) for x in sums], count_sum=[int(x[1]) for x in sums])
 
     rows = counted.select("block", *NUMBERED, "entries", "times", "starts", "which", "links")
