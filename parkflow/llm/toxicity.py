@@ -2,25 +2,26 @@
 
 Texts are compared by the cosine of their whole TF-IDF vectors. The terms are words, and beginnings of
 words, since insults are inflected and joined with others. A term that tells toxic from clean examples
-weighs more, by how clearly it does; none is left out. The cosines with all examples are worked out
-exactly: frequent terms by a matrix product, the others by an inverted index. Each neighbour votes with a
-power of its cosine, so that a near-copy outweighs chance likeness, next to the share of toxic labels as a
-standing vote.
+weighs more, by how clearly it does; none is left out. The nearest examples are found exactly with an
+inverted index in blocks of like examples: each block knows the greatest weight of its terms, and blocks
+that can't reach the nearest found so far stay closed. Each neighbour votes with a power of its cosine, so
+that a near-copy outweighs chance likeness, next to the share of toxic labels as a standing vote. What the
+other examples say of each example then shows how far votes can be trusted, and turns them into scores.
 """
 
 from __future__ import annotations
 
 import string
-import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm.common import as_bytes, read_table, rows_of
+from parkflow.llm.common import as_bytes, keep, read_table, rows_of
 
 #: At most this many labelled documents of each class serve as examples, drawn by a hash of the doc_id.
 EXAMPLES = 4000
@@ -30,7 +31,11 @@ PREFIXES = (3, 4, 5, 6, 7)
 NEIGHBOURS = 15
 VOTE_POWER = 4
 PRIOR_VOTES = 0.5
-#: Terms in this share of the examples or more go through the matrix product; this only changes the speed.
+#: How firmly scores hold to the plain votes: as much as some tens of examples that confirm them.
+TRUST = 20.0
+#: Examples in a block of the index.
+BLOCK = 64
+#: Terms in this share of the examples or more have their block's greatest weight kept; this only changes the speed.
 FREQUENT = 0.04
 HELD_OUT = 5
 _MEMO = 500_000
@@ -45,109 +50,160 @@ def terms_of(word: bytes) -> list[str]:
     return [text, *(f"{text[:n]}*" for n in PREFIXES if len(text) >= n)] if text else []
 
 
+def term_keys(word: bytes) -> list[int]:
+    """64-bit hashes that stand for the terms of a word, so that no task needs a list of texts."""
+    return [xxhash.xxh64_intdigest(term) for term in terms_of(word)]
+
+
 class Terms:
-    """Counts the terms of texts. The listed terms are numbered in their order, all others come after them."""
+    """Counts the terms of texts. `keys` are the known terms in order, `numbers` theirs; all others come after them."""
 
-    def __init__(self, listed: list[str]):
-        self.listed, self._numbers = len(listed), {t: i for i, t in enumerate(listed)}
+    def __init__(self, keys: np.ndarray, numbers: np.ndarray):
+        self._keys, self._numbers, self.known = keys, numbers.astype(np.int32), len(keys)
         self._places: dict[bytes, int] = {}
-        self._starts: dict[str, array] = {}
-        self._terms = array("i")  # of each known word, filled up with -1
-
-    def _number(self, term: str) -> int:
-        number = self._numbers.get(term)
-        return self.listed + zlib.crc32(term.encode()) % _OTHERS if number is None else number
-
-    def _place(self, word: bytes) -> int:
-        """Takes in a new word; its numbers are those of `terms_of`, and words with the same start share theirs."""
-        place = self._places[word] = len(self._places)
-        text = word.strip(_PUNCTUATION).decode()
-        start = text[:PREFIXES[-1]]
-        numbers = self._starts.get(start)
-        if numbers is None:
-            found = [self._number(f"{start[:n]}*") for n in PREFIXES if len(start) >= n]
-            numbers = self._starts[start] = array("i", found + [-1] * (len(PREFIXES) - len(found)))
-        self._terms.append(self._number(text) if text else -1)
-        self._terms.extend(numbers)
-        return place
+        self._terms = array("i")  # numbers of each word's terms, filled up with -1
+
+    def _add(self, words: list[list[int]]) -> None:
+        """Numbers the terms of new words."""
+        width = 1 + len(PREFIXES)
+        there = np.arange(width) < np.array([len(w) for w in words])[:, None]
+        keys = np.array([k for w in words for k in w], np.uint64).view(np.int64)
+        found = np.searchsorted(self._keys, keys)
+        numbers = (self.known + (keys & (_OTHERS - 1))).astype(np.int32)
+        if self.known:
+            found = np.minimum(found, self.known - 1)
+            numbers = np.where(self._keys[found] == keys, self._numbers[found], numbers)
+        terms = np.full((len(words), width), -1, np.int32)
+        terms[there] = numbers
+        self._terms.frombytes(terms.tobytes())
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, term number and count of each term in each text, sorted by text and term."""
         if len(self._places) > _MEMO:
-            self._places, self._starts, self._terms = {}, {}, array("i")
-        find, places, sizes = self._places.get, [], []
+            self._places, self._terms = {}, array("i")
+        known, places, sizes, new = self._places, [], [], []
         for text in texts:
             words = text.lower().split()
-            places += [self._place(w) if (p := find(w)) is None else p for w in words]
+            for word in set(words).difference(known):
+                known[word] = len(known)
+                new.append(term_keys(word))
+            places += map(known.__getitem__, words)
             sizes.append(len(words))
+        if new:
+            self._add(new)
         terms = np.frombuffer(self._terms, np.int32).reshape(-1, 1 + len(PREFIXES))[np.array(places, np.int64)]
-        span = self.listed + _OTHERS
+        span = self.known + _OTHERS
         keys = (np.repeat(np.arange(len(texts)) * span, sizes)[:, None] + terms)[terms >= 0]
         keys, counts = np.unique(keys, return_counts=True)
         return keys // span, keys % span, counts
 
 
 def weighted(texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The weights of counted terms, so that the vector of each text has length 1; the last of `weight` is for terms not listed."""
+    """The weights of counted terms, so that the vector of each text has length 1; the last of `weight` is for unknown terms."""
     weights = (1 + np.log(counts)) * weight[np.minimum(terms, len(weight) - 1)]
     return (weights / np.sqrt(np.bincount(texts, weights * weights))[texts]).astype(np.float32)
 
 
+def order_by_likeness(vectors: np.ndarray, block: int = BLOCK) -> np.ndarray:
+    """An order of the rows that puts like ones together, by halving them along their main direction until `block` are left."""
+    done, open_parts = [], [np.arange(len(vectors))]
+    while open_parts:
+        part = open_parts.pop()
+        if len(part) <= block:
+            done.append(part)
+            continue
+        rows = vectors[part] - vectors[part].mean(axis=0)
+        direction = rows[np.argmax(np.einsum("ij,ij->i", rows, rows))]
+        for _ in range(6):
+            direction = (rows @ direction) @ rows
+            direction /= np.linalg.norm(direction) or 1.0
+        part = part[np.argsort(rows @ direction, kind="stable")]
+        half = (len(part) // block + 1) // 2 * block
+        open_parts += [part[half:], part[:half]]
+    return np.concatenate(done) if done else np.zeros(0, np.int64)
+
+
 class Index:
-    """The examples' vectors, for exact cosines with all of them. Terms are numbered by falling frequency."""
+    """An inverted index of vectors, for the nearest by cosine. Terms are numbered by falling frequency.
 
-    def __init__(self, examples: np.ndarray, weights: np.ndarray, size: np.ndarray, count: int):
-        """`examples` and `weights` stand in the order of their terms; `size` is how many each term has."""
-        self._listed, self._count = len(size), count
+    Vectors stand in blocks. Rare terms are looked up in their postings; of the frequent terms, each block
+    keeps the greatest weights, which bound what they can add to any cosine in it.
+    """
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int, known: int):
+        """Row, term and weight of each entry of `count` vectors over `known` terms; entries stand in the order of terms."""
+        size = np.bincount(terms, minlength=known)
+        self._rows, self._weights, self._start, self._known, self._count = rows, weights, np.append(0, np.cumsum(size)), known, count
         self._frequent = int(np.count_nonzero(size >= max(1, FREQUENT * count)))
-        self._start = np.append(0, np.cumsum(size))
-        self._example, self._weight = examples, weights
         cut = self._start[self._frequent]
-        self._matrix = np.zeros((self._frequent, count), np.float32)
-        self._matrix[np.repeat(np.arange(self._frequent), size[:self._frequent]), examples[:cut]] = weights[:cut]
-
-    def cosines(self, texts: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-        """The cosines of `count` texts (rows) with all examples (columns)."""
-        frequent, rare = terms < self._frequent, (terms >= self._frequent) & (terms < self._listed)
-        vectors = np.zeros((count, self._frequent), np.float32)
-        vectors[texts[frequent], terms[frequent]] = weights[frequent]
-        cosines = vectors @ self._matrix
-        starts, sizes, weights = self._start[terms[rare]], np.diff(self._start)[terms[rare]], weights[rare]
-        ends = np.searchsorted(texts[rare], np.arange(count + 1))
+        self._matrix = np.zeros((count, self._frequent), np.float32)
+        self._matrix[rows[:cut], terms[:cut]] = weights[:cut]
+        self._blocks = np.arange(0, count, BLOCK)
+        self._greatest = np.maximum.reduceat(self._matrix, self._blocks).T if count else np.zeros((self._frequent, 0), np.float32)
+
+    def _rare(self, texts: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+        """What rare terms add to the cosines of `count` texts with all vectors."""
+        found = np.zeros((count, self._count), np.float32)
+        starts, sizes, ends = self._start[terms], self._start[terms + 1] - self._start[terms], np.searchsorted(texts, np.arange(count + 1))
         for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
             size = sizes[a:b]
             postings = np.repeat(starts[a:b] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            cosines[i] += np.bincount(self._example[postings], self._weight[postings] * np.repeat(weights[a:b], size), self._count)
+            found[i] = np.bincount(self._rows[postings], self._weights[postings] * np.repeat(weights[a:b], size), self._count)
+        return found
+
+    def cosines(self, texts: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int, nearest: int) -> np.ndarray:
+        """Cosines of `count` texts (rows) with all vectors (columns), exact for the `nearest` greatest of each text and never too high."""
+        frequent, rare = terms < self._frequent, (terms >= self._frequent) & (terms < self._known)
+        cosines = self._rare(texts[rare], terms[rare], weights[rare], count)
+        if not self._count:
+            return cosines
+        vectors = np.zeros((count, self._frequent), np.float32)
+        vectors[texts[frequent], terms[frequent]] = weights[frequent]
+        bounds = np.maximum.reduceat(cosines, self._blocks, axis=1) + vectors @ self._greatest
+        first = bounds >= bounds.max(axis=1, keepdims=True)
+        self._open(cosines, vectors, first)
+        if self._count > nearest:
+            least = np.partition(cosines, -nearest, axis=1)[:, -nearest, None]
+            self._open(cosines, vectors, ~first & (bounds >= least - 2e-5))
+        else:
+            self._open(cosines, vectors, ~first)
         return cosines
 
+    def _open(self, cosines: np.ndarray, vectors: np.ndarray, which: np.ndarray) -> None:
+        """Adds what frequent terms contribute, for the blocks that `which` marks for each text."""
+        for block in np.flatnonzero(which.any(axis=0)).tolist():
+            texts, part = np.flatnonzero(which[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+            cosines[texts, part] += vectors[texts] @ self._matrix[part].T
 
-def count_examples(texts: list[bytes]) -> tuple[list[str], list[tuple[np.ndarray, ...]]]:
-    """All terms of `texts` by falling frequency, and their counts as `Terms` gives them, in parts to save memory."""
-    terms = sorted({t for w in {w for text in texts for w in text.lower().split()} for t in terms_of(w)})
-    count, parts, size = Terms(terms), [], np.zeros(len(terms), np.int64)
-    for at in range(0, len(texts), 500):
-        example, term, n = count(texts[at:at + 500])
-        size += np.bincount(term, minlength=len(terms))
-        parts.append(((example + at).astype(np.int32), term.astype(np.int32), n.astype(np.int32)))
-    by_frequency = np.argsort(-size, kind="stable")
-    place = np.argsort(by_frequency).astype(np.int32)
-    return [terms[i] for i in by_frequency.tolist()], [(example, place[term], n) for example, term, n in parts]
 
+def nearest(cosines: np.ndarray, count: int, order: np.ndarray) -> np.ndarray:
+    """The examples with the `count` highest cosines above zero, highest first, ties by `order`."""
+    least = np.partition(cosines, -count)[-count] if len(cosines) > count else 0.0
+    found = np.flatnonzero(cosines >= max(least - 1e-5, 1e-6))
+    return found[np.lexsort((order[found], -cosines[found].round(5)))][:count]
 
-def make_postings(parts: list[tuple[np.ndarray, ...]], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What `Index` needs of the counts of `count_examples`."""
-    if not parts:
-        return np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(len(weight) - 1, np.int64)
-    terms = np.concatenate([term for _, term, _ in parts])
-    size, by_term = np.bincount(terms, minlength=len(weight) - 1), np.argsort(terms, kind="stable")
-    return np.concatenate([example for example, _, _ in parts])[by_term], np.concatenate([weighted(*x, weight) for x in parts])[by_term], size
 
+def fit_trust(votes: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn the log-odds of votes into those of toxic labels.
 
-def nearest(cosines: np.ndarray, count: int) -> np.ndarray:
-    """The examples with the `count` highest cosines above zero, highest first, ties by their order."""
-    least = np.partition(cosines, -count)[-count] if len(cosines) > count else 0.0
-    found = np.flatnonzero(cosines >= max(least - 1e-5, 1e-6))
-    return found[np.lexsort((found, -cosines[found].round(5)))][:count]
+    A logistic fit by Newton steps; `share` is how many labels each example stands for. It is held to
+    slope 1 and shift 0, the votes as they are, so that a handful of examples can't bend the scores.
+    """
+    x = np.stack([log_odds(votes), np.ones(len(votes))], axis=1)
+    start = fit = np.array([1.0, 0.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-(x @ fit)))
+        slope = x.T @ (share * (toxic - p)) - TRUST * (fit - start)
+        step = np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + TRUST * np.eye(2), slope)
+        fit = fit + step * min(1.0, 1 / max(np.abs(step).max(), 1e-12))
+        if np.abs(step).max() < 1e-9:
+            break
+    return max(float(fit[0]), 0.1), float(fit[1])
+
+
+def log_odds(votes: np.ndarray) -> np.ndarray:
+    votes = np.clip(votes, 1e-6, 1 - 1e-6)
+    return np.log(votes / (1 - votes))
 
 
 def _is_held_out(part: int) -> F.Column:
@@ -156,75 +212,139 @@ def _is_held_out(part: int) -> F.Column:
 
 def _ratio(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
     """Log-likelihood ratio of a term's documents in the two classes against an even spread."""
-    share = (toxic + clean) / (all_toxic + all_clean)
+    share = (toxic + clean) / max(1, all_toxic + all_clean)
     part = lambda n, expected: n * np.log(np.maximum(n, 1e-9) / np.maximum(expected, 1e-9))
     return 2 * (part(toxic, share * all_toxic) + part(clean, share * all_clean)
                 + part(all_toxic - toxic, (1 - share) * all_toxic) + part(all_clean - clean, (1 - share) * all_clean))
 
 
+def _count_example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows_of(batches, 100):
+        terms, counts = [], []
+        for text in as_bytes(batch.column("text")):
+            found, n = np.unique(np.array([k for w in text.lower().split() for k in term_keys(w)], np.uint64).view(np.int64), return_counts=True)
+            terms.append(found)
+            counts.append(n.astype(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(terms, pa.list_(pa.int64())),
+                                          pa.array(counts, pa.list_(pa.int32()))], ["doc_id", "toxic", "terms", "counts"])
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT) -> DataFrame:
     """A toxicity score for each of `docs` (doc_id, text), learned from `labels` (doc_id, toxic).
 
     Labels of documents whose crc32(doc_id) is divisible by `held_out` are not used; a document with
-    several labels counts as toxic if one says so, null labels are left out. Returns doc (a struct of all
-    columns of `docs`), score (0 to 1) and evidence, the nearest examples with doc_id, toxic and cosine.
-    A text that shares no term with any example, as null and empty ones do, gets the share of toxic labels.
-    Without labels all scores are 0.
+    several labels counts as toxic if one says so, null labels are left out. Of several texts with the
+    same doc_id, the first in order is the example. Returns doc (a struct of all columns of `docs`), score
+    (0 to 1) and evidence, the nearest examples with doc_id, toxic and cosine. A text that shares no term
+    with any example, as null and empty ones do, is scored by the share of toxic labels alone. Without
+    labels all scores are 0.
     """
     labels = (labels.filter("toxic is not null and doc_id is not null").filter(~_is_held_out(held_out))
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     totals = {r.toxic: r.n for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     drawn = [labels.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES) for c in (0, 1)]
     drawn = drawn[0].unionByName(drawn[1])  # 2 * EXAMPLES rows at most
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", "text").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    ids, toxic, texts = examples["doc_id"].to_pylist(), examples["toxic"].to_numpy().astype(int), as_bytes(examples["text"])
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id").agg(F.first("toxic").alias("toxic"), F.min("text").alias("text"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    examples = keep(texts.mapInArrow(_count_example_terms, f"doc_id {id_type}, toxic int, terms array<long>, counts array<int>"), "toxicity_examples")
 
-    terms, parts = count_examples(texts)
-    del examples, texts
-    having = [sum((np.bincount(term[toxic[example] == c], minlength=len(terms)) for example, term, _ in parts), np.zeros(len(terms))) for c in (0, 1)]
-    ratio = _ratio(having[1], having[0], int((toxic == 1).sum()), int((toxic == 0).sum())) if terms else np.zeros(0)
+    by_class = {r.toxic: r.n for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    found = (examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toArrow().sort_by("term"))
+    keys, having, in_toxic = (found[c].to_numpy() for c in ("term", "n", "toxic"))
+    numbers = np.argsort(np.argsort(-having, kind="stable")).astype(np.int32)
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, having = Terms(terms), np.zeros(len(terms) + 1, np.int64)
-        for batch in rows_of(batches, 500):
-            found = count(as_bytes(batch.column("text")))[1]
-            having += np.bincount(found[found < len(terms)], minlength=len(having))
-            having[-1] += batch.num_rows
-        some = np.flatnonzero(having)
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(having[some])], ["term", "n"])
-
-    documents = np.zeros(len(terms) + 1)
-    if terms:
+        count, documents = Terms(keys, numbers), np.zeros(len(keys) + 1, np.int64)
+        for batch in rows_of(batches, 250):
+            terms = count(as_bytes(batch.column("text")))[1]
+            documents += np.bincount(terms[terms < len(keys)], minlength=len(documents))
+            documents[-1] += batch.num_rows
+        some = np.flatnonzero(documents)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(documents[some])], ["term", "n"])
+
+    documents = np.zeros(len(keys) + 1)
+    if len(keys):
         found = docs.select("text").mapInArrow(count_documents, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
         documents[found["term"].to_numpy()] = found["n"].to_numpy()
     all_documents, documents[-1] = documents[-1], 1  # a term that no example has is taken for one of a single document
-    weight = (np.log((1 + all_documents) / (1 + documents)) + 1) * np.append(np.maximum(1, TELLING * ratio), 1)
-    postings = make_postings(parts, weight)
-    del parts
+    telling = np.ones(len(keys) + 1)
+    telling[numbers] = np.maximum(1, TELLING * _ratio(in_toxic, having - in_toxic, by_class.get(1, 0), by_class.get(0, 0)))
+    weight = (np.log((1 + all_documents) / (1 + documents)) + 1) * telling
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, weights = [], []
+            for row, counts in zip(batch.column("terms"), batch.column("counts"), strict=True):
+                number = numbers[np.searchsorted(keys, row.values.to_numpy())]
+                terms.append(number.tobytes())
+                weights.append(weighted(np.zeros(len(number), np.int64), number, counts.values.to_numpy(), weight).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(terms, pa.binary()), pa.array(weights, pa.binary())],
+                                             ["doc_id", "toxic", "terms", "weights"])
+
+    vectors = examples.mapInArrow(weigh, f"doc_id {id_type}, toxic int, terms binary, weights binary").toArrow().sort_by("doc_id")
+    entries, order = _make_entries(vectors, len(keys))
+    ids, toxic = [vectors["doc_id"][i].as_py() for i in order.tolist()], vectors["toxic"].to_numpy()[order].astype(int)
+    del vectors
     # The drawn examples stand for all labels of their class.
     stand_for = np.array([totals.get(c, 0) / max(1, min(EXAMPLES, totals.get(c, 0))) for c in (0, 1)])
     share = stand_for[toxic] / (stand_for[1] or 1)
     everywhere = totals.get(1, 0) / max(1, sum(totals.values()))
 
+    def vote(near: np.ndarray, cosines: np.ndarray) -> float:
+        votes = cosines[near].astype(float) ** VOTE_POWER * share[near]
+        return float((votes @ toxic[near] + PRIOR_VOTES * everywhere) / (votes.sum() + PRIOR_VOTES))
+
+    def judge_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the other examples say of each."""
+        index, place = Index(*entries, len(ids), len(keys)), {i: n for n, i in enumerate(ids)}
+        for batch in rows_of(batches, 250):
+            rows = [row.values.to_numpy() for row in batch.column("terms")]
+            text, term = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), numbers[np.searchsorted(keys, np.concatenate(rows))]
+            weights = weighted(text, term, np.concatenate([c.values.to_numpy() for c in batch.column("counts")]), weight) if len(term) else np.zeros(0, np.float32)
+            votes, own = [], [place[i] for i in batch.column("doc_id").to_pylist()]
+            for i, cosines in zip(own, index.cosines(text, term, weights, len(rows), NEIGHBOURS + 1), strict=True):
+                near = nearest(cosines, NEIGHBOURS + 1, order)
+                votes.append(vote(near[near != i][:NEIGHBOURS], cosines))
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(votes, pa.float64())], ["example", "votes"])
+
+    judged = examples.mapInArrow(judge_examples, "example int, votes double").toArrow().sort_by("example")
+    slope, shift = fit_trust(judged["votes"].to_numpy(), toxic, stand_for[toxic]) if 0 < everywhere < 1 else (1.0, 0.0)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, index = Terms(terms), Index(*postings, len(ids))
+        count, index = Terms(keys, numbers), Index(*entries, len(ids), len(keys))
         for batch in rows_of(batches, 250):
-            scores, evidence = [], []
+            votes, evidence = [], []
             text, term, n = count(as_bytes(batch.column("text")))
-            for cosines in index.cosines(text, term, weighted(text, term, n, weight), batch.num_rows):
-                near = nearest(cosines, NEIGHBOURS)
-                votes = cosines[near].astype(float) ** VOTE_POWER * share[near]
-                scores.append(float((votes @ toxic[near] + PRIOR_VOTES * everywhere) / (votes.sum() + PRIOR_VOTES)))
+            for cosines in index.cosines(text, term, weighted(text, term, n, weight), batch.num_rows, NEIGHBOURS):
+                near = nearest(cosines, NEIGHBOURS, order)
+                votes.append(vote(near, cosines))
                 evidence.append([{"doc_id": ids[i], "toxic": int(toxic[i]), "cosine": float(cosines[i])} for i in near[:3].tolist()])
+            scores = 1 / (1 + np.exp(-(slope * log_odds(np.array(votes)) + shift))) if 0 < everywhere < 1 else np.array(votes)
             kind = pa.list_(pa.struct([("doc_id", batch.column("doc_id").type), ("toxic", pa.int32()), ("cosine", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["doc", "score", "evidence"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     packed = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
     nothing = packed.select("doc", F.lit(0.0).alias("score"), F.lit(None).cast(f"array<struct<doc_id:{id_type},toxic:int,cosine:double>>").alias("evidence"))
     return packed.mapInArrow(score, nothing.schema)
 
 
+def _make_entries(vectors: pa.Table, known: int) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """The entries that `Index` takes, and the row of `vectors` at each of its places."""
+    terms = [np.frombuffer(t.as_py(), np.int32) for t in vectors["terms"]]
+    weights = [np.frombuffer(w.as_py(), np.float32) for w in vectors["weights"]]
+    frequent = np.zeros((len(terms), min(known, 1000)), np.float32)
+    for row, t, w in zip(frequent, terms, weights, strict=True):
+        row[t[t < len(row)]] = w[t < len(row)]
+    order = order_by_likeness(frequent)
+    if not len(order):
+        return (np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32)), order
+    rows = np.repeat(np.arange(len(order), dtype=np.int32), [len(terms[i]) for i in order])
+    terms, weights = np.concatenate([terms[i] for i in order]), np.concatenate([weights[i] for i in order])
+    by_term = np.argsort(terms, kind="stable")
+    return (rows[by_term], terms[by_term], weights[by_term]), order
+
+
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`docs` without those that score 0.5 or more; all columns stay."""
     return score_documents(docs, labels).filter("score < 0.5").select("doc.*")

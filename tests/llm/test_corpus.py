@@ -174,6 +174,37 @@ def test_toxic_examples_are_found_again(spark, empty):
     assert toxicity.score_documents(empty, labels).isEmpty() and toxicity.score_documents(docs, labels.limit(0)).count() == 301
 
 
+def test_block_index_finds_the_nearest_vectors():
+    """Whatever blocks stay closed, the nearest and their cosines are those of a full comparison."""
+    rng = np.random.default_rng(3)
+    kinds = rng.random((6, 300)) ** 12  # six kinds of vectors, so that blocks of like ones differ
+    dense = (kinds[rng.integers(0, 6, 900)] * (rng.random((900, 300)) < 0.3)).astype(np.float32)
+    dense[5], dense[7] = 0, dense[6]
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+    dense = dense[:, np.argsort(-(dense > 0).sum(axis=0), kind="stable")]
+    examples, asked = dense[:700], dense[650:]
+    examples = examples[toxicity.order_by_likeness(examples)]
+    terms, rows = np.nonzero(examples.T)
+    index = toxicity.Index(rows, terms, examples[rows, terms], len(examples), 300)
+    opened, add = [], index._open
+    index._open = lambda cosines, vectors, which: (opened.append(which.mean()), add(cosines, vectors, which))
+    texts, found = np.nonzero(asked)
+    got, exact = index.cosines(texts, found, asked[texts, found], len(asked), 15), asked @ examples.T
+    assert np.allclose(np.sort(got, axis=1)[:, -15:], np.sort(exact, axis=1)[:, -15:], atol=1e-5) and (got <= exact + 1e-5).all()
+    assert sum(opened) < 0.9
+
+
+def test_trust_follows_the_labels_and_holds_to_the_votes_when_few():
+    rng = np.random.default_rng(4)
+    truth = rng.random(20000)
+    toxic = (rng.random(20000) < truth).astype(int)
+    timid = 1 / (1 + np.exp(-(toxicity.log_odds(truth) / 2 - 1)))  # the same order, but the wrong chances
+    slope, shift = toxicity.fit_trust(timid, toxic, np.ones(20000))
+    assert abs(slope - 2) < 0.1 and abs(shift - 2) < 0.15
+    slope, shift = toxicity.fit_trust(np.array([0.2, 0.7]), np.array([1, 0]), np.ones(2))
+    assert abs(slope - 1) < 0.2 and abs(shift) < 0.2
+
+
 def test_copy_of_a_toxic_example_is_toxic_whatever_its_words(spark):
     draw = random.Random(6)
     text = lambda i: " ".join(f"{draw.choice('abcdefgh')}{draw.randrange(400)}" for _ in range(60)) + f" only{i}"
