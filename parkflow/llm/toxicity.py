@@ -130,14 +130,13 @@ class Index:
     keeps the greatest weights, which bound what they can add to any cosine in it.
     """
 
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int, known: int):
-        """Row, term and weight of each entry of `count` vectors over `known` terms; entries stand in the order of terms."""
-        size = np.bincount(terms, minlength=known)
-        self._rows, self._weights, self._start, self._known, self._count = rows, weights, np.append(0, np.cumsum(size)), known, count
+    def __init__(self, rows: np.ndarray, weights: np.ndarray, size: np.ndarray, count: int):
+        """Row and weight of each entry of `count` vectors, in the order of terms; `size` is how many entries each term has."""
+        self._rows, self._weights, self._start, self._known, self._count = rows, weights, np.append(0, np.cumsum(size)), len(size), count
         self._frequent = int(np.count_nonzero(size >= max(1, FREQUENT * count)))
         cut = self._start[self._frequent]
         self._matrix = np.zeros((count, self._frequent), np.float32)
-        self._matrix[rows[:cut], terms[:cut]] = weights[:cut]
+        self._matrix[rows[:cut], np.repeat(np.arange(self._frequent), size[:self._frequent])] = weights[:cut]
         self._blocks = np.arange(0, count, BLOCK)
         self._greatest = np.maximum.reduceat(self._matrix, self._blocks).T if count else np.zeros((self._frequent, 0), np.float32)
 
@@ -284,6 +283,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
 
     vectors = examples.mapInArrow(weigh, f"doc_id {id_type}, toxic int, terms binary, weights binary").toArrow().sort_by("doc_id")
     entries, order = _make_entries(vectors, len(keys))
+    entries = docs.sparkSession.sparkContext.broadcast(entries)  # of 2 * EXAMPLES vectors at most
     ids, toxic = [vectors["doc_id"][i].as_py() for i in order.tolist()], vectors["toxic"].to_numpy()[order].astype(int)
     del vectors
     # The drawn examples stand for all labels of their class.
@@ -297,7 +297,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
 
     def judge_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the other examples say of each."""
-        index, place = Index(*entries, len(ids), len(keys)), {i: n for n, i in enumerate(ids)}
+        index, place = Index(*entries.value, len(ids)), {i: n for n, i in enumerate(ids)}
         for batch in rows_of(batches, 250):
             rows = [row.values.to_numpy() for row in batch.column("terms")]
             text, term = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), numbers[np.searchsorted(keys, np.concatenate(rows))]
@@ -312,7 +312,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
     slope, shift = fit_trust(judged["votes"].to_numpy(), toxic, stand_for[toxic]) if 0 < everywhere < 1 else (1.0, 0.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, index = Terms(keys, numbers), Index(*entries, len(ids), len(keys))
+        count, index = Terms(keys, numbers), Index(*entries.value, len(ids))
         for batch in rows_of(batches, 250):
             votes, evidence = [], []
             text, term, n = count(as_bytes(batch.column("text")))
@@ -338,11 +338,11 @@ def _make_entries(vectors: pa.Table, known: int) -> tuple[tuple[np.ndarray, np.n
         row[t[t < len(row)]] = w[t < len(row)]
     order = order_by_likeness(frequent)
     if not len(order):
-        return (np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32)), order
-    rows = np.repeat(np.arange(len(order), dtype=np.int32), [len(terms[i]) for i in order])
+        return (np.zeros(0, np.uint16), np.zeros(0, np.float32), np.zeros(known, np.int32)), order
+    rows = np.repeat(np.arange(len(order), dtype=np.min_scalar_type(len(order))), [len(terms[i]) for i in order])
     terms, weights = np.concatenate([terms[i] for i in order]), np.concatenate([weights[i] for i in order])
     by_term = np.argsort(terms, kind="stable")
-    return (rows[by_term], terms[by_term], weights[by_term]), order
+    return (rows[by_term], weights[by_term], np.bincount(terms, minlength=known).astype(np.int32)), order
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -185,7 +185,7 @@ def test_block_index_finds_the_nearest_vectors():
     examples, asked = dense[:700], dense[650:]
     examples = examples[toxicity.order_by_likeness(examples)]
     terms, rows = np.nonzero(examples.T)
-    index = toxicity.Index(rows, terms, examples[rows, terms], len(examples), 300)
+    index = toxicity.Index(rows, examples[rows, terms], np.bincount(terms, minlength=300), len(examples))
     opened, add = [], index._open
     index._open = lambda cosines, vectors, which: (opened.append(which.mean()), add(cosines, vectors, which))
     texts, found = np.nonzero(asked)
