@@ -10,6 +10,7 @@ within their length, then find their places in the plan.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -41,20 +42,29 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._memo: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str) -> bytes:
-        first, *rest = _CUT.split(text)
-        memo, out = self._memo, [self._ids(first)]
-        for part in rest:
-            ids = memo.get(part)
-            if ids is None:
-                ids = self._ids(" " + part)
-                if len(memo) < _MEMO_PARTS and len(part) <= _MEMO_CHARS:
-                    memo[part] = ids
-            out.append(ids)
-        return b"".join(out)
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        memo, firsts, rests = self._memo, [], []
+        for text in texts:
+            first, *rest = _CUT.split(text)
+            firsts.append(first)
+            rests.append(rest)
+        new = list(set().union(*rests).difference(memo))
+        ids = self._ids(firsts + [f" {part}" for part in new])
+        memo.update(zip(new, ids[len(firsts):], strict=True))
+        out = [b"".join([first, *map(memo.__getitem__, rest)]) for first, rest in zip(ids, rests, strict=False)]
+        for part in new:
+            if len(part) > _MEMO_CHARS or len(memo) > _MEMO_PARTS:
+                del memo[part]
+        return out
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of a Python worker, which its tasks share with all that it remembers."""
+    return Encoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -64,11 +74,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TO
     than `length` ids is cut so that all its pieces but the first are full.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        for batch in rows_of(batches, 1000):
+        encode, end = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        for batch in rows_of(batches, 200):
             rows = []
-            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = encode(text or "") + end
+            for key, ids in zip(batch.column("doc_id").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()]), strict=True):
+                ids += end
                 total = len(ids) // 4
                 cuts = [0, *range(total % length or min(total, length), total, length), total]
                 rows += [(key, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
