@@ -16,11 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import desk, exits, ingest, listings, occupancy, profile, sessions, shifts, sweeps, tickets
-from .plans import daily, dashboard, desk_outcomes, desk_replay, shift_close, ticket_rebuild
+from .plans import daily, dashboard, desk_outcomes, desk_replay, shift_close, spot_replacement, ticket_rebuild
 from .streaming import entries, lifecycle, overstays, traffic
 
 MODULES = [tickets, sessions, occupancy, shifts, ingest, exits, desk, profile, listings, sweeps, daily, dashboard, desk_replay,
-           shift_close, ticket_rebuild, desk_outcomes, entries, traffic, overstays, lifecycle]
+           shift_close, ticket_rebuild, desk_outcomes, spot_replacement, entries, traffic, overstays, lifecycle]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
