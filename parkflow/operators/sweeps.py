@@ -83,3 +83,31 @@ def run_daily_peak_occupancy(spark: SparkSession, root: str) -> DataFrame:
 def run_double_booked_spots(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return double_booked_spots(t.parking_sessions, t.parking_spots)
+
+
+def unattended_periods(shifts: DataFrame, tickets: DataFrame, as_of: Column) -> DataFrame:
+    """Longest times without any running shift in which vehicles entered, with those vehicles and their fees.
+
+    An entry is unattended if all shifts that began by then have ended. The last end so far and the next begin
+    are looked up within the hour, and beyond it in one row per hour.
+    """
+    begins = shifts.select(F.col("start_ts").alias("ts"), F.coalesce("end_ts", as_of).alias("end")).filter("end >= ts").withColumn("begin", F.col("ts"))
+    fee = F.when(F.col("exit_ts").isNotNull(), F.col("fee"))
+    entries = (once_per_id(tickets.select("id", "entry_ts", "exit_ts", "fee")).filter("entry_ts IS NOT NULL")
+               .groupBy(F.col("entry_ts").alias("ts")).agg(F.count("*").alias("vehicles"), F.sum(fee).alias("revenue")))
+    times = begins.unionByName(entries, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
+    hours = times.groupBy("hour").agg(F.max("end").alias("end"), F.min("begin").alias("begin"))
+    in_order = Window.orderBy("hour")  # one row per hour
+    hours = hours.select("hour", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("ended_before"),
+                         F.min("begin").over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("begins_after"))
+    within = Window.partitionBy("hour").orderBy("ts")
+    found = times.withColumn("ended", F.max("end").over(within.rangeBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
+        "next", F.min("begin").over(within.rangeBetween(Window.currentRow, Window.unboundedFollowing)))
+    found = found.filter("vehicles IS NOT NULL").join(hours, "hour").withColumn("from_ts", F.greatest("ended", "ended_before"))
+    return (found.filter("from_ts IS NULL OR from_ts < ts").groupBy("from_ts", F.coalesce("next", "begins_after").alias("to_ts"))
+            .agg(F.sum("vehicles").alias("vehicles"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue")))
+
+
+def run_unattended_periods(spark: SparkSession, root: str, as_of: str = "2025-03-24 18:00:00") -> DataFrame:
+    t = Tables(spark, root)
+    return unattended_periods(t.shifts, t.gate_tickets, F.lit(as_of).cast("timestamp_ntz"))
