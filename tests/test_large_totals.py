@@ -41,3 +41,10 @@ def test_end_shifts(spark, root, tmp_path, run):
     assert (ended.accepted, ended.shift_id, ended.total_vehicles, ended.total_revenue) == (True, 5, 2, None)
     assert [r["__full_revenue"] for r in written(spark, out, "outcomes")] == [FULL]
     assert [(r.id, r.total_vehicles, r.is_active) for r in written(spark, out, "shifts")] == [(5, 2, False)]
+
+
+def test_replay(spark, root, tmp_path):
+    out = str(tmp_path / "out")
+    assert [(r.request_id, r.accepted) for r in desk_replay.run_desk_request_replay(spark, root, out).collect()] == [(9, True)]
+    assert [r["__full_revenue"] for r in written(spark, out, "shift_ends")] == [FULL]
+    assert [(r.id, r.total_vehicles) for r in written(spark, out, "final/shifts")] == [(5, 2)]
