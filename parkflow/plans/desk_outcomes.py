@@ -311,7 +311,8 @@ def desk_request_outcomes(spark: SparkSession, t: Tables, base: str) -> DataFram
     new_staff = forms["operators"].join(accepted, "request_id").select(c("request_id").alias("id"), "username", *(F.coalesce(x, F.lit("")).alias(x) for x in ("first_name", "last_name", "email")))
     snapshots.write_parquet(t.operators.unionByName(new_staff).join(alive["operators"], "id", "left_semi"), f"{base}/operators")
     snapshots.write_parquet(_new_spots(t.parking_spots, spot_forms, edits, done, accepted), f"{base}/parking_spots")
-    shifts = save("shifts", _new_shifts(t, requests, on_shift))
+    shift_ends = save("shift_ends", _ended_shifts(t, requests, on_shift))
+    shifts = save("shifts", _new_shifts(t, requests, on_shift, shift_ends))
     left = fired.select("operator_id", moment.alias("left"))
     kept = shifts.join(left, "operator_id", "left").filter(c("left").isNull() | (F.struct("start_ts", c("id")) > c("left")))
     kept = save("shifts_kept", kept.select(shifts.columns))
@@ -329,17 +330,25 @@ def _new_spots(spots: DataFrame, forms: DataFrame, edits: DataFrame, done: DataF
     return edited.join(left, "id").withColumn("status", F.col("now")).select(spots.columns)
 
 
-def _new_shifts(t: Tables, requests: DataFrame, found: DataFrame) -> DataFrame:
-    """All shifts with those opened and ended; an ended one has the totals of the tickets entered during it."""
-    acts = found.filter("shift_id IS NOT NULL").join(requests.select("request_id", "ts", "action", "payload"), "request_id")
-    started = acts.filter("action = 'SHIFT_START'").select("shift_id", "operator_id", "start_ts", F.lit(True).alias("accepted"))
-    ends = acts.filter("action = 'SHIFT_END'")
+def _shift_requests(requests: DataFrame, found: DataFrame, action: str) -> DataFrame:
+    return found.filter("shift_id IS NOT NULL").join(requests.filter(F.col("action") == action).select("request_id", "ts", "payload"), "request_id")
+
+
+def _ended_shifts(t: Tables, requests: DataFrame, found: DataFrame) -> DataFrame:
+    """Shifts that requests end, with the totals of the tickets entered during them; `full_revenue` holds totals of any size."""
+    ends = _shift_requests(requests, found, "SHIFT_END")
     tickets = once_per_id(t.gate_tickets.select("id", "entry_ts", "exit_ts", "fee"))
     totals = totals_in_ranges(ends.select("shift_id", "start_ts", F.col("ts").alias("range_end")), tickets,
                               {"n": F.lit(1), "revenue": F.when(F.col("exit_ts").isNotNull(), F.col("fee"))})
-    ended = ends.join(totals, "shift_id", "left").select(
+    total = F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)")
+    return ends.join(totals, "shift_id", "left").select(
         "shift_id", F.lit(True).alias("accepted"), F.col("ts").alias("end_ts"), desk.text_fields(F.col("payload"), ["notes"])["notes"].alias("notes"),
-        F.coalesce("n", F.lit(0)).cast("int").alias("total_vehicles"), F.coalesce("revenue", F.lit(0)).cast("decimal(10,2)").alias("total_revenue"))
+        F.coalesce("n", F.lit(0)).cast("int").alias("total_vehicles"), desk.stored_revenue(total).alias("total_revenue"), total.alias("full_revenue"))
+
+
+def _new_shifts(t: Tables, requests: DataFrame, found: DataFrame, ended: DataFrame) -> DataFrame:
+    """All shifts with those opened and ended."""
+    started = _shift_requests(requests, found, "SHIFT_START").select("shift_id", "operator_id", "start_ts", F.lit(True).alias("accepted"))
     return desk.shifts_after(t.shifts, started, ended)
 
 

@@ -48,3 +48,10 @@ def test_replay(spark, root, tmp_path):
     assert [(r.request_id, r.accepted) for r in desk_replay.run_desk_request_replay(spark, root, out).collect()] == [(9, True)]
     assert [r["__full_revenue"] for r in written(spark, out, "shift_ends")] == [FULL]
     assert [(r.id, r.total_vehicles) for r in written(spark, out, "final/shifts")] == [(5, 2)]
+
+
+def test_replay_with_reasons(spark, root, tmp_path):
+    out = str(tmp_path / "out")
+    assert [(r.request_id, r.accepted) for r in desk_outcomes.run_desk_request_replay_outcomes(spark, root, out).collect()] == [(9, True)]
+    assert [r.full_revenue for r in written(spark, out, "replay/shift_ends")] == [FULL]
+    assert [(r.id, r.total_vehicles) for r in written(spark, out, "shifts")] == [(5, 2)]
