@@ -128,9 +128,10 @@ def next_at_or_after(probes: DataFrame, events: DataFrame, keys: Sequence[str],
                      out: str, bucket_unit: str = "day") -> DataFrame:
     """Add `out` = the earliest event time >= the probe's time among events with the same keys (as-of join).
 
-    Inside each (keys, time bucket) a forward-looking window finds the next event in
-    the bucket; a per-bucket minimum, carried backwards over the few buckets of each
-    key, supplies the next event when the probe's own bucket has none after it.
+    Inside each (keys, time bucket) a running minimum in falling time order finds the
+    next event in the bucket; a per-bucket minimum, carried backwards over the few
+    buckets of each key, supplies the next event when the probe's own bucket has none
+    after it. (A frame that runs to the end would be worked out anew for each row.)
     """
     keys = list(keys)
     b = "__bucket"
@@ -141,15 +142,15 @@ def next_at_or_after(probes: DataFrame, events: DataFrame, keys: Sequence[str],
                       F.col(event_ts).alias("__t"), F.lit(1).alias("__kind"),
                       F.lit(None).cast(row_type).alias("__row")).filter(F.col("__t").isNotNull())
     u = p.unionByName(e)
-    w = (Window.partitionBy(*keys, b).orderBy("__t", "__kind")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    w = (Window.partitionBy(*keys, b).orderBy(F.desc("__t"), F.desc("__kind"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     u = u.withColumn("__in_bucket", F.min(F.when(F.col("__kind") == 1, F.col("__t"))).over(w))
     hits = u.filter(F.col("__kind") == 0)
     per_bucket = e.groupBy(*keys, b).agg(F.min("__t").alias("__bmin"))
     spine = hits.select(*keys, b).distinct().unionByName(per_bucket.select(*keys, b)).distinct()
     spine = spine.join(per_bucket, [*keys, b], "left")
     later = spine.withColumn("__later", F.min("__bmin").over(
-        Window.partitionBy(*keys).orderBy(b).rowsBetween(1, Window.unboundedFollowing))).select(*keys, b, "__later")
+        Window.partitionBy(*keys).orderBy(F.desc(b)).rowsBetween(Window.unboundedPreceding, -1))).select(*keys, b, "__later")
     cond = [hits[k].eqNullSafe(later[k]) for k in keys] + [hits[b] == later[b]]
     j = hits.join(later, cond, "left")
     return j.select("__row.*", F.coalesce(hits["__in_bucket"], later["__later"]).alias(out))

@@ -97,12 +97,11 @@ def unattended_periods(shifts: DataFrame, tickets: DataFrame, as_of: Column) ->
                .groupBy(F.col("entry_ts").alias("ts")).agg(F.count("*").alias("vehicles"), F.sum(fee).alias("revenue")))
     times = begins.unionByName(entries, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
     hours = times.groupBy("hour").agg(F.max("end").alias("end"), F.min("begin").alias("begin"))
-    in_order = Window.orderBy("hour")  # one row per hour
-    hours = hours.select("hour", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("ended_before"),
-                         F.min("begin").over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("begins_after"))
-    within = Window.partitionBy("hour").orderBy("ts")
-    found = times.withColumn("ended", F.max("end").over(within.rangeBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
-        "next", F.min("begin").over(within.rangeBetween(Window.currentRow, Window.unboundedFollowing)))
+    # What comes later is looked up in falling order: a frame that runs to the end is worked out anew for each row.
+    others = lambda order: Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)  # one row per hour
+    hours = hours.select("hour", F.max("end").over(others(F.asc("hour"))).alias("ended_before"), F.min("begin").over(others(F.desc("hour"))).alias("begins_after"))
+    within = lambda order: Window.partitionBy("hour").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = times.withColumn("ended", F.max("end").over(within(F.asc("ts")))).withColumn("next", F.min("begin").over(within(F.desc("ts"))))
     found = found.filter("vehicles IS NOT NULL").join(hours, "hour").withColumn("from_ts", F.greatest("ended", "ended_before"))
     return (found.filter("from_ts IS NULL OR from_ts < ts").groupBy("from_ts", F.coalesce("next", "begins_after").alias("to_ts"))
             .agg(F.sum("vehicles").alias("vehicles"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue")))

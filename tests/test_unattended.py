@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parkflow.operators import sweeps
-from parkflow.sources.tables import Tables
+from parkflow.operators.ranking import next_at_or_after
+from parkflow.sources.tables import SCHEMAS, Tables
 
 AS_OF = dt.datetime(2025, 3, 24, 18)
 
@@ -32,3 +33,12 @@ def test_unattended_periods(spark, data_dir, name, kept):
     got = sweeps.unattended_periods(shifts, t.gate_tickets, F.lit(AS_OF).cast("timestamp_ntz")).collect()
     assert {tuple(r) for r in got} == looked_up(shifts.collect(), t.gate_tickets.collect()) and len(got) == len({r.from_ts for r in got})
     assert got or kept == "true"
+
+
+def test_later_shifts_are_found_in_one_pass(spark):
+    """A window frame that runs to the end of an hour is worked out anew for each of its rows."""
+    shifts, tickets = (spark.createDataFrame([], SCHEMAS[name]) for name in ("shifts", "gate_tickets"))
+    times = spark.createDataFrame([], "id int, ts timestamp_ntz")
+    for found in (sweeps.unattended_periods(shifts, tickets, F.lit(AS_OF).cast("timestamp_ntz")), next_at_or_after(times, times, ["id"], "ts", "ts", "next")):
+        plan = found._jdf.queryExecution().analyzed().toString().lower()
+        assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
