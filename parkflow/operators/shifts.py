@@ -226,9 +226,12 @@ def shift_report_detail(sessions: DataFrame, vehicles: DataFrame, spots: DataFra
 
 def export_shift_report(shifts: DataFrame, operators: DataFrame, sessions: DataFrame, vehicles: DataFrame,
                         spots: DataFrame, path: str) -> DataFrame:
-    """Write the shift summary and the per-shift session detail under `path`; return the summary."""
+    """Write the shift summary and the per-shift session detail, one file per shift, under `path`; return the summary."""
     summary = snapshots.write_and_reload(shift_report_summary(shifts, operators), path + "/summary")
-    snapshots.write_parquet(shift_report_detail(sessions, vehicles, spots), path + "/detail", partition_by=["shift_id"])
+    # A shift's sessions are brought together first; else every task would write a file for nearly every shift.
+    tasks = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    detail = shift_report_detail(sessions, vehicles, spots).repartition(tasks, "shift_id")
+    snapshots.write_parquet(detail, path + "/detail", partition_by=["shift_id"])
     return summary
 
 

@@ -5,7 +5,7 @@ import json
 import os
 
 from parkflow.operators import sessions, shifts, tickets
-from parkflow.sources.tables import Tables
+from parkflow.sources.tables import SCHEMAS, Tables
 
 
 def test_notification_lines_read_back(spark, sf0001, tmp_path):
@@ -30,6 +30,15 @@ def test_shift_report_files(spark, sf0001, tmp_path):
     assert len(folders) == t.parking_sessions.filter("shift_id IS NOT NULL").select("shift_id").distinct().count()
 
 
+def test_shift_report_has_one_file_per_shift(spark, tmp_path):
+    sessions = spark.range(60, numPartitions=6).selectExpr("id", "id % 3 shift_id", "1L vehicle_id", "1L spot_id", "timestamp_ntz'2025-01-01 08:00' entry_ts",
+                                                           "timestamp_ntz'2025-01-01 09:00' exit_ts", "1.00BD fee")
+    empty = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("shifts", "operators", "vehicles", "parking_spots")}
+    shifts.export_shift_report(empty["shifts"], empty["operators"], sessions, empty["vehicles"], empty["parking_spots"], str(tmp_path / "report"))
+    assert spark.read.parquet(str(tmp_path / "report/detail")).count() == 60
+    assert len(glob.glob(str(tmp_path / "report/detail/shift_id=*/*.parquet"))) == 3
+
+
 def test_ticket_copy_and_empty_source(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     copy = tickets.snapshot_tickets(t.gate_tickets, str(tmp_path / "copy"))
@@ -43,7 +52,6 @@ def test_ticket_copy_and_empty_source(spark, sf0001, tmp_path):
 
 def test_exit_snapshot_closes_exactly_the_matched_tickets(spark, sf0001, tmp_path):
     from parkflow.operators import exits
-    from parkflow.sources.tables import SCHEMAS
 
     out = str(tmp_path / "exit")
     closed = {r["id"]: r for r in exits.run_vehicle_exit(spark, sf0001, out).collect()}
