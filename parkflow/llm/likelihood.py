@@ -27,9 +27,8 @@ NAMED = 2000
 GROUPS = 64
 LISTED = 200_000
 SMOOTHING = 0.1
-#: The model trains on all training text in ROUNDS averaged rounds. Up to FEW_TOKENS tokens serve in every round, more are dealt out to them.
+#: The model trains on all training text in ROUNDS averaged rounds, to which the documents are dealt out.
 ROUNDS = 3
-FEW_TOKENS = 160_000
 #: Stands for the end of a document among the words; no word holds a blank.
 END = " "
 _COUNTED_AT_ONCE = 300_000
@@ -122,7 +121,7 @@ def train_model(docs: DataFrame, lexicon: Lexicon, tokens: int) -> tuple[dict[st
     model, cuts = recurrent.new_model(lexicon.counts), recurrent.token_classes(lexicon.counts)
     shown = 0
     for number in range(ROUNDS if tokens else 0):
-        rows = docs if tokens <= FEW_TOKENS else docs.filter(F.pmod(F.xxhash64(F.lit("train"), "doc_id", "text"), F.lit(ROUNDS)) == number)
+        rows = docs.filter(F.pmod(F.xxhash64(F.lit("train"), "doc_id", "text"), F.lit(ROUNDS)) == number)
 
         def run(batches: Iterator[pa.RecordBatch], model: dict[str, np.ndarray] = model) -> Iterator[pa.RecordBatch]:
             seen = 0

@@ -243,6 +243,12 @@ def test_model_trains_on_all_text(spark):
     assert shown == total == 1800 * 101 and all(np.isfinite(v).all() for v in model.values())
 
 
+def test_model_sees_each_text_once_in_a_small_corpus(spark):
+    docs = spark.range(90).selectExpr("id doc_id", "repeat(concat('a b c d', id % 7, ' '), 25) text")
+    counts = likelihood.word_counts(docs)
+    assert likelihood.train_model(docs, likelihood.make_lexicon(counts), 90 * 101)[1] == 90 * 101
+
+
 def test_null_and_repeated_ids(spark):
     odd = spark.createDataFrame([(None, "a b c d", None, 1, 2), (1, None, None, 1, 2), (1, None, None, 1, 2), (1, "a b c d", "s", 1, 2)], DOCS)
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
