@@ -11,6 +11,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -91,8 +92,7 @@ class Lexicon:
         """Token numbers of a text with its end, the list places of its listed words, and its other words."""
         words = words_of(text)
         words.append(END.encode())
-        find = self.words.get
-        places = np.array([find(w, -1) for w in words])
+        places = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         other = np.flatnonzero(places < 0)
         tokens = self.token[places] if len(self.token) else np.full(len(words), self.end, np.int32)
         rare = [words[i] for i in other.tolist()]

@@ -235,6 +235,14 @@ def test_model_learns_order_and_keeps_probabilities(docs, empty, rows):
     assert likelihood.score_documents(empty).isEmpty()
 
 
+def test_network_trains_on_the_last_tokens():
+    """Text whose length doesn't divide evenly among the lanes; token 2 stands only at its end."""
+    counts, text = np.array([640.0, 640.0, 31.0]), np.append(np.arange(1280) % 2, np.full(31, 2)).astype(np.int32)
+    model = recurrent.new_model(counts)
+    trained = recurrent.train(model, recurrent.token_classes(counts), text, 0)
+    assert all(np.isfinite(v).all() for v in trained.values()) and (trained["input"][2] != model["input"][2]).any()
+
+
 def test_model_trains_on_all_text(spark):
     docs = spark.range(1800).selectExpr("id doc_id", "repeat(concat('a b c d', id % 7, ' '), 25) text").repartition(4)
     counts = likelihood.word_counts(docs)
