@@ -146,3 +146,37 @@ def test_daily_traffic_windows(spark, sf0001):
     assert got.keys() == expected.keys()
     for k, (n_in, n_out, rev) in expected.items():
         assert got[k][:2] == (n_in, n_out) and abs(got[k][2] - rev) < 1e-6 and got[k][3] == k + dt.timedelta(days=1)
+
+
+class _State:
+    """A made-up state variable that counts its calls."""
+    calls = 0
+
+    def __init__(self):
+        self.value = None
+
+    def _call(self, value=None):
+        _State.calls += 1
+        return value
+
+    exists = lambda self: self._call(self.value is not None)
+    get = lambda self: self._call(self.value)
+    clear = lambda self: self._call(setattr(self, "value", None))
+    update = lambda self, value: self._call(setattr(self, "value", value))
+    appendList = lambda self, rows: self._call(setattr(self, "value", [*(self.value or []), *rows]))
+
+
+def test_neighbouring_tickets_share_their_state_calls():
+    class Handle:
+        getValueState = getListState = lambda self, name, schema: _State()
+
+    at, _State.calls = dt.datetime(2025, 1, 1), 0
+    router = lifecycle.TicketRouter()
+    router.init(Handle())
+    ticket = lambda i: lifecycle.EVENT("ticket", i, at, i, None, f"B {i}", f"B{i}", at, False)
+    leave = lambda i: lifecycle.EVENT("exit", 900 + i, at, i, None, None, None, None, False)
+    send = lambda *rows: [(r.event_id, r.plate, r.entry_ts) for r in router.handleInputRows((0,), iter(rows), None)]
+    assert send(leave(1), leave(2)) == [(901, None, None), (902, None, None)]
+    assert send(ticket(1), *map(ticket, range(3, 60)))[-1] == (901, "B 1", at)
+    assert send(leave(3), ticket(2), ticket(2)) == [(2, "B 2", at), (903, "B 3", at), (902, "B 2", at)]
+    assert _State.calls < 15
