@@ -44,15 +44,18 @@ _PUNCTUATION = string.punctuation.encode()
 _OTHERS = 1 << 20
 
 
-def terms_of(word: bytes) -> list[str]:
-    """The terms a word counts for: itself, and its first letters marked with a star."""
-    text = word.strip(_PUNCTUATION).decode()
-    return [text, *(f"{text[:n]}*" for n in PREFIXES if len(text) >= n)] if text else []
+def term_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes that stand for the terms of words, so that no task needs a list of texts, and which of them are there.
 
-
-def term_keys(word: bytes) -> list[int]:
-    """64-bit hashes that stand for the terms of a word, so that no task needs a list of texts."""
-    return [xxhash.xxh64_intdigest(term) for term in terms_of(word)]
+    Each row has the word itself, without punctuation around it, and its beginnings of the lengths in `PREFIXES`.
+    """
+    texts, digest = [word.strip(_PUNCTUATION).decode() for word in words], xxhash.xxh64_intdigest
+    there = np.fromiter(map(len, texts), np.int64, len(texts))[:, None] >= np.array([1, *PREFIXES])
+    keys = np.zeros(there.shape, np.uint64)
+    keys[there[:, 0], 0] = [digest(text) for text in texts if text]
+    for column, n in enumerate(PREFIXES, 1):
+        keys[there[:, column], column] = [digest(text[:n] + "*") for text in texts if len(text) >= n]
+    return keys.view(np.int64), there
 
 
 class Terms:
@@ -63,40 +66,50 @@ class Terms:
         self._places: dict[bytes, int] = {}
         self._terms = array("i")  # numbers of each word's terms, filled up with -1
 
-    def _add(self, words: list[list[int]]) -> None:
+    def _add(self, words: list[bytes]) -> None:
         """Numbers the terms of new words."""
-        width = 1 + len(PREFIXES)
-        there = np.arange(width) < np.array([len(w) for w in words])[:, None]
-        keys = np.array([k for w in words for k in w], np.uint64).view(np.int64)
-        found = np.searchsorted(self._keys, keys)
+        keys, there = term_keys(words)
+        terms = np.full(keys.shape, -1, np.int32)
+        keys = keys[there]
         numbers = (self.known + (keys & (_OTHERS - 1))).astype(np.int32)
         if self.known:
-            found = np.minimum(found, self.known - 1)
+            found = np.minimum(np.searchsorted(self._keys, keys), self.known - 1)
             numbers = np.where(self._keys[found] == keys, self._numbers[found], numbers)
-        terms = np.full((len(words), width), -1, np.int32)
         terms[there] = numbers
         self._terms.frombytes(terms.tobytes())
 
-    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, term number and count of each term in each text, sorted by text and term."""
+    def _look_up(self, texts: list[bytes], once: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and terms of each word, or with `once` of each different word of a text."""
         if len(self._places) > _MEMO:
             self._places, self._terms = {}, array("i")
         known, places, sizes, new = self._places, [], [], []
         for text in texts:
             words = text.lower().split()
-            for word in set(words).difference(known):
+            different = set(words)
+            for word in different.difference(known):
                 known[word] = len(known)
-                new.append(term_keys(word))
+                new.append(word)
+            words = different if once else words
             places += map(known.__getitem__, words)
             sizes.append(len(words))
         if new:
             self._add(new)
         terms = np.frombuffer(self._terms, np.int32).reshape(-1, 1 + len(PREFIXES))[np.array(places, np.int64)]
+        return np.repeat(np.arange(len(texts)), sizes), terms
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, term number and count of each term in each text, sorted by text and term."""
+        text, terms = self._look_up(texts, once=False)
         span = self.known + _OTHERS
-        keys = (np.repeat(np.arange(len(texts)) * span, sizes)[:, None] + terms)[terms >= 0]
-        keys, counts = np.unique(keys, return_counts=True)
+        keys, counts = np.unique((text[:, None] * span + terms)[terms >= 0], return_counts=True)
         return keys // span, keys % span, counts
 
+    def documents(self, texts: list[bytes]) -> np.ndarray:
+        """In how many of `texts` each known term occurs."""
+        text, terms = self._look_up(texts, once=True)
+        keys = np.sort((text[:, None] * self.known + terms)[(terms >= 0) & (terms < self.known)])
+        return np.bincount(keys[np.diff(keys, prepend=-1) > 0] % self.known, minlength=self.known)
+
 
 def weighted(texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """The weights of counted terms, so that the vector of each text has length 1; the last of `weight` is for unknown terms."""
@@ -134,9 +147,9 @@ class Index:
         """Row and weight of each entry of `count` vectors, in the order of terms; `size` is how many entries each term has."""
         self._rows, self._weights, self._start, self._known, self._count = rows, weights, np.append(0, np.cumsum(size)), len(size), count
         self._frequent = int(np.count_nonzero(size >= max(1, FREQUENT * count)))
-        cut = self._start[self._frequent]
         self._matrix = np.zeros((count, self._frequent), np.float32)
-        self._matrix[rows[:cut], np.repeat(np.arange(self._frequent), size[:self._frequent])] = weights[:cut]
+        for term, (a, b) in enumerate(zip(self._start[:self._frequent], self._start[1:], strict=False)):  # one by one, to hold no second copy
+            self._matrix[rows[a:b], term] = weights[a:b]
         self._blocks = np.arange(0, count, BLOCK)
         self._greatest = np.maximum.reduceat(self._matrix, self._blocks).T if count else np.zeros((self._frequent, 0), np.float32)
 
@@ -221,7 +234,8 @@ def _count_example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in rows_of(batches, 100):
         terms, counts = [], []
         for text in as_bytes(batch.column("text")):
-            found, n = np.unique(np.array([k for w in text.lower().split() for k in term_keys(w)], np.uint64).view(np.int64), return_counts=True)
+            keys, there = term_keys(text.lower().split())
+            found, n = np.unique(keys[there], return_counts=True)
             terms.append(found)
             counts.append(n.astype(np.int32))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(terms, pa.list_(pa.int64())),
@@ -256,12 +270,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, documents = Terms(keys, numbers), np.zeros(len(keys) + 1, np.int64)
         for batch in rows_of(batches, 250):
-            terms = count(as_bytes(batch.column("text")))[1]
-            documents += np.bincount(terms[terms < len(keys)], minlength=len(documents))
+            documents[:-1] += count.documents(as_bytes(batch.column("text")))
             documents[-1] += batch.num_rows
         some = np.flatnonzero(documents)
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(documents[some])], ["term", "n"])
 
+    del found
     documents = np.zeros(len(keys) + 1)
     if len(keys):
         found = docs.select("text").mapInArrow(count_documents, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
@@ -315,28 +329,30 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
         count, index = Terms(keys, numbers), Index(*entries.value, len(ids))
         for batch in rows_of(batches, 250):
             votes, evidence = [], []
-            text, term, n = count(as_bytes(batch.column("text")))
+            doc = batch.column("doc")
+            text, term, n = count(as_bytes(doc.field("text")))
             for cosines in index.cosines(text, term, weighted(text, term, n, weight), batch.num_rows, NEIGHBOURS):
                 near = nearest(cosines, NEIGHBOURS, order)
                 votes.append(vote(near, cosines))
                 evidence.append([{"doc_id": ids[i], "toxic": int(toxic[i]), "cosine": float(cosines[i])} for i in near[:3].tolist()])
             scores = 1 / (1 + np.exp(-(slope * log_odds(np.array(votes)) + shift))) if 0 < everywhere < 1 else np.array(votes)
-            kind = pa.list_(pa.struct([("doc_id", batch.column("doc_id").type), ("toxic", pa.int32()), ("cosine", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["doc", "score", "evidence"])
+            kind = pa.list_(pa.struct([("doc_id", doc.field("doc_id").type), ("toxic", pa.int32()), ("cosine", pa.float64())]))
+            yield pa.RecordBatch.from_arrays([doc, pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["doc", "score", "evidence"])
 
-    packed = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
+    packed = docs.select(F.struct("*").alias("doc"))
     nothing = packed.select("doc", F.lit(0.0).alias("score"), F.lit(None).cast(f"array<struct<doc_id:{id_type},toxic:int,cosine:double>>").alias("evidence"))
     return packed.mapInArrow(score, nothing.schema)
 
 
 def _make_entries(vectors: pa.Table, known: int) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
     """The entries that `Index` takes, and the row of `vectors` at each of its places."""
-    terms = [np.frombuffer(t.as_py(), np.int32) for t in vectors["terms"]]
-    weights = [np.frombuffer(w.as_py(), np.float32) for w in vectors["weights"]]
+    terms = [np.frombuffer(t.as_buffer(), np.int32) for t in vectors["terms"]]
+    weights = [np.frombuffer(w.as_buffer(), np.float32) for w in vectors["weights"]]
     frequent = np.zeros((len(terms), min(known, 1000)), np.float32)
     for row, t, w in zip(frequent, terms, weights, strict=True):
         row[t[t < len(row)]] = w[t < len(row)]
     order = order_by_likeness(frequent)
+    del frequent
     if not len(order):
         return (np.zeros(0, np.uint16), np.zeros(0, np.float32), np.zeros(known, np.int32)), order
     rows = np.repeat(np.arange(len(order), dtype=np.min_scalar_type(len(order))), [len(terms[i]) for i in order])

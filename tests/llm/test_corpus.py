@@ -263,3 +263,15 @@ def test_null_and_repeated_ids(spark):
     for got in (likelihood.score_documents(odd), repeats.cut_repeats(odd), orderhash.compare_with_next(odd), simhash.near_duplicate_groups(odd),
                 mixing.taken_words(odd.select("doc_id", "source", mixing.word_count().alias("size"))), toxicity.score_documents(odd, labels)):
         assert got.count() == 4
+
+
+def test_terms_of_words_share_beginnings_and_are_counted_once_per_text():
+    keys, there = toxicity.term_keys([b"stupid!", b"stupidity", b"--", b"st\xc3\xbcck", b"a"])
+    assert there.sum(axis=1).tolist() == [5, 6, 0, 4, 1]
+    assert (keys[0] == keys[1]).tolist() == [False, True, True, True, True, False]
+    known = np.unique(keys[:2][there[:2]])
+    texts = [b"stupid stupid stupidity", b"Stupid, a", b"stuck", b""]
+    terms = toxicity.Terms(known, np.arange(len(known)))
+    text, term, _ = terms(texts)
+    assert terms.documents(texts).tolist() == np.bincount(term[term < len(known)], minlength=len(known)).tolist()
+    assert terms.documents(texts)[np.searchsorted(known, keys[0, 1])] == 3
