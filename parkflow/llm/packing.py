@@ -11,6 +11,7 @@ within their length, then find their places in the plan.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import zlib
@@ -41,19 +42,30 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._memo: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._has_blank = np.zeros(max(vocabulary.values()) + 1, bool)  # whether a token starts with a blank, which byte-level BPE writes as \u0120
+        self._has_blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without blanks, each with one before it: encoded as one text, since every word costs more on its own."""
+        ids = self._ids(["".join(f" {word}" for word in words)])[0]
+        starts = np.flatnonzero(self._has_blank[np.frombuffer(ids, "<u4")]) * 4
+        return [ids[a:b] for a, b in itertools.pairwise([*starts.tolist(), len(ids)])]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         memo, firsts, rests = self._memo, [], []
         for text in texts:
             first, *rest = _CUT.split(text)
             firsts.append(first)
             rests.append(rest)
-        new = list(set().union(*rests).difference(memo))
-        ids = self._ids(firsts + [f" {part}" for part in new])
-        memo.update(zip(new, ids[len(firsts):], strict=True))
+        new = set().union(*rests).difference(memo)
+        words, others = [part for part in new if " " not in part], [part for part in new if " " in part]
+        memo.update(zip(words, self._ids_of_words(words), strict=True))
+        ids = self._ids(firsts + [f" {part}" for part in others])
+        memo.update(zip(others, ids[len(firsts):], strict=True))
         out = [b"".join([first, *map(memo.__getitem__, rest)]) for first, rest in zip(ids, rests, strict=False)]
         for part in new:
             if len(part) > _MEMO_CHARS or len(memo) > _MEMO_PARTS:

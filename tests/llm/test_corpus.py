@@ -275,3 +275,13 @@ def test_terms_of_words_share_beginnings_and_are_counted_once_per_text():
     text, term, _ = terms(texts)
     assert terms.documents(texts).tolist() == np.bincount(term[term < len(known)], minlength=len(known)).tolist()
     assert terms.documents(texts)[np.searchsorted(known, keys[0, 1])] == 3
+
+
+def test_new_words_are_encoded_together_and_give_the_ids_of_whole_texts():
+    encode = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    whole, sent = encode._ids, []
+    encode._ids = lambda texts: (sent.extend(texts), whole(texts))[1]
+    # Made-up texts with unusual white space, a special token's name and the letter that stands for a blank in the vocabulary.
+    texts = ["one two three four", "", " ", " a  b \n c d", "a <|endoftext|> b", "a\u3000 b c", "\u00e9 \u0120x \u0120 y", " ".join(f"w{i}" for i in range(500))]
+    assert encode(texts) == whole(texts) == encode(texts)
+    assert len(sent) < 30
