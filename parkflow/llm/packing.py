@@ -10,11 +10,9 @@ within their length, then find their places in the plan.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm.common import keep, read_table, rows_of
+from parkflow.llm.common import MadeByWorkers, keep, read_table, rows_of
 from parkflow.operators.ranking import global_positions
 
 SEQUENCE_TOKENS = 2048
@@ -34,6 +32,12 @@ _MEMO_PARTS = 300_000
 _MEMO_CHARS = 40
 
 
+def _cut(text: str) -> list[str]:
+    """`text` without the single blanks between other characters. Most texts have no other blanks, and a plain split is quicker than the pattern."""
+    parts = text.split(" ")
+    return parts if "" not in parts and parts == list(map(str.strip, parts)) else _CUT.split(text)
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers; frequent parts between blanks are encoded once."""
 
@@ -58,7 +62,7 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         memo, firsts, rests = self._memo, [], []
         for text in texts:
-            first, *rest = _CUT.split(text)
+            first, *rest = _cut(text)
             firsts.append(first)
             rests.append(rest)
         new = set().union(*rests).difference(memo)
@@ -73,20 +77,16 @@ class Encoder:
         return out
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The encoder of a Python worker, which its tasks share with all that it remembers."""
-    return Encoder(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """The pieces of `docs` (doc_id, text): doc_id, piece, start, length and ids (32-bit little-endian numbers).
 
     A document is its token ids and `end_id`; null and empty texts are `end_id` alone. A document of more
     than `length` ids is cut so that all its pieces but the first are full.
     """
+    encoder = docs.sparkSession.sparkContext.broadcast(MadeByWorkers(Encoder, tokenizer_path))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder.value, np.array([end_id], "<u4").tobytes()
         for batch in rows_of(batches, 200):
             rows = []
             for key, ids in zip(batch.column("doc_id").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()]), strict=True):
@@ -178,14 +178,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece of `docs` (doc_id, text) with its place: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([zlib.crc32(x) for x in batch.column("ids").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], sums], [*batch.schema.names[:4], "ids_crc32"])
-
     pieces = token_pieces(docs, tokenizer_path, length)
-    checked = pieces.mapInArrow(run, pieces.drop("ids").withColumn("ids_crc32", F.lit(0).cast("long")).schema)
-    return pack(keep(checked, "pieces"), length)
+    return pack(keep(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), length)
 
 
 def run_packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -3,15 +3,18 @@
 import os
 import random
 import re
+import uuid
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from parkflow.llm import likelihood, mixing, orderhash, packing, recurrent, repeats, simhash, suffixsort, toxicity, urls, vectors, warc
+from parkflow.llm.common import MadeByWorkers
 
 DOCS = "doc_id long, text string, source string, position int, component_id int"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.TOKENIZER_FILE)
@@ -285,3 +288,24 @@ def test_new_words_are_encoded_together_and_give_the_ids_of_whole_texts():
     texts = ["one two three four", "", " ", " a  b \n c d", "a <|endoftext|> b", "a\u3000 b c", "\u00e9 \u0120x \u0120 y", " ".join(f"w{i}" for i in range(500))]
     assert encode(texts) == whole(texts) == encode(texts)
     assert len(sent) < 30
+
+
+def test_texts_are_cut_at_single_blanks_only(monkeypatch):
+    pattern, cut = packing._CUT, []
+    monkeypatch.setattr(packing, "_CUT", type("Counted", (), {"split": lambda text: (cut.append(text), pattern.split(text))[1]}))
+    for text in ["one two\nthree four", "one", "\u00e9 \u0120x y"]:
+        assert packing._cut(text) == pattern.split(text)
+    assert not cut  # these need no pattern
+    for text in ["", " ", " a b", "a b ", "a  b c", "a\n b c", "a \tb c", "a\u3000 b c", "a \x1fb\xa0 c"]:
+        assert packing._cut(text) == pattern.split(text)
+
+
+def test_each_worker_makes_a_broadcast_object_once(spark):
+    made = spark.sparkContext.broadcast(MadeByWorkers(uuid.uuid4))
+
+    def run(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"worker": pa.array([os.getpid()], pa.int32()), "name": [made.value.hex]})
+
+    seen = {(r.worker, r.name) for r in spark.range(64).repartition(64).mapInArrow(run, "worker int, name string").collect()}
+    assert len(seen) == len({worker for worker, _ in seen})
