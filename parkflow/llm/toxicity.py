@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import string
 from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,18 +46,30 @@ _PUNCTUATION = string.punctuation.encode()
 _OTHERS = 1 << 20
 
 
+def _strip(words: list[bytes]) -> list[str]:
+    """Words without punctuation around them."""
+    return [word.strip(_PUNCTUATION).decode() for word in words]
+
+
+def _prefix_keys(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the beginnings of `texts` in the lengths of `PREFIXES`, and which of them are there."""
+    digest = xxhash.xxh64_intdigest
+    there = np.fromiter(map(len, texts), np.int64, len(texts))[:, None] >= np.array(PREFIXES)
+    keys = np.zeros(there.shape, np.uint64)
+    for column, n in enumerate(PREFIXES):
+        keys[there[:, column], column] = [digest(text[:n] + "*") for text in texts if len(text) >= n]
+    return keys.view(np.int64), there
+
+
 def term_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes that stand for the terms of words, so that no task needs a list of texts, and which of them are there.
 
     Each row has the word itself, without punctuation around it, and its beginnings of the lengths in `PREFIXES`.
     """
-    texts, digest = [word.strip(_PUNCTUATION).decode() for word in words], xxhash.xxh64_intdigest
-    there = np.fromiter(map(len, texts), np.int64, len(texts))[:, None] >= np.array([1, *PREFIXES])
-    keys = np.zeros(there.shape, np.uint64)
-    keys[there[:, 0], 0] = [digest(text) for text in texts if text]
-    for column, n in enumerate(PREFIXES, 1):
-        keys[there[:, column], column] = [digest(text[:n] + "*") for text in texts if len(text) >= n]
-    return keys.view(np.int64), there
+    texts = _strip(words)
+    keys, there = _prefix_keys(texts)
+    own = np.array([xxhash.xxh64_intdigest(text) for text in texts], np.uint64).view(np.int64)
+    return np.column_stack([own, keys]), np.column_stack([np.array([text != "" for text in texts], bool), there])
 
 
 class Terms:
@@ -63,38 +77,53 @@ class Terms:
 
     def __init__(self, keys: np.ndarray, numbers: np.ndarray):
         self._keys, self._numbers, self.known = keys, numbers.astype(np.int32), len(keys)
-        self._places: dict[bytes, int] = {}
-        self._terms = array("i")  # numbers of each word's terms, filled up with -1
+        self._forget()
 
-    def _add(self, words: list[bytes]) -> None:
-        """Numbers the terms of new words."""
-        keys, there = term_keys(words)
-        terms = np.full(keys.shape, -1, np.int32)
-        keys = keys[there]
+    def _forget(self) -> None:
+        self._places: dict[bytes, int] = defaultdict(count().__next__)  # a new word gets the next place
+        self._terms = array("i")  # numbers of each word's terms, filled up with -1
+        self._starts: dict[str, int] = {}
+        self._start_terms = array("i")  # the same for what words begin with, which many of them share
+
+    def _number(self, keys: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """Numbers of the terms with these hashes, -1 where there is none."""
+        terms, keys = np.full(keys.shape, -1, np.int32), keys[there]
+        order = np.argsort(keys)  # a search in order is much faster
+        keys = keys[order]
         numbers = (self.known + (keys & (_OTHERS - 1))).astype(np.int32)
         if self.known:
             found = np.minimum(np.searchsorted(self._keys, keys), self.known - 1)
             numbers = np.where(self._keys[found] == keys, self._numbers[found], numbers)
-        terms[there] = numbers
+        terms.ravel()[np.flatnonzero(there)[order]] = numbers
+        return terms
+
+    def _add(self, words: list[bytes]) -> None:
+        """Numbers the terms of new words."""
+        texts, longest = _strip(words), max(PREFIXES)
+        starts = [text[:longest] for text in texts]
+        new = list(set(starts).difference(self._starts))
+        if new:
+            self._starts.update(zip(new, range(len(self._starts), len(self._starts) + len(new)), strict=True))
+            self._start_terms.frombytes(self._number(*_prefix_keys(new)).tobytes())
+        own = np.array(list(map(xxhash.xxh64_intdigest, texts)), np.uint64).view(np.int64)
+        terms = np.empty((len(texts), 1 + len(PREFIXES)), np.int32)
+        terms[:, 0] = self._number(own, np.fromiter(map(bool, texts), bool, len(texts)))
+        places = np.fromiter(map(self._starts.__getitem__, starts), np.int64, len(starts))
+        terms[:, 1:] = np.frombuffer(self._start_terms, np.int32).reshape(-1, len(PREFIXES))[places]
         self._terms.frombytes(terms.tobytes())
 
     def _look_up(self, texts: list[bytes], once: bool) -> tuple[np.ndarray, np.ndarray]:
         """Text number and terms of each word, or with `once` of each different word of a text."""
         if len(self._places) > _MEMO:
-            self._places, self._terms = {}, array("i")
-        known, places, sizes, new = self._places, [], [], []
+            self._forget()
+        before, places, sizes = len(self._places), [], []
         for text in texts:
             words = text.lower().split()
-            different = set(words)
-            for word in different.difference(known):
-                known[word] = len(known)
-                new.append(word)
-            words = different if once else words
-            places += map(known.__getitem__, words)
-            sizes.append(len(words))
-        if new:
-            self._add(new)
-        terms = np.frombuffer(self._terms, np.int32).reshape(-1, 1 + len(PREFIXES))[np.array(places, np.int64)]
+            places.append(np.fromiter(map(self._places.__getitem__, set(words) if once else words), np.int32))
+            sizes.append(len(places[-1]))
+        if len(self._places) > before:
+            self._add(list(islice(reversed(self._places), len(self._places) - before))[::-1])
+        terms = np.frombuffer(self._terms, np.int32).reshape(-1, 1 + len(PREFIXES))[np.concatenate(places)]
         return np.repeat(np.arange(len(texts)), sizes), terms
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -300,6 +300,13 @@ def test_texts_are_cut_at_single_blanks_only(monkeypatch):
         assert packing._cut(text) == pattern.split(text)
 
 
+def test_words_with_the_same_beginning_share_its_terms():
+    terms = toxicity.Terms(np.zeros(0, np.int64), np.zeros(0, np.int32))
+    terms([b"understand understanding, understandable", b"understands ubiquity"])
+    assert sorted(terms._starts) == ["ubiquit", "underst"]
+    assert len(terms._places) == 5
+
+
 def test_each_worker_makes_a_broadcast_object_once(spark):
     made = spark.sparkContext.broadcast(MadeByWorkers(uuid.uuid4))
 
