@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm.common import as_bytes, keep, read_table, rows_of
+from parkflow.llm.common import MadeByWorkers, as_bytes, keep, read_table, rows_of
 
 #: At most this many labelled documents of each class serve as examples, drawn by a hash of the doc_id.
 EXAMPLES = 4000
@@ -40,7 +40,7 @@ BLOCK = 64
 #: Terms in this share of the examples or more have their block's greatest weight kept; this only changes the speed.
 FREQUENT = 0.04
 HELD_OUT = 5
-_MEMO = 500_000
+_MEMO = 300_000
 _PUNCTUATION = string.punctuation.encode()
 #: Numbers for terms that no example has. They only add to the length of a text's vector.
 _OTHERS = 1 << 20
@@ -174,13 +174,29 @@ class Index:
 
     def __init__(self, rows: np.ndarray, weights: np.ndarray, size: np.ndarray, count: int):
         """Row and weight of each entry of `count` vectors, in the order of terms; `size` is how many entries each term has."""
-        self._rows, self._weights, self._start, self._known, self._count = rows, weights, np.append(0, np.cumsum(size)), len(size), count
+        self._start, self._known, self._count = np.append(0, np.cumsum(size)), len(size), count
         self._frequent = int(np.count_nonzero(size >= max(1, FREQUENT * count)))
-        self._matrix = np.zeros((count, self._frequent), np.float32)
-        for term, (a, b) in enumerate(zip(self._start[:self._frequent], self._start[1:], strict=False)):  # one by one, to hold no second copy
-            self._matrix[rows[a:b], term] = weights[a:b]
         self._blocks = np.arange(0, count, BLOCK)
-        self._greatest = np.maximum.reduceat(self._matrix, self._blocks).T if count else np.zeros((self._frequent, 0), np.float32)
+        first = int(self._start[self._frequent])
+        # Frequent terms by block, as places in its matrix: with most of a matrix empty, this takes far less memory than all matrices.
+        block = rows[:first] // BLOCK
+        order = np.argsort(block, kind="stable")
+        self._ends = np.append(0, np.cumsum(np.bincount(block, minlength=len(self._blocks))))
+        places = rows[:first] % BLOCK * np.int32(self._frequent)
+        places += np.repeat(np.arange(self._frequent, dtype=np.int32), size[:self._frequent])
+        self._places, self._filled = places[order], weights[:first][order]
+        self._greatest = np.zeros((self._frequent, len(self._blocks)), np.float32)
+        for block in range(len(self._blocks)):
+            self._greatest[:, block] = self._matrix(block).max(axis=0)
+        self._start = self._start - first
+        self._postings = np.empty(len(rows) - first, [("row", np.int32), ("weight", np.float32)])  # of rare terms
+        self._postings["row"], self._postings["weight"] = rows[first:], weights[first:]
+
+    def _matrix(self, block: int) -> np.ndarray:
+        """Weights of the frequent terms (columns) in the vectors of a block (rows)."""
+        matrix, part = np.zeros((min(BLOCK, self._count - block * BLOCK), self._frequent), np.float32), slice(self._ends[block], self._ends[block + 1])
+        matrix.ravel()[self._places[part]] = self._filled[part]
+        return matrix
 
     def _rare(self, texts: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
         """What rare terms add to the cosines of `count` texts with all vectors."""
@@ -188,8 +204,11 @@ class Index:
         starts, sizes, ends = self._start[terms], self._start[terms + 1] - self._start[terms], np.searchsorted(texts, np.arange(count + 1))
         for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
             size = sizes[a:b]
-            postings = np.repeat(starts[a:b] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            found[i] = np.bincount(self._rows[postings], self._weights[postings] * np.repeat(weights[a:b], size), self._count)
+            places = np.repeat(starts[a:b] - (np.cumsum(size) - size), size)
+            if len(places):
+                places += np.arange(len(places))
+                postings = self._postings.take(places, mode="clip")  # none is outside, and this is the quickest way
+                found[i] = np.bincount(postings["row"], postings["weight"] * np.repeat(weights[a:b], size), self._count)
         return found
 
     def cosines(self, texts: np.ndarray, terms: np.ndarray, weights: np.ndarray, count: int, nearest: int) -> np.ndarray:
@@ -214,7 +233,7 @@ class Index:
         """Adds what frequent terms contribute, for the blocks that `which` marks for each text."""
         for block in np.flatnonzero(which.any(axis=0)).tolist():
             texts, part = np.flatnonzero(which[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
-            cosines[texts, part] += vectors[texts] @ self._matrix[part].T
+            cosines[texts, part] += vectors[texts] @ self._matrix(block).T
 
 
 def nearest(cosines: np.ndarray, count: int, order: np.ndarray) -> np.ndarray:
@@ -325,10 +344,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
                                              ["doc_id", "toxic", "terms", "weights"])
 
     vectors = examples.mapInArrow(weigh, f"doc_id {id_type}, toxic int, terms binary, weights binary").toArrow().sort_by("doc_id")
-    entries, order = _make_entries(vectors, len(keys))
-    entries = docs.sparkSession.sparkContext.broadcast(entries)  # of 2 * EXAMPLES vectors at most
-    ids, toxic = [vectors["doc_id"][i].as_py() for i in order.tolist()], vectors["toxic"].to_numpy()[order].astype(int)
-    del vectors
+    who, vectors = vectors.select(["doc_id", "toxic"]), [vectors.select(["terms", "weights"])]
+    entries, order = _make_entries(vectors.pop(), len(keys))  # which holds them alone, and so can free them
+    index = docs.sparkSession.sparkContext.broadcast(MadeByWorkers(Index, *entries, len(order)))  # of 2 * EXAMPLES vectors at most
+    ids, toxic = [who["doc_id"][i].as_py() for i in order.tolist()], who["toxic"].to_numpy()[order].astype(int)
+    del entries
     # The drawn examples stand for all labels of their class.
     stand_for = np.array([totals.get(c, 0) / max(1, min(EXAMPLES, totals.get(c, 0))) for c in (0, 1)])
     share = stand_for[toxic] / (stand_for[1] or 1)
@@ -340,13 +360,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
 
     def judge_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the other examples say of each."""
-        index, place = Index(*entries.value, len(ids)), {i: n for n, i in enumerate(ids)}
+        place = {i: n for n, i in enumerate(ids)}
         for batch in rows_of(batches, 250):
             rows = [row.values.to_numpy() for row in batch.column("terms")]
             text, term = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), numbers[np.searchsorted(keys, np.concatenate(rows))]
             weights = weighted(text, term, np.concatenate([c.values.to_numpy() for c in batch.column("counts")]), weight) if len(term) else np.zeros(0, np.float32)
             votes, own = [], [place[i] for i in batch.column("doc_id").to_pylist()]
-            for i, cosines in zip(own, index.cosines(text, term, weights, len(rows), NEIGHBOURS + 1), strict=True):
+            for i, cosines in zip(own, index.value.cosines(text, term, weights, len(rows), NEIGHBOURS + 1), strict=True):
                 near = nearest(cosines, NEIGHBOURS + 1, order)
                 votes.append(vote(near[near != i][:NEIGHBOURS], cosines))
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(votes, pa.float64())], ["example", "votes"])
@@ -355,12 +375,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: int = HELD_OUT
     slope, shift = fit_trust(judged["votes"].to_numpy(), toxic, stand_for[toxic]) if 0 < everywhere < 1 else (1.0, 0.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, index = Terms(keys, numbers), Index(*entries.value, len(ids))
-        for batch in rows_of(batches, 250):
+        count = Terms(keys, numbers)
+        for batch in rows_of(batches, 500):
             votes, evidence = [], []
             doc = batch.column("doc")
             text, term, n = count(as_bytes(doc.field("text")))
-            for cosines in index.cosines(text, term, weighted(text, term, n, weight), batch.num_rows, NEIGHBOURS):
+            for cosines in index.value.cosines(text, term, weighted(text, term, n, weight), batch.num_rows, NEIGHBOURS):
                 near = nearest(cosines, NEIGHBOURS, order)
                 votes.append(vote(near, cosines))
                 evidence.append([{"doc_id": ids[i], "toxic": int(toxic[i]), "cosine": float(cosines[i])} for i in near[:3].tolist()])
@@ -386,8 +406,18 @@ def _make_entries(vectors: pa.Table, known: int) -> tuple[tuple[np.ndarray, np.n
         return (np.zeros(0, np.uint16), np.zeros(0, np.float32), np.zeros(known, np.int32)), order
     rows = np.repeat(np.arange(len(order), dtype=np.min_scalar_type(len(order))), [len(terms[i]) for i in order])
     terms, weights = np.concatenate([terms[i] for i in order]), np.concatenate([weights[i] for i in order])
-    by_term = np.argsort(terms, kind="stable")
-    return (rows[by_term], weights[by_term], np.bincount(terms, minlength=known).astype(np.int32)), order
+    del vectors, row, t, w
+    size = np.bincount(terms, minlength=known).astype(np.int32)
+    by_term, ends = (np.empty_like(rows), np.empty_like(weights)), np.append(0, np.cumsum(size))
+    done = 0
+    while done < known:  # some terms at a time, since the order of all entries takes more memory than they do
+        until = max(done + 1, int(np.searchsorted(ends, ends[done] + len(terms) // 8, "right")) - 1)
+        some = np.flatnonzero((terms >= done) & (terms < until))
+        some = some[np.argsort(terms[some], kind="stable")]
+        for to, values in zip(by_term, (rows, weights), strict=True):
+            to[ends[done]:ends[until]] = values[some]
+        done = until
+    return (*by_term, size), order
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -316,3 +316,10 @@ def test_each_worker_makes_a_broadcast_object_once(spark):
 
     seen = {(r.worker, r.name) for r in spark.range(64).repartition(64).mapInArrow(run, "worker int, name string").collect()}
     assert len(seen) == len({worker for worker, _ in seen})
+
+
+def test_index_needs_memory_for_its_entries_only():
+    rng = np.random.default_rng(4)
+    entries = np.argwhere(rng.random((400, 2000)) < 0.06)  # terms by vectors
+    index = toxicity.Index(entries[:, 1].astype(np.uint16), np.ones(len(entries), np.float32), np.bincount(entries[:, 0], minlength=400), 2000)
+    assert sum(v.nbytes for v in vars(index).values() if isinstance(v, np.ndarray)) < 10 * len(entries)
